@@ -1,7 +1,9 @@
-"""Lenient parsers for exported text. Whatever cannot be read becomes null, with ANSI mode on or off."""
+"""Lenient parsers for exported text. They ignore padding; what they cannot read becomes null, even in ANSI mode."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ WHITE_SPACE = (
 # Field values that exports use for "no value".
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_START = r"\A\p{IsWhite_Space}*+"
+_END = r"\p{IsWhite_Space}*+\z"
+_NUMBER = rf"{_START}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){_END}"
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d"
-_ISO_TIMESTAMP = rf"{_ISO_DATE}(?:\z|[ T]\d\d:\d\d(?::\d\d)?(?=(?:Z|[+-]\d\d:\d\d)?\z))"
-_US_TIMESTAMP = rf"\A(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d)\z"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_ISO_TIMESTAMP = rf"{_START}({_ISO_DATE}(?:(?={_END})|[ T]\d\d:\d\d(?::\d\d)?))(?:Z|[+-]\d\d:\d\d)?{_END}"
+_US_TIMESTAMP = rf"{_START}(\d\d?)/(\d\d?)/({_YEAR}) (\d\d?:\d\d){_END}"
 
 # Well-formed multi-byte UTF-8 sequences (RFC 3629), matched against bytes read as Latin-1.
 _UTF8_SEQUENCE = (
@@ -29,8 +33,13 @@ _UTF8_SEQUENCE = (
 
 
 def strip(text: Column) -> Column:
-    """Remove surrounding white space of every kind; ``trim`` alone removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove surrounding white space of every kind; ``trim`` alone removes only spaces.
+
+    Trimming by a set of characters is slow, so text that starts and ends in visible ASCII goes past it.
+    """
+    first, last = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    is_bare = first.between(ord("!"), ord("~")) & last.between(ord("!"), ord("~"))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -46,9 +55,14 @@ def normalize_label(text: Column) -> Column:
     return null_if_empty(F.lower(strip(text)))
 
 
+def look_up(table: Mapping[str, object], key: Column) -> Column:
+    """The value for a key in a short fixed table; null if the key is not in it."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+
+
 def clean_id(value: Column) -> Column:
     """An identifier as text, without padding or the ``.0`` left by a detour through a float."""
-    return null_if_empty(F.regexp_replace(strip(value.cast("string")), r"\.0\z", ""))
+    return null_if_empty(F.regexp_extract(value.cast("string"), rf"(?s){_START}(.*?)(?:\.0)?{_END}", 1))
 
 
 def finite(number: Column) -> Column:
@@ -64,22 +78,20 @@ def number_or(value: Column, default: float = 0.0) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent. A bare cast would also accept ``2d``."""
-    stripped = strip(text.cast("string"))
-    return F.when(stripped.rlike(_NUMBER), finite(stripped))
+    number = F.regexp_extract(text.cast("string"), _NUMBER, 1).try_cast("double")
+    # An overflow times 0 is NaN. Unlike a test in a branch, this lets Spark match the pattern only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_timestamp(text: Column) -> Column:
     """Wall-clock time from ``M/d/yyyy H:mm``, or from an ISO date with optional time whose zone is ignored."""
-    stripped = strip(text)
-    iso = F.when(stripped.rlike(_US_TIMESTAMP), F.regexp_replace(stripped, _US_TIMESTAMP, "$3-$1-$2 $4")).otherwise(
-        F.regexp_extract(stripped, _ISO_TIMESTAMP, 0)
-    )
-    return iso.try_cast("timestamp_ntz")
+    as_iso = F.when(text.contains("/") & text.rlike(_US_TIMESTAMP), F.regexp_replace(text, _US_TIMESTAMP, "$3-$1-$2 $4"))
+    return as_iso.otherwise(F.regexp_extract(text, _ISO_TIMESTAMP, 1)).try_cast("timestamp_ntz")
 
 
 def parse_date(text: Column) -> Column:
     """The ``yyyy-MM-dd`` date that the text starts with."""
-    return F.regexp_extract(strip(text.cast("string")), _ISO_DATE, 0).try_cast("date")
+    return F.regexp_extract(text.cast("string"), f"{_START}({_ISO_DATE})", 1).try_cast("date")
 
 
 def decode_utf8(data: Column) -> Column:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.parsing import look_up
 from holdfast.functions.rules import CORE_SEGMENTS
 
 
@@ -105,7 +106,7 @@ def play_texts(index: Column) -> dict[str, Column]:
 
 def budget(revenue: Column, urgency: Column, probability: Column, tier: Column) -> Column:
     """Suggested spend on one customer, in cents rounded half to even. Without revenue it is the tier's floor."""
-    priority_factor = F.coalesce(*(F.when(urgency == name, factor) for name, factor in PRIORITY_FACTORS.items()))
+    priority_factor = look_up(PRIORITY_FACTORS, urgency)
     risk_factor = RISK_FACTOR_BASE + RISK_FACTOR_SLOPE * _clamp(probability, F.lit(0.0), F.lit(1.0))
     limits = F.coalesce(
         *(F.when(_tier_says(tier, word), F.lit(list(bounds))) for word, bounds in TIER_BUDGETS.items()),

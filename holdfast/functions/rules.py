@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import strip
+from holdfast.functions.parsing import look_up, strip
 
 # Churn probabilities at which the risk buckets start.
 MEDIUM_RISK_FROM = 0.5
@@ -19,6 +19,7 @@ PATIENT_THRESHOLD = 0.7
 TIER_THRESHOLDS = {"high": EAGER_THRESHOLD, "mid": DEFAULT_THRESHOLD, "low": PATIENT_THRESHOLD}
 CORE_SEGMENTS = ("champions", "loyal")
 FADING_SEGMENTS = ("at risk", "hibernating", "lost", "about to sleep")
+SEGMENT_THRESHOLDS = dict.fromkeys(CORE_SEGMENTS, EAGER_THRESHOLD) | dict.fromkeys(FADING_SEGMENTS, PATIENT_THRESHOLD)
 
 UNKNOWN_TIER = "Unknown"
 
@@ -51,14 +52,9 @@ def is_at_risk(bucket: Column) -> Column:
 
 def decision_threshold(segment: Column, tier: Column) -> Column:
     """The probability at which to flag: set by the value tier if it is a known one, otherwise by the segment."""
-    tier, segment = F.lower(strip(tier)), F.lower(strip(segment))
-    by_tier = [F.when(tier.startswith(prefix), threshold) for prefix, threshold in TIER_THRESHOLDS.items()]
-    by_segment = (
-        F.when(segment.isin(*CORE_SEGMENTS), EAGER_THRESHOLD)
-        .when(segment.isin(*FADING_SEGMENTS), PATIENT_THRESHOLD)
-        .otherwise(DEFAULT_THRESHOLD)
-    )
-    return F.coalesce(*by_tier, by_segment)
+    tier_word = F.regexp_extract(F.lower(strip(tier)), f"^({'|'.join(TIER_THRESHOLDS)})", 1)
+    by_tier, by_segment = look_up(TIER_THRESHOLDS, tier_word), look_up(SEGMENT_THRESHOLDS, F.lower(strip(segment)))
+    return F.coalesce(by_tier, by_segment, F.lit(DEFAULT_THRESHOLD))
 
 
 def bare_score_bucket(probability: Column) -> Column:

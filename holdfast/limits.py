@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ TASK_ROWS_SETTING = "spark.holdfast.maxRowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.holdfast.maxBroadcastRows"
 FILE_BYTES_SETTING = "spark.holdfast.maxUnsplitFileBytes"
 
+_ROWS_PER_HEAVY_TASK = 2_000_000
+
 
 def max_rows_per_task(spark: SparkSession) -> int:
     """The largest group that one task may sort."""
@@ -25,6 +29,16 @@ def max_unsplit_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(FILE_BYTES_SETTING, str(256 * 1024 * 1024)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, worthwhile_rows: int) -> int:
+    """Tasks for work that is heavy for its bytes: one per core if each gets ``worthwhile_rows``, and none too large."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / worthwhile_rows))
+    return max(1, busy_cores, math.ceil(rows / _ROWS_PER_HEAVY_TASK))
+
+
 def broadcast_if_small(frame: DataFrame, row_bound: int) -> DataFrame:
     """Mark ``frame`` for broadcast if its known row bound allows it; otherwise leave it to a shuffled join."""
     return F.broadcast(frame) if row_bound <= max_broadcast_rows(frame.sparkSession) else frame

@@ -78,7 +78,8 @@ def value_tiers(scores: DataFrame, rank_error: float = 0.0) -> DataFrame:
     else:
         found = quantiles(scores, revenue, TIER_QUANTILES).first()
     cuts = {name: F.lit(cut).cast("double") for name, cut in zip(TIER_QUANTILES, found or (None, None))}
-    return scores.withColumns({"revenue": revenue, **cuts, "value_tier": value_tier(revenue, *cuts.values())})
+    valued = scores.withColumns({"revenue": revenue, **cuts})
+    return valued.withColumn("value_tier", value_tier(F.col("revenue"), *cuts.values()))
 
 
 def _complete(scores: DataFrame) -> DataFrame:
@@ -104,19 +105,22 @@ def _with_tier(scores: DataFrame) -> DataFrame:
 
 
 def _with_plays(scores: DataFrame) -> DataFrame:
-    probability = number_or(F.col("churn_probability"))
-    flagged = number_or(F.col("churn_flag")) == 1
     tier, segment = F.col("value_tier"), first_present(scores, "segment")
+    # As columns, these are computed once however many rules read them.
+    inputs = {
+        "chance": number_or(F.col("churn_probability")),
+        "flagged": number_or(F.col("churn_flag")) == 1,
+        "valuable": playbook.is_valuable(tier, strip(segment)),
+    }
+    chance, flagged, valuable = map(F.col, inputs)
     recency = number_or(first_present(scores, "recency_days", "rfm_recency_days"))
     orders = number_or(first_present(scores, "total_orders", "frequency"))
     revenue = number_or(first_present(scores, "total_revenue"))
-
-    # Priority takes the segment as it is written, whereas the play also accepts it with padding.
-    priority = playbook.priority(flagged, playbook.is_valuable(tier, segment), tier, probability)
-    play = playbook.play_index(flagged, playbook.is_valuable(tier, strip(segment)), probability, recency, orders)
-    return scores.withColumns({"priority": priority, "play": play}).withColumns(
-        {
-            **playbook.play_texts(F.col("play")),
-            "budget_suggestion": playbook.budget(revenue, F.col("priority"), probability, tier),
-        }
+    return (
+        scores.withColumns(inputs)
+        # Priority takes the segment as it is written, whereas the play also accepts it with padding.
+        .withColumn("priority", playbook.priority(flagged, playbook.is_valuable(tier, segment), tier, chance))
+        .withColumn("play", playbook.play_index(flagged, valuable, chance, recency, orders))
+        .withColumns(playbook.play_texts(F.col("play")))
+        .withColumn("budget_suggestion", playbook.budget(revenue, F.col("priority"), chance, tier))
     )

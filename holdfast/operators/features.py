@@ -21,6 +21,7 @@ from holdfast.functions.dates import (
     tick,
     whole_days,
 )
+from holdfast.limits import shuffle_partitions
 from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.cleaning import ledger
 from holdfast.operators.joins import narrow_to_customers
@@ -40,6 +41,8 @@ LOOKBACK_COLUMNS = (
 ROLLING_COLUMNS = tuple(f"{measure}_last_{days}d" for days in ROLLING_DAYS for measure in ("revenue", "orders"))
 FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *LOOKBACK_COLUMNS, *ROLLING_COLUMNS)
 
+_MIN_LINES_PER_TASK = 25_000
+
 
 def customer_features(
     transactions: DataFrame,
@@ -53,7 +56,8 @@ def customer_features(
     last ``lookback_days`` days, or all history if that is ``None`` or not positive.
     """
     lines = ledger(transactions)
-    months = SalesSpan.of(lines).months(start, end)
+    span = SalesSpan.of(lines)
+    months = span.months(start, end)
     lookback = _limited(lookback_days)
 
     first_month = F.greatest(first_snapshot_month(F.col("tick")), F.lit(months.start))
@@ -61,11 +65,13 @@ def customer_features(
     if lookback:
         out_of_reach = first_snapshot_month(F.col("tick") + _reach_in_ticks(lookback) + 1)
         last_month = F.greatest(F.least(last_month, out_of_reach - 1), F.col("first_month"))
+    # Activity is about to be copied to each snapshot it matters to, so its bytes understate the work ahead.
+    tasks = min(shuffle_partitions(lines.sparkSession), span.line_count // _MIN_LINES_PER_TASK + 1)
     seen = (
         _activity(lines)
         .withColumn("first_month", first_month)
         .where(F.col("first_month") < months.stop)
-        .repartition("customer_id")
+        .repartition(tasks, "customer_id")
         .withColumn("month", F.explode(F.sequence("first_month", last_month)))
         .withColumns({"now": midnight_tick(month_end(F.col("month"))), "is_new": F.col("month") == F.col("first_month")})
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.limits import max_broadcast_rows, max_rows_per_task
+from holdfast.limits import max_broadcast_rows, max_rows_per_task, shuffle_partitions
 
 # Beyond this many heaviest customers, none can hold more than a thousandth of the rows.
 _HEAVY_CUSTOMERS = 1000
@@ -31,8 +31,7 @@ def salted_left_join(rows: DataFrame, per_customer: DataFrame, heavy: list, spre
     """Left join on the customer in which the rows of ``heavy`` customers are spread over all shuffle partitions."""
     if not heavy:
         return rows.join(per_customer, "customer_id", "left")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col("customer_id").isin(heavy), partitions).otherwise(1)
+    salts = F.when(F.col("customer_id").isin(heavy), shuffle_partitions(rows.sparkSession)).otherwise(1)
     copies = per_customer.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     return salted.join(copies, ["customer_id", "_salt"], "left").drop("_salt")

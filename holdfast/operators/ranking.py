@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.limits import broadcast_if_small, max_rows_per_task
+from holdfast.limits import broadcast_if_small, max_rows_per_task, shuffle_partitions
 from holdfast.sources.workspace import materialize
 
 # The sketch misses a rank by at most 1 / accuracy of the group; brackets reach three times as far on each side.
@@ -97,9 +97,11 @@ def rank_bands(
         if sizes.largest > limit:
             return _bands_by_selection(frame, by, measures, tie_break, borders, sizes)
 
-    group = Window.partitionBy(*by)
-    ranks = {name: F.row_number().over(group.orderBy(measure, tie_break)) for name, measure in measures.items()}
-    ranked = frame.withColumns({**ranks, "group_rows": F.count("*").over(group)})
+    orders = [Window.partitionBy(*by).orderBy(name, "_tie_break") for name in measures]
+    ranks = {name: F.row_number().over(order) for name, order in zip(measures, orders)}
+    group_rows = F.count("*").over(orders[0].rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    keyed = frame.withColumns({**measures, "_tie_break": tie_break})
+    ranked = keyed.withColumns({**ranks, "group_rows": group_rows}).drop("_tie_break")
     border_ranks = [border.rank(F.col("group_rows")) for border in borders]
     return ranked.withColumns({name: _count_exceeded(F.col(name), border_ranks) for name in measures})
 
@@ -177,8 +179,7 @@ def _running_totals_in_ranges(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], weights: Sequence[str]
 ) -> DataFrame:
     """Sum within ranges of the sort order, then add to each range what the ranges before it hold."""
-    range_count = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = frame.repartitionByRange(range_count, *by, *order)
+    spread = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *by, *order)
     # Range borders are drawn anew on each evaluation; storing the rows fixes them for both uses below.
     ranged = materialize(spread.withColumns({"_by": _group_key(by), "_range": F.spark_partition_id()}), "ranges")
 

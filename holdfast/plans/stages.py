@@ -25,7 +25,7 @@ from holdfast.operators.segments import rfm_segments
 from holdfast.operators.snapshots import at_snapshot, target_list
 from holdfast.sources import files
 from holdfast.sources.schema import SNAPSHOT_KEY, present, require_columns
-from holdfast.sources.tables import Table, load, write_table
+from holdfast.sources.tables import Table, load, write_ordered, write_table
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def build_segments(
 ) -> DataFrame:
     """Write the monthly RFM segments, ordered by snapshot and customer."""
     segments = rfm_segments(load(spark, transactions), start, end)
-    return log_summary(write_table(segments, output, order_by=["snapshot_date", "customer_id"]), output)
+    return log_summary(write_ordered(segments, output, "snapshot_date", "customer_id"), output)
 
 
 def train_model(

@@ -15,6 +15,7 @@ from holdfast.operators.decisions import TOP_LIST_FLAG, assess_risk, churn_decis
 from holdfast.operators.features import customer_features
 from holdfast.operators.labels import churn_labels
 from holdfast.operators.lifetime import lifetime_features
+from holdfast.operators.segments import rfm_segments
 from holdfast.operators.snapshots import at_snapshot
 from holdfast.plans import stages
 from holdfast.queries.inputs import outside_scores, sales
@@ -64,7 +65,7 @@ def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score history of a freshly trained model, with segments, flags, expected loss and top lists."""
-    segments = stages.build_segments(spark, sales(spark, data_dir), scratch_path(spark, "segments"))
+    segments = rfm_segments(sales(spark, data_dir))
     output, report = scratch_path(spark, "scores"), scratch_path(spark, "model_report.txt")
     scores = stages.build_scores(spark, _labeled(spark, data_dir), output, report, segments)
     return decimals_as_doubles(scores.select(*present(scores, ACTION_COLUMNS)))

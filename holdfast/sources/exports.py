@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import first_record, split_fields, unquote
-from holdfast.functions.parsing import decode_utf8, null_if_marker, strip
+from holdfast.functions.parsing import decode_utf8, look_up, null_if_marker, strip
 from holdfast.limits import broadcast_if_small, max_unsplit_file_bytes
 from holdfast.sources.records import csv_records, text_lines
 from holdfast.sources.schema import (
@@ -95,12 +95,10 @@ def _plain_uri(name: str) -> Column:
 
 def _match_headers(files: DataFrame) -> DataFrame:
     """Turn the header ``record`` into the report columns and ``positions``, which are one-based and 0 if absent."""
-    meanings = F.create_map(
-        *(F.lit(text) for name, spellings in LINE_ALIASES.items() for alias in spellings for text in (alias, name))
-    )
+    meanings = {alias: name for name, spellings in LINE_ALIASES.items() for alias in spellings}
 
     def meaning(field: Column) -> Column:
-        return F.try_element_at(meanings, F.replace(F.lower(strip(unquote(field))), F.lit(" "), F.lit("_")))
+        return look_up(meanings, F.replace(F.lower(strip(unquote(field))), F.lit(" "), F.lit("_")))
 
     def absent(names: Sequence[str]) -> Column:
         return F.concat_ws(",", *(F.when(F.col("positions")[name] == 0, name) for name in names))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructType
 from holdfast.functions.parsing import clean_id, finite, parse_date, parse_timestamp
 from holdfast.sources import files
 from holdfast.sources.schema import canonical_columns
+from holdfast.sources.workspace import cached
 
 Table = DataFrame | str
 
@@ -38,11 +39,11 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def write_table(frame: DataFrame, path: str, order_by: Sequence[str] = (), partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored. Only Parquet tables are partitioned."""
     spark = frame.sparkSession
     refuse_foreign_content(spark, path)
-    writer = (frame.orderBy(*order_by) if order_by else frame).write.mode("overwrite")
+    writer = frame.write.mode("overwrite")
     if is_csv(path):
         writer.options(**_CSV_WRITING).csv(path)
     else:
@@ -50,6 +51,12 @@ def write_table(frame: DataFrame, path: str, order_by: Sequence[str] = (), parti
     return read_table(spark, path, frame.schema)
 
 
+def write_ordered(frame: DataFrame, path: str, *keys: str) -> DataFrame:
+    """``write_table`` in key order across all files. A sort reads its input twice, so that is cached meanwhile."""
+    with cached(frame):
+        return write_table(frame.orderBy(*keys), path)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table with a declared schema or, without one, by the usual names and types of stage columns."""
     if not is_csv(path):

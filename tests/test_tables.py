@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import read_table, write_ordered, write_table
 from holdfast.sources.upserts import KeyedTable, by_hash
 from holdfast.sources.workspace import CHECKPOINT_SETTING, checkpoint_folder, materialize
 from tests.awkward import TEXTS
@@ -23,7 +23,7 @@ def test_a_table_comes_back_as_written_and_a_second_write_replaces_it(spark, tmp
 
 def test_an_ordered_table_is_ordered_across_its_files(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    write_table(spark.range(500, 0, -1), f"{tmp_path}/ids.csv", order_by=["id"])
+    write_ordered(spark.range(500, 0, -1), f"{tmp_path}/ids.csv", "id")
     parts = sorted((tmp_path / "ids.csv").glob("part-*"))
     assert len(parts) > 1
     assert [int(line) for part in parts for line in part.read_text().split()[1:]] == list(range(1, 501))
