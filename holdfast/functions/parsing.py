@@ -94,6 +94,14 @@ def parse_date(text: Column) -> Column:
     return F.regexp_extract(text.cast("string"), f"{_START}({_ISO_DATE})", 1).try_cast("date")
 
 
+def computed_once(columns: Mapping[str, Column]) -> Column:
+    """Select costly columns so that a later filter on them does not compute them a second time.
+
+    Spark pushes a filter below a projection by copying the expressions into it, but not below a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def decode_utf8(data: Column) -> Column:
     """Bytes as text, leaving out those that are not UTF-8. Only damaged values take the slow branch."""
     as_latin1 = F.decode(data.cast("binary"), "ISO-8859-1")

@@ -60,9 +60,7 @@ def repeat_rate(transactions: DataFrame, window_days: int = 90, period: Period =
         return F.struct(on.alias("from_day"), F.lit(change).alias("change"))
 
     steps = (
-        transactions.select("customer_id", F.col("invoice_date").cast("date").alias("day"), "invoice_no")
-        .distinct()
-        .groupBy("customer_id", day)
+        transactions.groupBy("customer_id", F.col("invoice_date").cast("date").alias("day"))
         .agg(F.min("invoice_no").alias("least"), F.max("invoice_no").alias("greatest"))
         .withColumns({"two_since": second_invoice, "next_day": F.lead(day).over(in_order)})
         .withColumn("two_since", F.max("two_since").over(in_order))

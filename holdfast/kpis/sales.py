@@ -66,13 +66,13 @@ def approximate_reach(transactions: DataFrame, by: Sequence[str] = ("country",))
         )
     )
     to_date = Window.partitionBy(*by).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    return monthly.select(
+    return monthly.withColumn("customers_to_date", F.hll_union_agg("customers").over(to_date)).select(
         "month_start",
         *by,
         "revenue",
-        F.hll_sketch_estimate("customers").alias("approx_customers"),
-        F.hll_sketch_estimate("orders").alias("approx_orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers").over(to_date)).alias("approx_customers_to_date"),
+        _estimate(F.col("customers")).alias("approx_customers"),
+        _estimate(F.col("orders")).alias("approx_orders"),
+        _estimate(F.col("customers_to_date")).alias("approx_customers_to_date"),
     )
 
 
@@ -82,7 +82,7 @@ def monthly_growth(transactions: DataFrame, by: Sequence[str] = (), period: Peri
     The ``_complete`` columns hide the growth of an unfinished month, which would look like a slump.
     """
     span = SalesSpan.of(transactions)
-    months = F.sequence(month_start(span.first_day), span.last_day, F.expr("INTERVAL 1 MONTH"))
+    months = _dates(month_start(span.first_day), span.last_day, "MONTH")
     complete = F.col("is_completed_month") == 1
     return (
         _compare(transactions, "month_start", months, by)
@@ -95,7 +95,7 @@ def monthly_growth(transactions: DataFrame, by: Sequence[str] = (), period: Peri
 def daily_growth(transactions: DataFrame, by: Sequence[str] = (), period: Period = ALL_TIME) -> DataFrame:
     """Revenue and orders of every day against the same day a month and a year earlier, cut to that month's length."""
     span = SalesSpan.of(transactions)
-    days = F.transform(F.sequence(F.unix_date(span.first_day), F.unix_date(span.last_day)), F.date_from_unix_date)
+    days = _dates(span.first_day, span.last_day, "DAY")
     return _compare(transactions, "sale_date", days, by).where(period.covers(F.col("sale_date")))
 
 
@@ -126,6 +126,17 @@ def _sketch_item(name: str) -> Column:
     return F.xxhash64(name)
 
 
+def _estimate(sketch: Column) -> Column:
+    """A merged sketch is estimated from its registers alone, so the order of the rows cannot show in the result."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def _dates(first: Column, last: Column, unit: str) -> Column:
+    """Stepping through wall-clock times keeps a clock change at midnight from dropping a date."""
+    moments = F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), F.expr(f"INTERVAL 1 {unit}"))
+    return moments.cast("array<date>")
+
+
 def _compare(transactions: DataFrame, grain: str, calendar: Column, by: Sequence[str]) -> DataFrame:
     """Totals of each group for each date in ``calendar``, beside those of the comparison periods."""
     keys = [grain, *by]

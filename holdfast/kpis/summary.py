@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import exact_amount, or_zero, ratio
 from holdfast.functions.dates import year_month
-from holdfast.functions.formats import compact_money, grouped, long_date, percent, sentence
+from holdfast.functions.formats import compact_money, long_date, percent, sentence
 from holdfast.functions.rules import is_at_risk
 from holdfast.kpis.views import view_sales
 from holdfast.operators.calendars import SalesSpan
@@ -52,9 +52,9 @@ def executive_summary(views: DataFrame, transactions: DataFrame, scores: DataFra
         "Sales (%s): %s from %s orders. Risk (%s): %s customers at risk, with %s at stake; the top list covers %s of them.",
         F.col("period_label"),
         F.coalesce(revenue_text, F.lit("no revenue")),
-        grouped(orders),
+        orders,
         F.col("snapshot_label"),
-        grouped(at_risk),
+        at_risk,
         F.coalesce(risk_text, F.lit("no revenue")),
         percent(coverage),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from holdfast.functions.arithmetic import exact_amount, or_zero
-from holdfast.functions.parsing import clean_id, finite, null_if_marker, parse_number, parse_timestamp
+from holdfast.functions.parsing import clean_id, computed_once, finite, null_if_marker, parse_number, parse_timestamp
 from holdfast.sources.schema import (
     LINE_ALIASES,
     LINE_KEY,
@@ -85,9 +85,8 @@ def ledger(transactions: DataFrame) -> DataFrame:
 def _parse(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     lines = canonical_columns(raw, LINE_ALIASES)
     require_columns(lines, REQUIRED_LINE_COLUMNS, "raw lines")
-    fields = [_parse_field(lines, name).alias(name) for name in present(lines, list(LINE_ALIASES))]
-    # A filter is pushed below a projection, which would parse each field twice, but not below a generator.
-    return lines.select(*keep, F.inline(F.array(F.struct(*fields))))
+    fields = {name: _parse_field(lines, name) for name in present(lines, list(LINE_ALIASES))}
+    return lines.select(*keep, computed_once(fields))
 
 
 def _parse_field(lines: DataFrame, name: str) -> Column:

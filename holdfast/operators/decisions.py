@@ -63,11 +63,11 @@ def flag_top_share(
     exact_share = Fraction(str(share))
     measure = first_present(scores, "expected_loss", "churn_probability")
     banded = rank_bands(
-        scores, ["snapshot_date"], {"band": _descending(measure)}, _tie_break(), [_top(exact_share)], row_bound, costly
+        scores, ["snapshot_date"], {"_band": _descending(measure)}, _tie_break(), [_top(exact_share)], row_bound, costly
     )
-    listed = (F.col("band") == 0) & finite(measure).isNotNull()
+    listed = (F.col("_band") == 0) & finite(measure).isNotNull()
     name = f"action_flag_top{float(exact_share * 100):g}".replace(".", "_")
-    return banded.withColumn(name, listed.cast("int")).drop("band", "group_rows")
+    return banded.withColumn(name, listed.cast("int")).drop("_band", "group_rows")
 
 
 def capacity_coverage(scores: DataFrame, percents: Sequence[int] = (5, 10, 15, 20, 30)) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import clean_id, parse_date, parse_number
+from holdfast.functions.parsing import clean_id, computed_once, parse_date, parse_number
 from holdfast.sources.schema import SNAPSHOT_KEY, canonical_columns, present, require_columns
 
 _PARSERS = {
@@ -21,7 +21,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Canonical names and typed values; what cannot be read becomes null. Works on batches and streams."""
     named = canonical_columns(uploads)
     require_columns(named, [*SNAPSHOT_KEY, "churn_probability"], "score uploads")
-    return named.withColumns({name: _PARSERS[name](F.col(name)) for name in present(named, list(_PARSERS))})
+    parsed = {name: _PARSERS[name](F.col(name)) for name in present(named, list(_PARSERS))}
+    return named.select(*(name for name in named.columns if name not in parsed), computed_once(parsed))
 
 
 def upload_fault() -> Column:

@@ -12,18 +12,15 @@ from holdfast.operators.cleaning import clean_transactions, rejected_lines
 from holdfast.plans.stages import log_summary
 from holdfast.sources.exports import read_export, read_landing
 from holdfast.sources.schema import LINE_KEY
-from holdfast.sources.tables import Table, load, write_ordered, write_table
+from holdfast.sources.tables import Table, in_order, load, write_ordered, write_table
 
 log = logging.getLogger(__name__)
 
-# The invoice number lets a sort divide the lines of a much used timestamp, such as a default value, among tasks.
-_TIME_ORDER = ("invoice_date", "invoice_no")
-
 
 def build_transactions(spark: SparkSession, export: Table, output: str) -> DataFrame:
     """Clean raw lines, given as a DataFrame or the path of a CSV export, and write them ordered by time."""
     transactions = clean_transactions(_raw_lines(spark, export))
-    return log_summary(write_ordered(transactions, output, *_TIME_ORDER), output)
+    return log_summary(write_ordered(transactions, output, "invoice_date"), output)
 
 
 def build_quarantine(spark: SparkSession, export: Table, output: str) -> DataFrame:
@@ -44,7 +41,7 @@ def ingest_landing(spark: SparkSession, folder: str, output: str, refused_output
     if refused_count := refused.count():
         log.warning("%d files lack a required column; they are listed in %s", refused_count, refused_output)
     transactions = clean_transactions(landing.lines, keep=["source_file"])
-    return log_summary(write_ordered(transactions, output, *_TIME_ORDER), output)
+    return log_summary(write_ordered(transactions, output, "invoice_date"), output)
 
 
 def hand_over(spark: SparkSession, transactions: Table, output: str) -> DataFrame:
@@ -54,7 +51,7 @@ def hand_over(spark: SparkSession, transactions: Table, output: str) -> DataFram
     """
     lines = load(spark, transactions)
     plain = lines.withColumns({name: null_if_empty(F.col(name)) for name, kind in lines.dtypes if kind == "string"})
-    return write_table(plain.orderBy(*_TIME_ORDER), output).dropna(subset=LINE_KEY)
+    return write_table(in_order(plain, "invoice_date"), output).dropna(subset=LINE_KEY)
 
 
 def _raw_lines(spark: SparkSession, export: Table) -> DataFrame:

@@ -64,8 +64,8 @@ SELECT view_id, amount::DOUBLE AS revenue, coalesce(orders, 0) AS order_count, s
        coalesce(customers, 0) AS at_risk_customers, exposed::DOUBLE AS revenue_at_risk,
        coalesce(coverage, 0) AS at_risk_coverage, {_compact_sql("amount")} AS revenue_text,
        {_compact_sql("exposed")} AS risk_revenue_text,
-       format('Sales ({{}}): {{}} from {{:,}} orders. ', period_label, coalesce(revenue_text, 'no revenue'), order_count)
-       || format('Risk ({{}}): {{:,}} customers at risk, with {{}} at stake; the top list covers {{}} of them.',
+       format('Sales ({{}}): {{}} from {{}} orders. ', period_label, coalesce(revenue_text, 'no revenue'), order_count)
+       || format('Risk ({{}}): {{}} customers at risk, with {{}} at stake; the top list covers {{}} of them.',
                  snapshot_label, at_risk_customers, coalesce(risk_revenue_text, 'no revenue'),
                  {_percent_sql("at_risk_coverage")}) AS narrative
 FROM ({REPORT_CONTEXT}) LEFT JOIN sold USING (view_id) LEFT JOIN risk USING (selected_snapshot)

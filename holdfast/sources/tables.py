@@ -54,7 +54,12 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 def write_ordered(frame: DataFrame, path: str, *keys: str) -> DataFrame:
     """``write_table`` in key order across all files. A sort reads its input twice, so that is cached meanwhile."""
     with cached(frame):
-        return write_table(frame.orderBy(*keys), path)
+        return write_table(in_order(frame, *keys), path)
+
+
+def in_order(frame: DataFrame, *keys: str) -> DataFrame:
+    """``orderBy`` that breaks ties by source partition, so that the rows of one much used key can span tasks."""
+    return frame.withColumn("_source", F.spark_partition_id()).orderBy(*keys, "_source").drop("_source")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ of the order of its rows, and thus of batch borders and restarts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,6 +107,19 @@ def _with_first_sightings(lines: DataFrame, keys: Sequence[str], counted: Mappin
     Streams have no distinct count. Keeping one state entry per value, rather than one set per group, spreads the
     state of a huge customer or country over all partitions.
     """
-    values = [F.struct(F.lit(kind).alias("new"), F.col(name).cast("string").alias("value")) for kind, name in counted.items()]
-    sightings = lines.select(*keys, F.inline(F.array(*values))).where(F.col("value").isNotNull()).dropDuplicates()
-    return lines.unionByName(sightings, allowMissingColumns=True)
+    values = [
+        F.struct(F.lit(kind).alias("new"), F.col(name).cast("string").alias("value")) for kind, name in counted.items()
+    ]
+    sightings = lines.select(*keys, F.inline(F.array(*values))).where(F.col("value").isNotNull())
+    return lines.unionByName(_thin_repeats(sightings).dropDuplicates(), allowMissingColumns=True)
+
+
+def _thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch. Streaming deduplication would send all copies of a row to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -143,6 +143,17 @@ def test_estimated_reach_is_near_the_exact_counts(spark, medium_tables):
         assert revenue == float(sum(line.total_price for line in lines[month, country]))
 
 
+def test_estimated_reach_of_a_large_group_ignores_repeats_and_row_order(spark):
+    lines = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS customer_id", "id div 3 AS invoice_no", "TIMESTAMP_NTZ '2024-01-05' AS invoice_date", "1 AS total_price"
+    )
+    once, twice = (
+        rows_of(sales.approximate_reach(rows, by=()), "approx_customers", "approx_orders", "approx_customers_to_date")
+        for rows in (lines, lines.union(lines).repartition(5))
+    )
+    assert once == twice == [pytest.approx((60_000, 20_000, 60_000), rel=0.03)]
+
+
 def test_estimated_medians_are_near_the_middle(spark, medium_tables):
     groups = defaultdict(list)
     for row in inputs.outside_scores(spark, medium_tables).orderBy("churn_probability").collect():
