@@ -71,9 +71,6 @@ def next_midnight(ticks: Column) -> Column:
     return F.date_from_unix_date(F.shiftright(ticks + 1, 1))
 
 
-def first_snapshot_month(ticks: Column) -> Column:
-    """The ``month_number`` of the first month-end snapshot that sees a tick.
-
-    A snapshot is taken at 00:00 on the month's last day, so a sale later on that day belongs to the next one.
-    """
-    return month_number(next_midnight(ticks))
+def first_seen_on(moment: Column) -> Column:
+    """The first date whose snapshot sees a moment. Snapshots are taken at 00:00, so later that day is too late."""
+    return next_midnight(tick(moment))

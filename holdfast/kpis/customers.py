@@ -14,8 +14,9 @@ from holdfast.functions.dates import DateLike, as_date, month_start
 from holdfast.functions.formats import long_date, percent, sentence, short_date, whole_money
 from holdfast.operators.cleaning import ledger
 from holdfast.operators.joins import as_of_join, heavy_customers, narrow_to_customers, salted_left_join
-from holdfast.operators.lifetime import accumulate, combine_changes, lifetime_changes
+from holdfast.operators.lifetime import lifetime_changes
 from holdfast.operators.snapshots import latest_snapshot
+from holdfast.operators.totals import daily_totals
 from holdfast.sources.schema import SNAPSHOT_KEY, first_present, require_columns
 
 # Status texts of a profile, in the order in which they are checked.
@@ -47,7 +48,8 @@ def customer_360(transactions: DataFrame, scores: DataFrame, requests: DataFrame
     )
     scored = as_of_join(dated.select("customer_id", "as_of").distinct(), score_rows, "as_of", "snapshot_date", "score")
     effective = scored.withColumn("effective_date", F.coalesce("score.snapshot_date", "as_of"))
-    totals = _daily_totals(narrow_to_customers(ledger(transactions), dated, request_count))
+    lines = narrow_to_customers(ledger(transactions), dated, request_count)
+    totals = daily_totals(lifetime_changes(lines, counts_from=F.to_date))
     profiles = as_of_join(effective, totals, "effective_date", "day", "bought")
 
     flag = F.when(F.col("score.snapshot_date") == F.col("as_of"), F.col("score.churn_flag"))
@@ -136,11 +138,5 @@ def _lines_until(transactions: DataFrame, day: Column) -> DataFrame:
 
 
 def _last_scored(scores: DataFrame, day: Column) -> DataFrame:
-    return scores.where(F.col("snapshot_date") <= day).groupBy("customer_id").agg(F.max("snapshot_date").alias("last_scored"))
-
-
-def _daily_totals(lines: DataFrame) -> DataFrame:
-    """Each customer's lifetime totals at the end of each ``day`` on which they bought."""
-    changes = lifetime_changes(lines, count_products=False)
-    days = changes.groupBy("customer_id", F.col("invoice_date").cast("date").alias("day"))
-    return accumulate(days.agg(*combine_changes(changes)), "day")
+    known = scores.where(F.col("snapshot_date") <= day)
+    return known.groupBy("customer_id").agg(F.max("snapshot_date").alias("last_scored"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.functions.dates import first_snapshot_month, month_end, month_start, tick, year_month
+from holdfast.functions.dates import first_seen_on, month_end, month_number, month_start, year_month
 from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.labels import DEFAULT_WINDOW_DAYS
 from holdfast.sources.schema import first_present
@@ -57,7 +57,7 @@ def snapshot_dimension(transactions: DataFrame, window_days: int = DEFAULT_WINDO
     """Every month-end of the sales history, with its customers so far and whether its churn labels can be known."""
     span = SalesSpan.of(transactions)
     months = span.months()
-    joined = first_snapshot_month(tick(F.col("first_purchase")))
+    joined = month_number(first_seen_on(F.col("first_purchase")))
     populations = (
         first_purchases(transactions)
         .groupBy(joined.alias("joined"))

@@ -1,47 +1,39 @@
 """Point-in-time customer features: lifetime totals, basket means, purchase cadence and recent activity.
 
-Lines are first reduced to *activity*: per customer and ``tick`` (half a day, see ``functions.dates``), additive
-figures from which any window can be summed. Distinct counts stay exact because every invoice, and every product
-on it, remembers the ``earlier_tick`` at which it last occurred: it counts in a window only where that earlier
-occurrence lies outside. The calendar bounds a customer's activity rows, however many lines the customer has, so
-everything after the reduction runs on one partitioning by customer.
+Activity is added to a trailing window when it enters and subtracted when it leaves, in exact arithmetic. So every
+window is a running sum, like the lifetime totals, and the cost depends neither on a window's length nor on the
+number of snapshots that see a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import or_zero, ratio
-from holdfast.functions.dates import (
-    DateLike,
-    first_snapshot_month,
-    midnight_tick,
-    month_end,
-    tick,
-    whole_days,
-)
+from holdfast.functions.arithmetic import exact_amount, ratio
+from holdfast.functions.dates import DateLike, next_midnight
 from holdfast.limits import shuffle_partitions
+from holdfast.operators.activity import customer_activity
+from holdfast.operators.cadence import CADENCE_COLUMNS, with_cadence
 from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.cleaning import ledger
-from holdfast.operators.joins import narrow_to_customers
-from holdfast.operators.lifetime import LIFETIME_COLUMNS, accumulate, carry_forward, new_products, with_ages
+from holdfast.operators.joins import as_of_join, narrow_to_customers
+from holdfast.operators.lifetime import LIFETIME_COLUMNS, with_ages
+from holdfast.operators.totals import daily_totals, monthly_totals
 from holdfast.sources.schema import SNAPSHOT_KEY, require_columns
+from holdfast.sources.workspace import materialize
 
 DEFAULT_LOOKBACK_DAYS = 365
 ROLLING_DAYS = (30, 90)
 
-LOOKBACK_COLUMNS = (
-    "avg_basket_value",
-    "avg_items_per_order",
-    "avg_unique_skus",
-    "avg_days_between_orders",
-    "median_days_between_orders",
-)
-ROLLING_COLUMNS = tuple(f"{measure}_last_{days}d" for days in ROLLING_DAYS for measure in ("revenue", "orders"))
-FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *LOOKBACK_COLUMNS, *ROLLING_COLUMNS)
+# Basket means, each with the activity figure that it divides by the orders of the lookback.
+BASKET_MEANS = {"avg_basket_value": "revenue", "avg_items_per_order": "items", "avg_unique_skus": "products"}
+ROLLING_COLUMNS = tuple(f"{figure}_last_{days}d" for days in ROLLING_DAYS for figure in ("revenue", "orders"))
+FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *BASKET_MEANS, *CADENCE_COLUMNS, *ROLLING_COLUMNS)
 
-_MIN_LINES_PER_TASK = 25_000
+_DISTINCT_FIGURES = ("orders", "products")
+_ALL_HISTORY_DAYS = 366 * 10_000
+_MIN_LINES_PER_TASK = 50_000
 
 
 def customer_features(
@@ -56,27 +48,11 @@ def customer_features(
     last ``lookback_days`` days, or all history if that is ``None`` or not positive.
     """
     lines = ledger(transactions)
-    span = SalesSpan.of(lines)
-    months = span.months(start, end)
-    lookback = _limited(lookback_days)
-
-    first_month = F.greatest(first_snapshot_month(F.col("tick")), F.lit(months.start))
-    last_month = F.lit(months.stop - 1)
-    if lookback:
-        out_of_reach = first_snapshot_month(F.col("tick") + _reach_in_ticks(lookback) + 1)
-        last_month = F.greatest(F.least(last_month, out_of_reach - 1), F.col("first_month"))
-    # Activity is about to be copied to each snapshot it matters to, so its bytes understate the work ahead.
+    span, lookback = SalesSpan.of(lines), _lookback_ticks(lookback_days)
+    # Activity is about to grow into a row per month, so its bytes understate the work ahead.
     tasks = min(shuffle_partitions(lines.sparkSession), span.line_count // _MIN_LINES_PER_TASK + 1)
-    seen = (
-        _activity(lines)
-        .withColumn("first_month", first_month)
-        .where(F.col("first_month") < months.stop)
-        .repartition(tasks, "customer_id")
-        .withColumn("month", F.explode(F.sequence("first_month", last_month)))
-        .withColumns({"now": midnight_tick(month_end(F.col("month"))), "is_new": F.col("month") == F.col("first_month")})
-    )
-    panel = carry_forward(accumulate(_summarize(seen, "month", lookback), "month"), months)
-    return _finish(panel.withColumn("recent", F.when(~F.col("carried"), F.col("recent"))))
+    activity = materialize(customer_activity(lines), "activity").repartition(tasks, "customer_id")
+    return _finish(monthly_totals(_changes(activity, lookback), span.months(start, end)), activity, lookback)
 
 
 def features_at(
@@ -87,164 +63,57 @@ def features_at(
 ) -> DataFrame:
     """Add the features as of 00:00 on each request's date. Requests with no purchase by then are left out."""
     require_columns(requests, ["customer_id", date_column], "requests")
-    lookback = _limited(lookback_days)
-    asked = requests.select("customer_id", F.col(date_column).alias("snapshot_date")).dropna().distinct()
+    lookback = _lookback_ticks(lookback_days)
     lines = narrow_to_customers(ledger(transactions), requests, requests.count())
+    activity = materialize(customer_activity(lines), "activity").repartition("customer_id")
 
-    moments = asked.withColumn("now", midnight_tick(F.col("snapshot_date"))).withColumn(
-        "last_asked", F.lag("now").over(Window.partitionBy("customer_id").orderBy("now"))
-    )
-    is_new = F.col("last_asked").isNull() | (F.col("tick") > F.col("last_asked"))
-    in_reach = F.col("tick") >= F.col("now") - _reach_in_ticks(lookback) if lookback else F.lit(True)
-    matters = (F.col("buyer") == F.col("customer_id")) & (F.col("tick") <= F.col("now")) & (is_new | in_reach)
-    activity = _activity(lines).withColumnRenamed("customer_id", "buyer")
-    seen = moments.join(activity, matters, "left").withColumn("is_new", is_new)
-
-    totals = accumulate(_summarize(seen, "snapshot_date", lookback), "snapshot_date")
-    features = _finish(totals.where(F.col("first_purchase").isNotNull()))
+    asked = requests.select("customer_id", F.col(date_column).alias("snapshot_date")).dropna().distinct()
+    totals = daily_totals(_changes(activity, lookback))
+    found = as_of_join(asked, totals, "snapshot_date", "day", "totals").where(F.col("totals").isNotNull())
+    features = _finish(found.select("snapshot_date", "totals.*"), activity, lookback)
     answered = requests.join(features.withColumnRenamed("snapshot_date", date_column), ["customer_id", date_column])
     return answered.select(*requests.columns, *FEATURE_COLUMNS)
 
 
-def _limited(lookback_days: int | None) -> int | None:
-    return lookback_days if lookback_days and lookback_days > 0 else None
-
-
-def _reach_in_ticks(lookback: int) -> int:
-    """How far back the longest window looks."""
-    return 2 * max(lookback, *ROLLING_DAYS)
-
-
-def _activity(lines: DataFrame) -> DataFrame:
-    """One row per customer, tick and earlier tick. Each shuffle here is keyed finer than the customer."""
-    ticked = lines.withColumn("tick", tick(F.col("invoice_date")))
-    by_invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("tick")
-    orders = (
-        ticked.groupBy("customer_id", "invoice_no", "tick")
-        .agg(
-            F.min("invoice_date").alias("first_line"),
-            F.max("invoice_date").alias("last_line"),
-            F.sum("total_price").alias("revenue"),
-            F.sum("quantity").alias("items"),
-        )
-        .withColumn("earlier_tick", F.lag("tick").over(by_invoice))
-        .drop("invoice_no")
-    )
-    firsts = new_products(lines).select("customer_id", tick(F.col("invoice_date")).alias("tick"), "unique_skus")
-    return (
-        orders.unionByName(_ordered_products(ticked), allowMissingColumns=True)
-        .unionByName(firsts, allowMissingColumns=True)
-        .groupBy("customer_id", "tick", "earlier_tick")
-        .agg(
-            F.min("first_line").alias("first_order"),
-            F.max("first_line").alias("last_order"),
-            F.max("last_line").alias("last_line"),
-            F.count("first_line").alias("orders"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("items").alias("items"),
-            F.count("products").alias("products"),
-            F.count("unique_skus").alias("new_products"),
-        )
-    )
-
-
-def _ordered_products(ticked: DataFrame) -> DataFrame:
-    """One row for each tick at which an invoice lists a product, or for each line if products are not named."""
-    if "stock_code" not in ticked.columns:
-        return ticked.select("customer_id", "tick", F.lit(1).alias("products"))
-    return (
-        ticked.where(F.col("stock_code").isNotNull())
-        .groupBy("customer_id", "invoice_no", "stock_code")
-        .agg(F.sort_array(F.collect_set("tick")).alias("ticks"))
-        .select("customer_id", "ticks", F.posexplode("ticks").alias("position", "tick"))
-        .select(
-            "customer_id",
-            "tick",
-            F.get("ticks", F.col("position") - 1).alias("earlier_tick"),
-            F.lit(1).alias("products"),
-        )
-    )
-
-
-def _summarize(seen: DataFrame, period: str, lookback: int | None) -> DataFrame:
-    """Per customer and period: the changes in lifetime totals, and all windowed features in the struct ``recent``.
-
-    ``seen`` pairs activity with the snapshots it matters to. ``now`` is the snapshot's tick, and ``is_new`` marks
-    the one snapshot at which the activity joins the lifetime totals.
-    """
-    is_new = F.col("is_new")
-    changes = [
-        F.min(F.when(is_new, F.col("first_order"))).alias("first_purchase"),
-        F.max(F.when(is_new, F.col("last_line"))).alias("last_purchase"),
-        _sum_if(is_new & F.isnull("earlier_tick"), "orders").alias("total_orders"),
-        _sum_if(is_new, "revenue").alias("total_revenue"),
-        _sum_if(is_new, "items").alias("total_items"),
-        _sum_if(is_new, "new_products").alias("unique_skus"),
-    ]
-
-    inside, first_inside = _window(F.col("now") - 2 * lookback if lookback else None)
-    order_count = _sum_if(first_inside, "orders")
-    windowed = {
-        "avg_basket_value": ratio(_sum_if(inside, "revenue"), order_count),
-        "avg_items_per_order": ratio(_sum_if(inside, "items"), order_count),
-        "avg_unique_skus": ratio(_sum_if(first_inside, "products"), order_count),
-        "order_count": order_count,
-        "order_times": F.sort_array(
-            F.concat(
-                F.collect_list(F.when(first_inside, F.col("first_order"))),
-                F.collect_list(F.when(first_inside & (F.col("orders") > 1), F.col("last_order"))),
-            )
-        ),
-    }
-    for days in ROLLING_DAYS:
-        inside, first_inside = _window(F.col("now") - 2 * days + 1)
-        windowed[f"revenue_last_{days}d"] = _sum_if(inside, "revenue")
-        windowed[f"orders_last_{days}d"] = _sum_if(first_inside, "orders")
-
-    summary = seen.groupBy("customer_id", period).agg(*changes, *(value.alias(name) for name, value in windowed.items()))
-    recent = F.struct(*LOOKBACK_COLUMNS, *ROLLING_COLUMNS)
-    return _with_cadence(summary).withColumn("recent", recent).drop(*windowed, *LOOKBACK_COLUMNS)
-
+def _lookback_ticks(days: int | None) -> int:
+    """The lookback includes the midnight at which it starts, which makes it a tick longer than a rolling window."""
+    return 2 * (days if days and days > 0 else _ALL_HISTORY_DAYS) + 1
 
-def _window(first_tick: Column | None) -> tuple[Column, Column]:
-    """Whether activity lies in the window from ``first_tick`` on, and whether it occurs there for the first time."""
-    if first_tick is None:
-        return F.lit(True), F.isnull("earlier_tick")
-    inside = F.col("tick") >= first_tick
-    return inside, inside & (F.isnull("earlier_tick") | (F.col("earlier_tick") < first_tick))
 
-
-def _sum_if(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)))
-
-
-def _with_cadence(summary: DataFrame) -> DataFrame:
-    """Add the mean and median of the whole days between consecutive orders.
-
-    Orders of one day are less than a day apart, so the first and last order of each day yield every gap above 0.
-    All remaining gaps are zeros, which need only be counted.
-    """
-    times, gaps = F.col("order_times"), F.col("positive_gaps")
-    steps = F.transform(times, lambda time, index: whole_days(F.get(times, index - 1), time))
-    gap_count = F.col("order_count") - 1
-
-    def largest(rank: Column) -> Column:
-        return or_zero(F.get(gaps, F.least(rank, F.size(gaps)).cast("int")))
-
-    middle = largest(F.shiftright(gap_count - 1, 1)) + largest(F.shiftright(gap_count, 1))
-    total = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: so_far + gap)
-    return (
-        summary.withColumn("positive_gaps", F.sort_array(F.filter(steps, lambda step: step > 0), asc=False))
-        .withColumn("avg_days_between_orders", F.when(gap_count > 0, total / gap_count))
-        .withColumn("median_days_between_orders", F.when(gap_count > 0, middle / 2))
-        .drop("positive_gaps")
-    )
-
-
-def _finish(panel: DataFrame) -> DataFrame:
-    return with_ages(panel).select(
-        *SNAPSHOT_KEY,
-        *LIFETIME_COLUMNS,
-        *(F.col("recent")[name].alias(name) for name in LOOKBACK_COLUMNS),
-        *(or_zero(F.col("recent")[name]).alias(name) for name in ROLLING_COLUMNS),
-    )
+def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
+    """What activity adds to the lifetime totals and to each window, and what it takes out of the windows again."""
+    tick, earlier = F.col("tick"), F.col("earlier_tick")
+    entering = {
+        "first_purchase": F.col("first_order"),
+        "last_purchase": F.col("last_line"),
+        "total_orders": F.when(earlier.isNull(), F.col("orders")),
+        "total_revenue": F.col("revenue"),
+        "total_items": F.col("items"),
+        "unique_skus": F.col("new_products"),
+    }
+    steps = [(tick, entering)]
+    windows = [("lookback", lookback_ticks, ("orders", *BASKET_MEANS.values()))]
+    windows += [(f"last_{days}d", 2 * days, ("revenue", "orders")) for days in ROLLING_DAYS]
+    for window, length, figures in windows:
+        # An invoice that is still in the window from its earlier tick is counted anew only when that one leaves.
+        handover = F.when(earlier + length > tick, earlier + length)
+        taking_over, leaving = {}, {}
+        for figure in figures:
+            name, value = f"{figure}_{window}", exact_amount(activity, figure)
+            entering[name], leaving[name] = value, -value
+            if figure in _DISTINCT_FIGURES:
+                entering[name], taking_over[name] = F.when(handover.isNull(), value), value
+        steps += [(handover, taking_over), (tick + length, leaving)]
+
+    def as_row(at: Column, values: dict[str, Column]) -> Column:
+        return F.struct(at.alias("at"), *(values.get(name, F.lit(None)).alias(name) for name in entering))
+
+    rows = activity.select("customer_id", F.inline(F.array(*(as_row(*step) for step in steps))))
+    return rows.where(F.col("at").isNotNull()).withColumn("day", next_midnight(F.col("at"))).drop("at")
+
+
+def _finish(totals: DataFrame, activity: DataFrame, lookback_ticks: int) -> DataFrame:
+    orders = F.col("orders_lookback")
+    means = {name: ratio(f"{figure}_lookback", orders) for name, figure in BASKET_MEANS.items()}
+    features = with_ages(with_cadence(totals, activity, lookback_ticks, orders)).withColumns(means)
+    return features.select(*SNAPSHOT_KEY, *FEATURE_COLUMNS)

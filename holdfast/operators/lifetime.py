@@ -1,105 +1,73 @@
-"""Lifetime totals of every customer at every month-end, as running sums of monthly changes.
+"""Lifetime purchase totals.
 
-Distinct counts become sums too, because an invoice or product is counted in the month in which the customer first
-has it. By the time a window is partitioned by customer, even the largest customer is down to one row per month.
+Their distinct counts are plain sums, because an invoice or a product is counted when the customer first has it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.functions.dates import DateLike, first_snapshot_month, month_end, tick, whole_days
+from holdfast.functions.dates import DateLike, first_seen_on, whole_days
 from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.cleaning import ledger
+from holdfast.operators.totals import monthly_totals
 from holdfast.sources.schema import SNAPSHOT_KEY, present
 
-# How the changes in each lifetime total combine.
-LIFETIME_TOTALS = {
-    "first_purchase": F.min,
-    "last_purchase": F.max,
-    "total_orders": F.sum,
-    "total_revenue": F.sum,
-    "total_items": F.sum,
-    "unique_skus": F.sum,
-}
-LIFETIME_COLUMNS = (*LIFETIME_TOTALS, "recency_days", "tenure_days")
+LIFETIME_COLUMNS = (
+    "first_purchase",
+    "last_purchase",
+    "total_orders",
+    "total_revenue",
+    "total_items",
+    "unique_skus",
+    "recency_days",
+    "tenure_days",
+)
 
 
 def lifetime_features(
     transactions: DataFrame, start: DateLike | None = None, end: DateLike | None = None, count_products: bool = True
 ) -> DataFrame:
-    """One row per customer and month-end from their first purchase on, with totals over all earlier lines."""
-    lines = ledger(transactions)
-    return lifetime_panel(lines, SalesSpan.of(lines).months(start, end), count_products)
-
-
-def lifetime_panel(lines: DataFrame, months: range, count_products: bool = True) -> DataFrame:
-    """``lifetime_features`` of ``ledger`` lines for a range of month numbers.
+    """One row per customer and month-end from their first purchase on, with totals over all earlier lines.
 
     ``unique_skus`` has a shuffle of its own, which callers that do not need the column can switch off.
     """
-    changes = lifetime_changes(lines, count_products)
-    month = F.greatest(first_snapshot_month(tick(F.col("invoice_date"))), F.lit(months.start))
-    monthly = (
-        changes.withColumn("month", month)
-        .where(F.col("month") < months.stop)
-        .groupBy("customer_id", "month")
-        .agg(*combine_changes(changes))
-    )
-    panel = with_ages(carry_forward(accumulate(monthly, "month"), months))
+    lines = ledger(transactions)
+    changes = lifetime_changes(lines)
+    if count_products:
+        firsts = new_products(lines).withColumn("day", first_seen_on(F.col("invoice_date"))).drop("invoice_date")
+        changes = changes.unionByName(firsts, allowMissingColumns=True)
+        changes = changes.withColumn("unique_skus", or_zero("unique_skus"))
+    panel = with_ages(monthly_totals(changes, SalesSpan.of(lines).months(start, end)))
     return panel.select(*SNAPSHOT_KEY, *present(panel, LIFETIME_COLUMNS))
 
 
-def lifetime_changes(lines: DataFrame, count_products: bool) -> DataFrame:
-    """What each line, each new invoice and each new product adds to a customer's totals, and when."""
+def lifetime_changes(lines: DataFrame, counts_from: Callable[[Column], Column] = first_seen_on) -> DataFrame:
+    """What each line and each new invoice adds to a customer's totals. ``counts_from`` maps its time to a day."""
+    moment = F.col("invoice_date")
     amounts = lines.select(
         "customer_id",
-        "invoice_date",
-        F.col("invoice_date").alias("first_purchase"),
-        F.col("invoice_date").alias("last_purchase"),
+        moment,
+        moment.alias("first_purchase"),
+        moment.alias("last_purchase"),
         F.col("total_price").alias("total_revenue"),
         F.col("quantity").alias("total_items"),
     )
-    changes = amounts.unionByName(_first_seen(lines, "invoice_no", "total_orders"), allowMissingColumns=True)
-    return changes.unionByName(new_products(lines), allowMissingColumns=True) if count_products else changes
+    changes = amounts.unionByName(_first_bought(lines, "invoice_no", "total_orders"), allowMissingColumns=True)
+    return changes.withColumn("day", counts_from(moment)).drop("invoice_date")
 
 
 def new_products(lines: DataFrame) -> DataFrame:
     """When each customer first bought each product. In a table without product codes every line counts as one."""
     if "stock_code" in lines.columns:
-        return _first_seen(lines, "stock_code", "unique_skus")
+        return _first_bought(lines, "stock_code", "unique_skus")
     return lines.select("customer_id", "invoice_date", F.lit(1).alias("unique_skus"))
 
 
-def combine_changes(changes: DataFrame) -> list[Column]:
-    """Aggregates that merge rows of ``lifetime_changes``."""
-    return [LIFETIME_TOTALS[name](name).alias(name) for name in present(changes, list(LIFETIME_TOTALS))]
-
-
-def accumulate(changes: DataFrame, period: str) -> DataFrame:
-    """Turn one row of changes per customer and period into totals up to that period."""
-    so_far = Window.partitionBy("customer_id").orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: LIFETIME_TOTALS[name](name).over(so_far) for name in present(changes, list(LIFETIME_TOTALS))}
-    if "unique_skus" in totals:
-        totals["unique_skus"] = or_zero(totals["unique_skus"])
-    return changes.withColumns(totals)
-
-
-def carry_forward(monthly: DataFrame, months: range) -> DataFrame:
-    """Repeat each row through the months before the customer's next row; the repeats are marked ``carried``."""
-    next_month = F.lead("month", 1, months.stop).over(Window.partitionBy("customer_id").orderBy("month"))
-    return (
-        monthly.withColumn("next_month", next_month)
-        .withColumn("snapshot_month", F.explode(F.sequence("month", F.col("next_month") - 1)))
-        .withColumns(
-            {"snapshot_date": month_end(F.col("snapshot_month")), "carried": F.col("snapshot_month") > F.col("month")}
-        )
-        .drop("month", "next_month", "snapshot_month")
-    )
-
-
 def with_ages(totals: DataFrame) -> DataFrame:
     """Add the days since the last purchase, and the days between the first and the last."""
     return totals.withColumns(
@@ -123,7 +91,7 @@ def order_rollup(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _first_seen(lines: DataFrame, column: str, counter: str) -> DataFrame:
+def _first_bought(lines: DataFrame, column: str, counter: str) -> DataFrame:
     return (
         lines.where(F.col(column).isNotNull())
         .groupBy("customer_id", column)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import formats, parsing, rules
 from holdfast.functions.arithmetic import change, growth, ratio
-from holdfast.functions.dates import as_date, first_snapshot_month, month_end, tick, whole_days
+from holdfast.functions.dates import as_date, first_seen_on, month_end, month_number, whole_days
 from tests.builders import day, frame, moment
 
 
@@ -80,7 +80,7 @@ def test_a_sale_after_midnight_on_a_month_end_waits_for_the_next_snapshot(evalua
         moment("1969-12-30 23:00"): day("1969-12-31"),
         moment("1969-11-30 01:00"): day("1969-12-31"),
     }
-    assert evaluate(lambda at: month_end(first_snapshot_month(tick(at))), "timestamp_ntz", cases) == cases
+    assert evaluate(lambda at: month_end(month_number(first_seen_on(at))), "timestamp_ntz", cases) == cases
 
 
 def test_a_bad_date_argument_is_named():
