@@ -85,7 +85,8 @@ def parse_number(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Wall-clock time from ``M/d/yyyy H:mm``, or from an ISO date with optional time whose zone is ignored."""
-    as_iso = F.when(text.contains("/") & text.rlike(_US_TIMESTAMP), F.regexp_replace(text, _US_TIMESTAMP, "$3-$1-$2 $4"))
+    is_us = text.contains("/") & text.rlike(_US_TIMESTAMP)
+    as_iso = F.when(is_us, F.regexp_replace(text, _US_TIMESTAMP, "$3-$1-$2 $4"))
     return as_iso.otherwise(F.regexp_extract(text, _ISO_TIMESTAMP, 1)).try_cast("timestamp_ntz")
 
 

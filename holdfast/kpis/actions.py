@@ -55,12 +55,13 @@ def priority_mix(
     actions: DataFrame, modes: Sequence[str] = ACTION_MODES, snapshot: DateLike | None = None
 ) -> DataFrame:
     """How the customers with an action divide among the priorities, per snapshot and mode."""
+    all_priorities = Window.partitionBy("snapshot_date", "action_mode")
     return (
         _in_each_mode(select_snapshots(actions, snapshot), modes)
         .where(_in_mode(F.col("action_mode")))
         .groupBy("snapshot_date", "action_mode", "priority")
         .agg(F.count("*").alias("customer_count"))
-        .withColumn("action_customers", F.sum("customer_count").over(Window.partitionBy("snapshot_date", "action_mode")))
+        .withColumn("action_customers", F.sum("customer_count").over(all_priorities))
         .withColumn("priority_share", ratio("customer_count", "action_customers"))
     )
 

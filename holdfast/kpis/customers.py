@@ -53,6 +53,7 @@ def customer_360(transactions: DataFrame, scores: DataFrame, requests: DataFrame
     profiles = as_of_join(effective, totals, "effective_date", "day", "bought")
 
     flag = F.when(F.col("score.snapshot_date") == F.col("as_of"), F.col("score.churn_flag"))
+    flag_text = F.when(flag == 1, "Churn Flagged").when(flag == 0, "Not Flagged").otherwise(_NOT_AVAILABLE)
     request = F.struct("customer_id", "as_of").alias("request")
     described = profiles.select(
         request,
@@ -68,7 +69,7 @@ def customer_360(transactions: DataFrame, scores: DataFrame, requests: DataFrame
         "score.churn_probability",
         "score.expected_loss",
         flag.alias("churn_flag"),
-        F.when(flag == 1, "Churn Flagged").when(flag == 0, "Not Flagged").otherwise(_NOT_AVAILABLE).alias("churn_status"),
+        flag_text.alias("churn_status"),
         "score.segment",
         "score.risk_bucket",
     )

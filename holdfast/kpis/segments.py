@@ -64,7 +64,10 @@ def segment_switch_rate(scores: DataFrame) -> DataFrame:
     rate = ratio("switched_customers", "comparable_customers", otherwise=0)
     return (
         by_last_seen.groupBy("snapshot_date", "previous_snapshot")
-        .agg(seen_last_time("known").alias("comparable_customers"), seen_last_time("changed").alias("switched_customers"))
+        .agg(
+            seen_last_time("known").alias("comparable_customers"),
+            seen_last_time("changed").alias("switched_customers"),
+        )
         .withColumn("switch_rate", F.when(F.col("previous_snapshot").isNotNull(), rate))
     )
 

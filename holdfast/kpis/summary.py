@@ -49,7 +49,8 @@ def executive_summary(views: DataFrame, transactions: DataFrame, scores: DataFra
     orders, at_risk, coverage = or_zero("order_count"), or_zero("at_risk"), ratio("listed", "at_risk", otherwise=0)
     revenue_text, risk_text = compact_money(F.col("revenue")), compact_money(F.col("revenue_at_risk"))
     narrative = F.format_string(
-        "Sales (%s): %s from %s orders. Risk (%s): %s customers at risk, with %s at stake; the top list covers %s of them.",
+        "Sales (%s): %s from %s orders. "
+        "Risk (%s): %s customers at risk, with %s at stake; the top list covers %s of them.",
         F.col("period_label"),
         F.coalesce(revenue_text, F.lit("no revenue")),
         orders,

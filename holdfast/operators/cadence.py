@@ -18,13 +18,9 @@ CADENCE_COLUMNS = ("avg_days_between_orders", "median_days_between_orders")
 
 def with_cadence(snapshots: DataFrame, activity: DataFrame, window_ticks: int, order_count: Column) -> DataFrame:
     """Add the cadence of the ``order_count`` orders in the window that ends at each snapshot; null below two orders."""
-    now = midnight_tick(F.col("snapshot_date"))
-
-    def opens_in_window(orders: Column) -> Column:
-        began_earlier = F.coalesce(orders["earlier_tick"] > now - window_ticks, F.lit(False))
-        return (orders["tick"] <= now) & (orders["tick"] > now - window_ticks) & ~began_earlier
-
-    gap_count, times, gaps = order_count - 1, F.col("order_times"), F.col("positive_gaps")
+    now, gap_count = midnight_tick(F.col("snapshot_date")), order_count - 1
+    times, gaps = F.col("order_times"), F.col("positive_gaps")
+    in_window = F.filter("order_days", lambda orders: (orders["enters"] <= now) & (now < orders["leaves"]))
     steps = F.transform(times, lambda time, index: whole_days(F.get(times, index - 1), time))
 
     def largest(rank: Column) -> Column:
@@ -33,17 +29,18 @@ def with_cadence(snapshots: DataFrame, activity: DataFrame, window_ticks: int, o
     middle_two = largest(F.shiftright(gap_count - 1, 1)) + largest(F.shiftright(gap_count, 1))
     total = F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: so_far + gap)
     return (
-        snapshots.join(_order_days(activity), "customer_id")
-        .withColumn("order_days", F.when(gap_count > 0, F.filter("order_days", opens_in_window)))
+        snapshots.join(_order_days(activity, window_ticks), "customer_id")
+        .withColumn("order_days", F.when(gap_count > 0, in_window))
         .withColumn("order_times", F.sort_array(F.concat("order_days.first_order", "order_days.last_order")))
         .withColumn("positive_gaps", F.sort_array(F.filter(steps, lambda step: step > 0), asc=False))
-        .withColumns(dict(zip(CADENCE_COLUMNS, (F.try_divide(total, gap_count), F.when(gap_count > 0, middle_two / 2)))))
+        .withColumn("avg_days_between_orders", F.when(gap_count > 0, total / gap_count))
+        .withColumn("median_days_between_orders", F.when(gap_count > 0, middle_two / 2))
         .drop("order_days", "order_times", "positive_gaps")
     )
 
 
-def _order_days(activity: DataFrame) -> DataFrame:
-    """Per customer, the activity rows that can hold the first or the last order of their tick.
+def _order_days(activity: DataFrame, window_ticks: int) -> DataFrame:
+    """Per customer, the activity rows that can hold the first or the last order of their tick, and when they count.
 
     Whenever a row counts in a window, so do those of its tick with an older ``earlier_tick``. It is needed only if
     it reaches beyond them.
@@ -51,11 +48,16 @@ def _order_days(activity: DataFrame) -> DataFrame:
     first, last = F.col("first_order"), F.col("last_order")
     older = Window.partitionBy("customer_id", "tick").orderBy("earlier_tick").rowsBetween(Window.unboundedPreceding, -1)
     enclosed = (first >= F.min(first).over(older)) & (last <= F.max(last).over(older))
+    orders = F.struct(
+        F.greatest("tick", F.col("earlier_tick") + window_ticks).alias("enters"),
+        (F.col("tick") + window_ticks).alias("leaves"),
+        first,
+        F.nullif(last, first).alias("last_order"),
+    )
     return (
         activity.where(F.col("orders") > 0)
         .withColumn("enclosed", F.coalesce(enclosed, F.lit(False)))
         .where(~F.col("enclosed"))
-        .withColumn("last_order", F.nullif(last, first))
         .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("tick", "earlier_tick", first, last)).alias("order_days"))
+        .agg(F.collect_list(orders).alias("order_days"))
     )

@@ -73,8 +73,8 @@ def value_tiers(scores: DataFrame, rank_error: float = 0.0) -> DataFrame:
     require_columns(scores, ["total_revenue"], "scores")
     revenue = number_or(F.col("total_revenue"))
     if rank_error:
-        sketch = F.percentile_approx(revenue, [float(share) for share in TIER_QUANTILES.values()], round(1 / rank_error))
-        found = scores.agg(sketch).first()[0]
+        shares = [float(share) for share in TIER_QUANTILES.values()]
+        found = scores.agg(F.percentile_approx(revenue, shares, round(1 / rank_error))).first()[0]
     else:
         found = quantiles(scores, revenue, TIER_QUANTILES).first()
     cuts = {name: F.lit(cut).cast("double") for name, cut in zip(TIER_QUANTILES, found or (None, None))}

@@ -35,7 +35,10 @@ def product_dimension(transactions: DataFrame) -> DataFrame:
     return (
         spellings.where(F.col("stock_code").isNotNull())
         .groupBy("stock_code")
-        .agg(F.when(F.count("text") == 1, F.max("text")).alias("description"), F.count("text").alias("description_count"))
+        .agg(
+            F.when(F.count("text") == 1, F.max("text")).alias("description"),
+            F.count("text").alias("description_count"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.dates import next_midnight, tick
+from holdfast.functions.dates import first_seen_on
 from holdfast.functions.rules import risk_bucket
 from holdfast.limits import broadcast_if_small
 from holdfast.operators.cleaning import clean_transactions, ledger
@@ -59,7 +59,7 @@ class FeatureStore:
         touched = (
             ledger(load)
             .groupBy("customer_id")
-            .agg(next_midnight(tick(F.min("invoice_date"))).alias("stale_from"), F.max("invoice_date").alias("newest"))
+            .agg(first_seen_on(F.min("invoice_date")).alias("stale_from"), F.max("invoice_date").alias("newest"))
         )
         customers, oldest, newest = touched.agg(F.count("*"), F.min("stale_from"), F.max("newest").cast("date")).first()
         if not customers:
@@ -128,7 +128,8 @@ class ScoreHistory:
     def merge(self, uploads: DataFrame) -> None:
         """Upsert the accepted uploads, unless a later one is stored already, and quarantine the invalid ones."""
         self._quarantine.upsert(invalid_uploads(uploads))
-        self._scores.upsert(accepted_uploads(uploads).withColumn("row_state", F.lit("inserted")), _unless_outdated_upload)
+        accepted = accepted_uploads(uploads).withColumn("row_state", F.lit("inserted"))
+        self._scores.upsert(accepted, _unless_outdated_upload)
 
     def read(self) -> DataFrame:
         """All scores. ``row_state`` says whether uploads have inserted or updated a row, or kept it as created."""

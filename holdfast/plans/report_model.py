@@ -51,7 +51,8 @@ def check_report_model(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     if repeated := keys.groupBy("table_name", "key").count().where(F.col("count") > 1).first():
         raise ValueError(f"{repeated.table_name} holds the key {repeated.key!r} more than once")
-    sizes = [tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name in DIMENSION_KEYS]
+    rows = F.count("*").alias("row_count")
+    sizes = [tables[name].agg(F.lit(name).alias("table_name"), rows) for name in DIMENSION_KEYS]
     return stack([*(_check_fact(name, tables) for name in FACT_DATES), *sizes])
 
 

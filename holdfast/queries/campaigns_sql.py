@@ -111,7 +111,9 @@ SELECT * EXCLUDE (revenue, low_cut, high_cut) REPLACE (total_revenue::DOUBLE AS
 FROM ({_playbook_sql(_TIERED_SCORES, "revenue", "recency_days", "total_orders")})
 """
 
-CAMPAIGN_BUDGETS = f"SELECT customer_id, snapshot_date, value_tier, priority, budget_suggestion FROM ({CAMPAIGN_ACTIONS})"
+CAMPAIGN_BUDGETS = f"""
+SELECT customer_id, snapshot_date, value_tier, priority, budget_suggestion FROM ({CAMPAIGN_ACTIONS})
+"""
 
 LATEST_ACTIONS = f"SELECT * FROM ({CAMPAIGN_ACTIONS}) WHERE snapshot_date = {LATEST_SNAPSHOT}"
 

@@ -43,7 +43,9 @@ LAST_SALE_DATE = "(SELECT max(sale_date) FROM purchases)"
 
 LATEST_SNAPSHOT = "(SELECT max(snapshot_date) FROM score_history)"
 
-RISK_BUCKET = "CASE WHEN churn_probability >= 0.8 THEN 'High' WHEN churn_probability >= 0.5 THEN 'Medium' ELSE 'Low' END"
+RISK_BUCKET = """
+CASE WHEN churn_probability >= 0.8 THEN 'High' WHEN churn_probability >= 0.5 THEN 'Medium' ELSE 'Low' END
+"""
 
 TIDY_SEGMENT = f"nullif(lower({strip_sql('segment')}), '')"
 

@@ -10,7 +10,8 @@ def _value(field: str) -> str:
 _JUDGED_LINES = rf"""
 WITH parsed AS (
     SELECT *, {strip_sql("invoicedate")} AS moment,
-           CASE WHEN regexp_full_match(moment, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d') THEN try_strptime(moment, '%m/%d/%Y %H:%M')
+           CASE WHEN regexp_full_match(moment, '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d')
+                THEN try_strptime(moment, '%m/%d/%Y %H:%M')
                 WHEN regexp_full_match(moment, '\d{{4}}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?)?')
                 THEN try_strptime(replace(regexp_replace(moment, '(Z|[+-]\d\d:\d\d)$', ''), 'T', ' '),
                                   ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d'])

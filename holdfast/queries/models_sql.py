@@ -31,7 +31,9 @@ FROM (SELECT *, {label_sql("s")} AS churned FROM ({DECIDED_SCORES}) s) WHERE chu
 """
 
 RANKING_METRICS = f"""
-WITH grouped AS (SELECT unnest([snapshot_date, NULL]) AS day, churn_probability AS p, churned FROM ({_OBSERVED_SCORES})),
+WITH grouped AS (
+    SELECT unnest([snapshot_date, NULL]) AS day, churn_probability AS p, churned FROM ({_OBSERVED_SCORES})
+),
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY day ORDER BY p) + (count(*) OVER (PARTITION BY day, p) - 1) / 2 AS midrank,
            avg(churned) OVER (PARTITION BY day ORDER BY p DESC) AS precision_here

@@ -34,7 +34,8 @@ SELECT view_id, latest_date, if(first_day = final_day, first_day, latest_date) A
        strftime(first_day, '%d %b %Y') || ' – ' || strftime(final_day, '%d %b %Y') AS sales_period,
        if(last_day(first_day) = last_day(final_day), strftime(first_day, '%Y-%m'), 'multiple periods') AS period_label,
        selected_snapshot, strftime(selected_snapshot, '%d %b %Y') AS snapshot_text,
-       (SELECT max(s.snapshot_date) FROM score_history s WHERE s.snapshot_date < selected_snapshot) AS previous_snapshot,
+       (SELECT max(s.snapshot_date) FROM score_history s
+        WHERE s.snapshot_date < selected_snapshot) AS previous_snapshot,
        coalesce(strftime(snapshot_date, '%Y-%m'), 'latest snapshot') AS snapshot_label
 FROM resolved
 """
@@ -106,7 +107,8 @@ SELECT lookup_id,
        'Customer ' || customer_id || if(
            has_history = 0,
            concat(' has no purchases on/before the effective snapshot date (', day_text, ').'),
-           format(' | Snapshot: {{}} | Segment: {{}} | Risk: {{}} | Churn Prob: {{}} | Exp. Loss: {{}} | Last Purchase: {{}}',
+           format(' | Snapshot: {{}} | Segment: {{}} | Risk: {{}} | Churn Prob: {{}}'
+                  || ' | Exp. Loss: {{}} | Last Purchase: {{}}',
                   day_text, coalesce(segment, 'N/A'), coalesce(risk_bucket, 'N/A'),
                   coalesce({_percent_sql("churn_probability")}, ''),
                   coalesce(if(loss < 0, '-$', '$') || format('{{:,}}', abs(loss)), ''),

@@ -46,7 +46,8 @@ totals AS (
     GROUP BY ALL
 )
 SELECT now.day AS {grain}, now.market AS country, now.revenue::DOUBLE AS revenue, now.orders AS order_count,
-       pm.revenue::DOUBLE AS revenue_pm, ly.revenue::DOUBLE AS revenue_ly, pm.orders AS orders_pm, ly.orders AS orders_ly,
+       pm.revenue::DOUBLE AS revenue_pm, ly.revenue::DOUBLE AS revenue_ly,
+       pm.orders AS orders_pm, ly.orders AS orders_ly,
        (coalesce(now.revenue, 0) - pm.revenue)::DOUBLE / pm.revenue::DOUBLE AS revenue_mom,
        (coalesce(now.revenue, 0) - ly.revenue)::DOUBLE / ly.revenue::DOUBLE AS revenue_yoy,
        (now.orders - pm.orders) / nullif(pm.orders, 0) AS orders_mom,

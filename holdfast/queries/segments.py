@@ -28,7 +28,11 @@ def rfm_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments at the latest month-end from an order table with its own column names, valued in whole cents."""
     orders = source(spark, data_dir, "orders").withColumn("amount", F.col("o_totalprice").try_cast("decimal(38,2)"))
     scored = segments.rfm_snapshot(
-        orders, customer_column="o_custkey", date_column="o_orderdate", invoice_column="o_orderkey", amount_column="amount"
+        orders,
+        customer_column="o_custkey",
+        date_column="o_orderdate",
+        invoice_column="o_orderkey",
+        amount_column="amount",
     )
     return decimals_as_doubles(scored.drop("year_month"))
 

@@ -64,8 +64,8 @@ def read_landing(spark: SparkSession, folder: str) -> Landing:
     report = materialize(_match_headers(headers.select("file", name.alias("source_file"), "record")), "headers")
 
     layouts = broadcast_if_small(report.where("accepted").select("file", "source_file", "positions"), len(paths))
-    fields = records.where(~F.col("is_header")).withColumn("fields", split_fields(F.col("record"))).join(layouts, "file")
-    picked = fields.select(
+    fields = records.where(~F.col("is_header")).withColumn("fields", split_fields(F.col("record")))
+    picked = fields.join(layouts, "file").select(
         "source_file", *(F.get("fields", F.col("positions")[name] - 1).alias(name) for name in LINE_ALIASES)
     )
     lines = picked.withColumns({name: unquote(F.col(name)) for name in LINE_ALIASES}).withColumns(

@@ -19,9 +19,9 @@ COUNTRIES = [None, "", "Norland", "Norland", "norland ", "Åsk", "Zed"]
 TEXTS = [None, "", "Mug", " Mug ", "NA", 'A "big", red\\ one', "two\nlines", "ends\r\nhere\r", "茶器", "#1"]
 NUMBERS = [None, "", "NaN", "6", " 6.0\t", "2.5", "+3", "1e2", ".85", "5.", "0", "-1", "2d", "1,200", "1e999", "0x1F"]
 TIMES = [
-    *(None, "", "NULL", "pending", "2023-02-30", "2023-04-09 24:00", "2023-4-9", "2023-04-09 14:05:00.5", "4/9/23 1:05"),
+    *(None, "", "NULL", "pending", "2023-02-30", "2023-04-09 24:00", "2023-4-9"),
     *("2023-04-09", " 2023-04-09 14:05\t", "2023-04-09T14:05:09Z", "2023-03-12 02:30:00-05:00", "4/9/2023 4:05"),
-    *("12/31/2023 23:59", "13/1/2023 1:00", "2023-04-09Z"),
+    *("12/31/2023 23:59", "13/1/2023 1:00", "2023-04-09Z", "2023-04-09 14:05:00.5", "4/9/23 1:05"),
 ]
 IDS = [None, "", " ", "nan", ".0", "7", "7.0", "\xa07.0 ", "10.05", "7.0.0", "07", "8", "9.0", "10"]
 

@@ -21,7 +21,8 @@ def _scores(spark, schema: str, *rows):
 
 def test_the_top_list_has_the_rounded_up_share_of_each_snapshot(spark):
     rows = [(number, day(f"2024-01-{size:02}"), 0.5) for size in (1, 6, 7, 20, 21) for number in range(size)]
-    listed = target_list(churn_decisions(frame(spark, "customer_id int, snapshot_date date, churn_probability double", *rows)))
+    scores = frame(spark, "customer_id int, snapshot_date date, churn_probability double", *rows)
+    listed = target_list(churn_decisions(scores))
     by_size = listed.groupBy(F.day("snapshot_date")).agg(F.sort_array(F.collect_list("customer_id")))
     assert dict(by_size.collect()) == {1: [0], 6: [0], 7: [0, 1], 20: [0, 1, 10], 21: [0, 1, 10, 11]}
 
@@ -59,7 +60,8 @@ def test_approximate_cuts_lie_within_a_thousandth_of_the_rows(spark, medium_tabl
     tiers = approx_value_tiers(spark, medium_tables).collect()
     revenues = sorted(row.revenue for row in tiers)
     for share, cut in ((0.33, tiers[0].low_cut), (0.66, tiers[0].high_cut)):
-        assert revenues[math.floor((share - 0.001) * len(tiers))] <= cut <= revenues[math.ceil((share + 0.001) * len(tiers))]
+        lowest, highest = math.floor((share - 0.001) * len(tiers)), math.ceil((share + 0.001) * len(tiers))
+        assert revenues[lowest] <= cut <= revenues[highest]
     assert all((row.value_tier == "Mid Value") == (row.low_cut <= row.revenue < row.high_cut) for row in tiers)
 
 
@@ -80,7 +82,8 @@ def test_every_play_with_its_priority_and_budget(spark):
         "Frequency int, total_revenue int"
     )
     actions = campaign_actions(_scores(spark, schema, *cases))
-    assert [row[1:] for row in rows_of(actions, "customer_id", "priority", "action", "budget_suggestion")] == list(cases.values())
+    planned = rows_of(actions, "customer_id", "priority", "action", "budget_suggestion")
+    assert [row[1:] for row in planned] == list(cases.values())
 
 
 def test_a_tier_column_without_any_value_gives_way_to_revenue(spark):

@@ -29,7 +29,8 @@ def test_rejected_lines_keep_their_own_header_and_get_a_reason(shop_export):
 
 
 def test_optional_columns_may_be_absent_and_a_supplied_total_is_ignored(shop_export):
-    cleaned = clean_transactions(shop_export.drop("StockCode", "Description", "Country").withColumn("TotalPrice", F.lit(1)))
+    bare = shop_export.drop("StockCode", "Description", "Country")
+    cleaned = clean_transactions(bare.withColumn("TotalPrice", F.lit(1)))
     assert cleaned.columns == ["invoice_date", "invoice_no", "customer_id", "quantity", "unit_price", "total_price"]
     assert rows_of(cleaned.agg(F.sum("total_price"))) == [(275.0,)]
 

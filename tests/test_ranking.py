@@ -78,7 +78,8 @@ def test_quantiles_equal_numpy(table, groups, either_plan):
 
 
 def test_running_totals_equal_a_sequential_sum(table, groups, either_plan):
-    summed = running_totals(table.withColumn("weight", F.length("id")), ["name"], [F.desc("value"), F.desc("id")], ["weight"])
+    weighted = table.withColumn("weight", F.length("id"))
+    summed = running_totals(weighted, ["name"], [F.desc("value"), F.desc("id")], ["weight"])
     expected = []
     for name, part in groups.items():
         sums = list(itertools.accumulate(len(key) for _, key in reversed(part)))

@@ -42,7 +42,8 @@ def test_distinct_counts_survive_a_restart(spark, awkward_tables, tmp_path):
     daily, totals = _stream_in_two_runs(
         spark, f"{awkward_tables}/invoice_lines.parquet", tmp_path, jobs.daily_sales_job, jobs.customer_totals_job
     )
-    assert_same_rows(daily.drop("line_count").collect(), sales_kpis(purchases, ["sale_date", "country"]).drop("arpu").collect())
+    in_batch = sales_kpis(purchases, ["sale_date", "country"])
+    assert_same_rows(daily.drop("line_count").collect(), in_batch.drop("arpu").collect())
     after_all_sales = lifetime_features(purchases, "2030-01-01", "2030-01-01")
     assert_same_rows(totals.collect(), after_all_sales.select(*totals.columns).collect())
 

@@ -16,7 +16,8 @@ from tests.comparison import assert_same_rows, rows_of
 def test_a_table_comes_back_as_written_and_a_second_write_replaces_it(spark, tmp_path, name):
     texts = [*TEXTS, "\r", "\r\n", '"', '""', "\\", '\\"', ",", " ", "\t", "\0"]
     rows = [(text, moment("2023-03-12 02:30:00.000001"), Decimal("0.10"), 0.1 + 0.2, text) for text in texts]
-    table = frame(spark, "first string, at timestamp_ntz, price decimal(9,2), share double, last string", *rows, [None] * 5)
+    schema = "first string, at timestamp_ntz, price decimal(9,2), share double, last string"
+    table = frame(spark, schema, *rows, [None] * 5)
     write_table(table, f"{tmp_path}/new/{name}")
     assert rows_of(write_table(table, f"{tmp_path}/new/{name}")) == rows_of(table)
 
