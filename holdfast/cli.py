@@ -1,4 +1,4 @@
-"""The command line. Every command maps its arguments, by name, onto one job in ``holdfast.plans``."""
+"""The command line. Every command maps its arguments, by name, onto one job."""
 
 from __future__ import annotations
 
@@ -9,12 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from holdfast.model.classifiers import DEFAULT_TREES
-from holdfast.plans import batch, ingestion, report_model, stages
+from holdfast.plans import batch, ingestion, kpi_tables, report_model, stages
 from holdfast.session import build_session
+from holdfast.streaming import jobs
+
+_STREAMS = {
+    "transactions": jobs.transactions_job,
+    "quarantine": jobs.quarantine_job,
+    "daily-sales": jobs.daily_sales_job,
+    "customer-totals": jobs.customer_totals_job,
+    "current-risk": jobs.current_risk_job,
+    "lapses": jobs.lapses_job,
+}
 
 _OPTIONS = {
-    "start": {"help": "a day in the first month, yyyy-MM-dd"},
-    "end": {"help": "a day in the last month, yyyy-MM-dd"},
+    "start": {"help": "first day of the range, yyyy-MM-dd"},
+    "end": {"help": "last day of the range, yyyy-MM-dd"},
     "lookback-days": {"type": int, "help": "days that basket and cadence features look back; 0 for all (default 365)"},
     "window-days": {"type": int, "help": "days without a purchase that count as churn (default 90)"},
     "active-by": {"nargs": "?", "const": "total_orders", "help": "keep only rows in which this count is positive"},
@@ -25,6 +35,9 @@ _OPTIONS = {
     "only-flagged": {"action": "store_true", "help": "keep only customers flagged for churn"},
     "only-action-list": {"action": "store_true", "help": "keep only customers on the top list"},
     "snapshot": {"help": "the snapshot date (default: the latest)"},
+    "top-n": {"type": int, "help": "length of the country and product rankings (default 10)"},
+    "keep": {"choices": _STREAMS, "required": True, "help": "the table to keep current"},
+    "interval": {"help": "keep running and look for files this often, such as '1 minute' (default: catch up and end)"},
     "resume": {"action": "store_true", "help": "keep the stages that an earlier attempt finished"},
     "stop-after": {"choices": batch.OUTPUTS, "help": "the last stage to run"},
 }
@@ -50,6 +63,11 @@ def _report_model(spark: SparkSession, transactions: str, scores: str, folder: s
     report_model.refresh_report_model(spark, transactions, scores, folder).show(truncate=False)
 
 
+def _stream(spark: SparkSession, inbox: str, folder: str, keep: str, interval: str | None = None) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    _STREAMS[keep](spark, inbox, folder).start(interval).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="holdfast",
@@ -81,4 +99,6 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", stages.extract_snapshot, "history output", "snapshot")
     command("targets", stages.extract_targets, "scores output", "snapshot")
     command("report-model", _report_model, "transactions scores folder")
+    command("kpis", kpi_tables.publish_kpis, "transactions scores actions folder", "start end snapshot top-n")
+    command("stream", _stream, "inbox folder", "keep interval")
     return parser

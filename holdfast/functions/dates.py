@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -20,10 +19,6 @@ def as_date(value: DateLike, what: str = "date") -> date:
         raise ValueError(f"Invalid {what}: {value!r}; expected yyyy-MM-dd") from None
 
 
-def end_of_month(day: date) -> date:
-    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
-
-
 def month_number_of(day: date) -> int:
     """Months since January 1970."""
     return (day.year - _EPOCH.year) * 12 + day.month - 1

@@ -113,8 +113,7 @@ def _record_progress(spark: SparkSession, folder: str, run: dict, finished: list
 
 def _finished_stages(spark: SparkSession, folder: str, run: dict) -> list[str]:
     """The leading stages that are on record as finished for this run and whose tables are still whole."""
-    record = f"{folder}/{_PROGRESS_FILE}"
-    progress = json.loads(files.exists(spark, record) and files.read_text(spark, record) or "{}")
+    progress = json.loads(files.read_text(spark, f"{folder}/{_PROGRESS_FILE}", if_absent="") or "{}")
     finished = []
     for name in progress["finished"] if progress.get("run") == run else ():
         if not is_complete(spark, output_path(folder, name)):

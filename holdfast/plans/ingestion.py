@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.parsing import null_if_empty
 from holdfast.operators.cleaning import clean_transactions, rejected_lines
-from holdfast.plans.stages import log_summary
+from holdfast.plans.stages import report_counts
 from holdfast.sources.exports import read_export, read_landing
 from holdfast.sources.schema import LINE_KEY
 from holdfast.sources.tables import Table, in_order, load, write_ordered, write_table
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 def build_transactions(spark: SparkSession, export: Table, output: str) -> DataFrame:
     """Clean raw lines, given as a DataFrame or the path of a CSV export, and write them ordered by time."""
     transactions = clean_transactions(_raw_lines(spark, export))
-    return log_summary(write_ordered(transactions, output, "invoice_date"), output)
+    return report_counts(write_ordered(transactions, output, "invoice_date"), output)
 
 
 def build_quarantine(spark: SparkSession, export: Table, output: str) -> DataFrame:
@@ -41,7 +41,7 @@ def ingest_landing(spark: SparkSession, folder: str, output: str, refused_output
     if refused_count := refused.count():
         log.warning("%d files lack a required column; they are listed in %s", refused_count, refused_output)
     transactions = clean_transactions(landing.lines, keep=["source_file"])
-    return log_summary(write_ordered(transactions, output, "invoice_date"), output)
+    return report_counts(write_ordered(transactions, output, "invoice_date"), output)
 
 
 def hand_over(spark: SparkSession, transactions: Table, output: str) -> DataFrame:

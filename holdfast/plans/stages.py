@@ -1,11 +1,11 @@
 """The stages of the retention batch, each of which also runs alone.
 
-A stage takes its inputs as DataFrames or table paths, replaces its output table, logs what it wrote and returns the
-stored table.
+A stage takes its inputs as DataFrames or table paths, replaces its output table and returns that table as stored.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from holdfast.operators.profiling import table_summary
 from holdfast.operators.segments import rfm_segments
 from holdfast.operators.snapshots import at_snapshot, target_list
 from holdfast.sources import files
-from holdfast.sources.schema import SNAPSHOT_KEY, present, require_columns
+from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present, require_columns
 from holdfast.sources.tables import Table, load, write_ordered, write_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def build_features(
 ) -> DataFrame:
     """Write the monthly point-in-time feature table."""
     features = customer_features(load(spark, transactions), start, end, lookback_days)
-    return log_summary(write_table(features, output), output)
+    return report_counts(write_table(features, output), output)
 
 
 def build_labels(
@@ -62,7 +62,7 @@ def build_labels(
     log.info("Last purchase date: %s", span.last)
     snapshots = _keyed(load(spark, features), "features")
     labeled = churn_labels(active_only(snapshots, active_by) if active_by else snapshots, lines, window_days, span)
-    return log_summary(write_table(labeled, output), output)
+    return report_counts(write_table(labeled, output), output)
 
 
 def build_segments(
@@ -70,7 +70,7 @@ def build_segments(
 ) -> DataFrame:
     """Write the monthly RFM segments, ordered by snapshot and customer."""
     segments = rfm_segments(load(spark, transactions), start, end)
-    return log_summary(write_ordered(segments, output, "snapshot_date", "customer_id"), output)
+    return report_counts(write_ordered(segments, output, "snapshot_date", "customer_id"), output)
 
 
 def train_model(
@@ -126,19 +126,19 @@ def build_actions(
 
 def extract_snapshot(spark: SparkSession, history: Table, output: str, snapshot: DateLike | None = None) -> DataFrame:
     """Write one snapshot of a score or action history, by default the latest."""
-    return write_table(at_snapshot(load(spark, history), snapshot), output)
+    return write_table(decimals_as_doubles(at_snapshot(load(spark, history), snapshot)), output)
 
 
 def extract_targets(spark: SparkSession, scores: Table, output: str, snapshot: DateLike | None = None) -> DataFrame:
     """Write the top list of one snapshot, by default the latest, for the team that makes the contacts."""
-    return write_table(target_list(at_snapshot(load(spark, scores), snapshot)), output)
+    return write_table(decimals_as_doubles(target_list(at_snapshot(load(spark, scores), snapshot))), output)
 
 
-def log_summary(table: DataFrame, path: str) -> DataFrame:
-    """Log the counts of a stored table. They cost a scan, so they are taken only if the message would be shown."""
-    if log.isEnabledFor(logging.INFO):
-        figures = table_summary(table).first().asDict()
-        log.info("Wrote %s: %s", path, ", ".join(f"{name}={n}" for name, n in figures.items() if n is not None))
+def report_counts(table: DataFrame, path: str) -> DataFrame:
+    """Count a stored table, and put the counts in the log and in ``_summary.json`` inside the table's folder."""
+    counts = {name: value for name, value in table_summary(table).first().asDict().items() if value is not None}
+    files.write_text(table.sparkSession, f"{path}/_summary.json", json.dumps(counts, default=str, indent=2))
+    log.info("Wrote %s: %s", path, ", ".join(f"{name}={value}" for name, value in counts.items()))
     return table
 
 

@@ -84,13 +84,13 @@ def campaign_actions_given_tiers(spark: SparkSession, data_dir: str) -> DataFram
 def latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract of the newest snapshot's scores and decisions."""
     decided, snapshot = _latest_decided(spark, data_dir)
-    return decimals_as_doubles(extract_snapshot(spark, decided, scratch_path(spark, "latest_scores.csv"), snapshot))
+    return extract_snapshot(spark, decided, scratch_path(spark, "latest_scores.csv"), snapshot)
 
 
 def ops_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract of the 15% of customers with the greatest expected loss at the newest snapshot."""
     decided, snapshot = _latest_decided(spark, data_dir)
-    return decimals_as_doubles(extract_targets(spark, decided, scratch_path(spark, "ops_targets.csv"), snapshot))
+    return extract_targets(spark, decided, scratch_path(spark, "ops_targets.csv"), snapshot)
 
 
 def latest_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from holdfast.operators.snapshots import at_snapshot
 from holdfast.plans import stages
 from holdfast.queries.inputs import outside_scores, sales
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present
-from holdfast.sources.workspace import scratch_path
+from holdfast.sources.workspace import materialize, scratch_path
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer snapshots a model trains on, which it is tested on, and which have no label yet."""
     purchases = sales(spark, data_dir)
     population = lifetime_features(purchases, count_products=False).select(*SNAPSHOT_KEY)
-    labeled = stages.build_labels(spark, purchases, population, scratch_path(spark, "labeled"))
+    labeled = materialize(churn_labels(population, purchases), "labeled")
     return plan_split(labeled).mark(labeled)
 
 
@@ -100,7 +100,7 @@ def targeting_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = sales(spark, data_dir)
-    return stages.build_labels(spark, purchases, customer_features(purchases), scratch_path(spark, "labeled"))
+    return materialize(churn_labels(customer_features(purchases), purchases), "labeled")
 
 
 def _scored_by(fit: Callable[[DataFrame, TimeSplit], ChurnModel], labeled: DataFrame) -> DataFrame:

@@ -40,9 +40,8 @@ class Landing:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV export as text under canonical names, without undecodable bytes. Fails on a missing column."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if not sizes.where(F.col("length") > max_unsplit_file_bytes(spark)).isEmpty():
-        return _read_large_export(spark, path)
+    if not _suits_csv_reader(spark, path):
+        return _read_export_in_splits(spark, path)
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
     export = canonical_columns(reader.csv(path), LINE_ALIASES)
     require_columns(export, REQUIRED_LINE_COLUMNS, path)
@@ -80,7 +79,16 @@ def check_headers(deliveries: DataFrame, content_column: str = "file_bytes") ->
     return _match_headers(headed.drop(content_column)).drop("positions")
 
 
-def _read_large_export(spark: SparkSession, path: str) -> DataFrame:
+def _suits_csv_reader(spark: SparkSession, path: str) -> bool:
+    """Spark's reader needs no shuffle, but it gives each file to one task and checks only distinct header names."""
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if not sizes.where(F.col("length") > max_unsplit_file_bytes(spark)).isEmpty():
+        return False
+    header = spark.read.options(**CSV_DIALECT).csv(path, header=False, multiLine=True).first() or ()
+    return len({name.lower() for name in header if name}) == len(header)
+
+
+def _read_export_in_splits(spark: SparkSession, path: str) -> DataFrame:
     landing = read_landing(spark, path)
     refused = landing.files.where(~F.col("accepted") & (F.col("column_count") > 0)).first()
     if refused:

@@ -35,9 +35,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a short UTF-8 file."""
+def read_text(spark: SparkSession, path: str, if_absent: str | None = None) -> str:
+    """Read a short UTF-8 file, which must exist unless ``if_absent`` is given."""
     file_system, location = _locate(spark, path)
+    if if_absent is not None and not file_system.exists(location):
+        return if_absent
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from holdfast.functions.parsing import clean_id, finite, parse_date, parse_timestamp
 from holdfast.sources import files
-from holdfast.sources.schema import canonical_columns
+from holdfast.sources.schema import SNAPSHOT_KEY, canonical_columns, present
 from holdfast.sources.workspace import cached
 
 Table = DataFrame | str
@@ -19,7 +20,12 @@ Table = DataFrame | str
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CSV_WRITING = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "lineSep": "\n"}
 # A field with nothing in it is always null. Naming a noncharacter as the null value keeps "" as empty text.
-_CSV_RELOADING = {"mode": "FAILFAST", "lineSep": "\n", "nullValue": chr(0xFFFF)}
+_CSV_RELOADING = {"mode": "FAILFAST", "enforceSchema": False, "lineSep": "\n", "nullValue": chr(0xFFFF)}
+
+# What a table's folder may hold: data files, partitions, and the bookkeeping of Spark and of this package.
+_TABLE_ENTRY = re.compile(
+    r"part-\d+.*|\w+=.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_pending|_layout\.json|_summary\.json"
+)
 
 # Types of the stage columns that are not text, for tables that come without a schema.
 _STAGE_COLUMNS = {
@@ -42,7 +48,7 @@ def is_csv(path: str) -> bool:
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as stored. Only Parquet tables are partitioned."""
     spark = frame.sparkSession
-    refuse_foreign_content(spark, path)
+    _refuse_foreign_content(spark, path)
     writer = frame.write.mode("overwrite")
     if is_csv(path):
         writer.options(**_CSV_WRITING).csv(path)
@@ -64,14 +70,12 @@ def in_order(frame: DataFrame, *keys: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table with a declared schema or, without one, by the usual names and types of stage columns."""
-    if not is_csv(path):
-        if schema is None:
-            return restore_types(spark.read.parquet(path))
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
+    csv_reader = spark.read.options(**CSV_DIALECT, multiLine=True)
     if schema is None:
-        return restore_types(reader.csv(path))
-    return reader.options(**_CSV_RELOADING).schema(schema).csv(path)
+        return restore_types(csv_reader.csv(path) if is_csv(path) else _key_first(spark.read.parquet(path)))
+    if is_csv(path):
+        return csv_reader.options(**_CSV_RELOADING).schema(schema).csv(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def load(spark: SparkSession, table: Table) -> DataFrame:
@@ -94,14 +98,18 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
-def refuse_foreign_content(spark: SparkSession, path: str) -> None:
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
     """Overwriting empties the target, so a mistyped path must fail rather than cost unrelated files."""
-    if is_complete(spark, path):
-        return
-    names = files.entry_names(spark, path)
-    foreign = [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]
-    if foreign:
-        raise FileExistsError(f"{path} is not a table written by Spark: it holds {foreign[0]}")
+    for name in files.entry_names(spark, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise FileExistsError(f"{path} is not just a table written by Spark: it holds {name}")
+
+
+def _key_first(table: DataFrame) -> DataFrame:
+    """A table partitioned by snapshot is read with that column last."""
+    if table.columns[-1] != "snapshot_date":
+        return table
+    return table.select(*dict.fromkeys(present(table, SNAPSHOT_KEY) + table.columns))
 
 
 def _from_text(text: Column, kind: str) -> Column:

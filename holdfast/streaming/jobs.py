@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.operators.cleaning import clean_transactions, purchases, rejected_lines
 from holdfast.operators.labels import DEFAULT_WINDOW_DAYS
+from holdfast.sources import files
+from holdfast.sources.tables import read_table
 from holdfast.sources.upserts import DEFAULT_BUCKETS, KeyedTable, by_hash, by_month
 from holdfast.streaming import aggregates, sources
 
@@ -28,7 +30,8 @@ class AppendJob:
         return _configure(self.rows.writeStream, self.folder, interval).start(f"{self.folder}/table", "parquet")
 
     def read(self) -> DataFrame:
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/table")
+        spark, path = self.rows.sparkSession, f"{self.folder}/table"
+        return read_table(spark, path, self.rows.schema) if files.exists(spark, path) else _no_rows(self.rows)
 
 
 @dataclass(frozen=True)
@@ -45,9 +48,8 @@ class UpsertJob:
         return _configure(writer, self.folder, interval).start()
 
     def read(self) -> DataFrame:
-        spark = self.updates.sparkSession
-        table = self._table(spark)
-        return table.read() if table.exists() else spark.createDataFrame([], self.updates.schema)
+        table = self._table(self.updates.sparkSession)
+        return table.read() if table.exists() else _no_rows(self.updates)
 
     def _table(self, spark: SparkSession) -> KeyedTable:
         return KeyedTable(spark, f"{self.folder}/table", self.keys, self.partitioning)
@@ -113,6 +115,10 @@ def catch_up(*jobs: StreamJob) -> None:
             query.stop()
 
 
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return stream.sparkSession.createDataFrame([], stream.schema)
+
+
 def _purchases(spark: SparkSession, inbox: str) -> DataFrame:
     return purchases(sources.arrivals(spark, inbox, sources.INVOICE_LINES))
 

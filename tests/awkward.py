@@ -10,9 +10,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from holdfast.functions.dates import end_of_month
+from tests.builders import end_of_month
 
-MONTH_ENDS = [end_of_month(date(2023 + month // 12, month % 12 + 1, 1)) for month in range(3, 26)]
+MONTH_ENDS = [end_of_month(2023 + month // 12, month % 12 + 1) for month in range(3, 26)]
 CUSTOMERS = [None, *range(-1, 24), 100, 2**40]
 SEGMENTS = [None, "", " ", "Champions", " loyal\t", "LOYAL", "At Risk", "\xa0Lost", "Hibernating", "Promising", "Gold"]
 COUNTRIES = [None, "", "Norland", "Norland", "norland ", "Åsk", "Zed"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import random
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -32,6 +33,10 @@ C1007,A,Mug,-1,2011-02-02 10:00:00,5.00,10.0,UK
 """
 
 
+def end_of_month(year: int, month: int) -> date:
+    return date(year, month, calendar.monthrange(year, month)[1])
+
+
 def frame(spark: SparkSession, schema: str, *rows: Sequence) -> DataFrame:
     return small_frame(spark, rows, schema)
 

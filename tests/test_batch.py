@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from holdfast.cli import main
 from holdfast.plans.batch import OUTPUTS, REPORT_FILE, BatchSettings, run_batch
+from holdfast.plans.kpi_tables import publish_kpis
 from holdfast.plans.report_model import DIMENSION_KEYS, FACT_DATES, check_report_model
 from holdfast.sources.schema import SNAPSHOT_KEY, MissingColumnsError
 from holdfast.sources.tables import read_table
@@ -81,6 +82,15 @@ def test_the_first_failure_ends_the_run(spark, tmp_path):
     assert not [path for path in (tmp_path / "run").iterdir() if path.is_dir()]
 
 
+def test_kpi_tables_agree_with_the_batch_and_skip_absent_columns(spark, batch, tmp_path):
+    kpis = publish_kpis(spark, *(batch.tables[name] for name in ("transactions", "scores", "actions")), str(tmp_path))
+    assert "top_products" in kpis and "top_countries" not in kpis
+    assert not [name for name, table in kpis.items() if table.isEmpty()]
+    headline, risk = kpis["executive_summary"].first(), kpis["risk_kpis"].first()
+    assert headline.order_count == batch.tables["transactions"].count()
+    assert (risk.scored_customers, risk.revenue_at_risk) == (120, headline.revenue_at_risk)
+
+
 def test_single_commands_over_csv_tables_give_what_the_batch_gives(spark, export, batch, tmp_path, caplog):
     script = """
         clean {export} {out}/transactions.csv

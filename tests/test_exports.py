@@ -88,6 +88,12 @@ class TestExport:
         cleaned = clean_transactions(read_export(spark, f"{folder}/export.csv"))
         assert rows_of(cleaned.groupBy("description").count()) == [("Bowl", 3), ('Lamp, "tall"\nS\\M', 2), ("Mug", 3)]
 
+    def test_unnamed_and_repeated_columns(self, spark, tmp_path, configure, unsplit_limit):
+        configure({FILE_BYTES_SETTING: unsplit_limit})
+        content = b",Invoice,Quantity,InvoiceDate,Price,price,CustomerID\r\n0,a,2,2024-01-05,3,4,9\r\n"
+        export = read_export(spark, _write(tmp_path, {"export.csv": content}))
+        assert rows_of(export, "invoice_no", "unit_price", "customer_id") == [("a", "3", "9")]
+
     def test_missing_columns_are_named(self, spark, tmp_path, configure, unsplit_limit):
         configure({FILE_BYTES_SETTING: unsplit_limit})
         folder = _write(tmp_path, {"export.csv": SHOP_EXPORT.replace("Price", "Cost").encode()})

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -39,24 +40,32 @@ SIZE_DEPENDENT = [
 ]
 
 
-def _check(spark, query, data_dir: str, capsys) -> None:
+def _run(spark, query, data_dir: str):
     result = query(spark, data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
+    return result
+
+
+def _assert_scalable(result, capsys) -> None:
     result.explain()
     plan = capsys.readouterr().out
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_typical_tables(spark, query, small_tables, capsys):
-    _check(spark, query, small_tables, capsys)
+@pytest.fixture(scope="module", params=["small_tables", "awkward_tables"])
+def comparisons(request, spark):
+    """The outcome of each selected query. On small tables a job is mostly waiting, so several run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params.get("query") for item in request.session.items if hasattr(item, "callspec")}
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(_run, spark, query, data_dir) for query in STATEMENTS if query in selected}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, query, awkward_tables, capsys):
-    _check(spark, query, awkward_tables, capsys)
+def test_against_sql(query, comparisons, capsys):
+    _assert_scalable(comparisons[query].result(), capsys)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_with_the_plans_for_huge_tables(spark, query, awkward_tables, as_if_huge, capsys):
-    _check(spark, query, awkward_tables, capsys)
+    _assert_scalable(_run(spark, query, awkward_tables), capsys)

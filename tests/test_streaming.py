@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from holdfast.cli import main
 from holdfast.kpis.sales import sales_kpis
 from holdfast.operators.cleaning import clean_transactions, rejected_lines
 from holdfast.operators.lifetime import lifetime_features
@@ -56,8 +57,8 @@ def test_a_late_score_for_an_older_date_is_counted_but_displaces_nothing(spark,
     ]
     for load in loads:
         frame(spark, sources.SCORE_UPLOADS, *load).write.mode("append").parquet(inbox)
-        job = jobs.current_risk_job(spark, inbox, f"{tmp_path}/job")
-        jobs.catch_up(job)
+        main(["stream", inbox, f"{tmp_path}/job", "--keep", "current-risk"])
+    job = jobs.current_risk_job(spark, inbox, f"{tmp_path}/job")
     assert rows_of(job.read()) == [("7", day("2024-02-29"), 0.8, "High", 1, 2)]
 
 

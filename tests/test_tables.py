@@ -47,6 +47,7 @@ def test_a_csv_table_from_another_tool_gets_its_names_and_types(spark, tmp_path)
 
 
 def test_unrelated_files_are_never_overwritten(spark, tmp_path):
+    write_table(spark.range(1), str(tmp_path))
     notes = tmp_path / "notes.csv"
     notes.write_text("keep me")
     for target in (tmp_path, notes):
