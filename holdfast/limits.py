@@ -16,7 +16,7 @@ _ROWS_PER_HEAVY_TASK = 2_000_000
 
 def max_rows_per_task(spark: SparkSession) -> int:
     """The largest group that one task may sort."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, "1000000"))
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:

@@ -19,6 +19,9 @@ from holdfast.sources.workspace import materialize
 _OUTSIDE, _INSIDE = 0, 1
 _ENTRIES = (_OUTSIDE, _INSIDE)
 
+# The reader's blocks are cut further, into splits of up to 2^15 lines, which the shuffle deals out to all tasks.
+_SPLIT_LINE_BITS = 15
+
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
@@ -54,16 +57,17 @@ def _trace_splits(lines: DataFrame) -> DataFrame:
     numbered = (
         lines.select(
             F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("sequence"),
             decode_utf8(F.col("value")).alias("text"),
         )
+        .withColumn("split", F.struct("block", F.shiftright("sequence", _SPLIT_LINE_BITS).alias("run")))
         .withColumn("line", F.row_number().over(in_split))
         .withColumns({f"open_{entry}": ends_in_quotes(text, entry == _INSIDE).cast("int") for entry in _ENTRIES})
     )
     before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     ends = {f"earlier_end_{entry}": F.max(_line_if_record_ends(entry)).over(before) for entry in _ENTRIES}
-    return _follow_quotes(numbered, in_split).withColumns(ends).drop("sequence")
+    return _follow_quotes(numbered, in_split).withColumns(ends).drop("block", "sequence")
 
 
 def _chain_splits(traced: DataFrame) -> DataFrame:

@@ -56,6 +56,12 @@ def test_a_file_may_be_split_anywhere_even_inside_quotes(spark, tmp_path, messy_
     _assert_read_like_python(read_landing(spark, folder), messy_files)
 
 
+def test_a_long_file_of_multi_line_records(spark, tmp_path):
+    header = b"Invoice,Description,Quantity,InvoiceDate,Price,CustomerID\n"
+    files = {"long.csv": header + b"".join(b'%d,"one\ntwo\n%d",1\n' % (n, n) for n in range(25_000))}
+    _assert_read_like_python(read_landing(spark, _write(tmp_path, files)), files)
+
+
 def test_headers_are_checked_in_a_table_of_file_contents(spark, messy_files):
     checked = check_headers(frame(spark, "name string, file_bytes binary", *messy_files.items()))
     assert_same_rows(checked.collect(), [(name, *csv_model.header_report(data)) for name, data in messy_files.items()])
