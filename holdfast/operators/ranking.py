@@ -13,6 +13,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from holdfast.functions.arithmetic import or_zero
 from holdfast.limits import broadcast_if_small, max_rows_per_task, shuffle_partitions
@@ -21,6 +22,7 @@ from holdfast.sources.workspace import materialize
 # The sketch misses a rank by at most 1 / accuracy of the group; brackets reach three times as far on each side.
 _SKETCH_ACCURACY = 1000
 _BRACKET_MARGIN = 3 / _SKETCH_ACCURACY
+_LEVEL_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,8 @@ def rank_bands(
     """Rank each group ascending by every measure, and count the borders that each row lies beyond.
 
     Adds one integer column per measure, under its name, and ``group_rows``. Measures must not be null, and
-    ``tie_break`` should be unique within a group. A large frame is read several times, so one that is ``costly``
-    to compute is stored first.
+    ``tie_break`` is text that is unique within a group. A large frame is read several times, so one that is
+    ``costly`` to compute is stored first.
     """
     limit = max_rows_per_task(frame.sparkSession)
     if (frame.count() if row_bound is None else row_bound) > limit:
@@ -141,10 +143,10 @@ def quantiles(frame: DataFrame, value: Column, fractions: Mapping[str, Fraction]
     """Exact, linearly interpolated quantiles: one row per group with values, one double column per fraction."""
     values = frame.select(_group_key(by).alias("_group"), value.cast("double").alias("_value")).dropna()
     positions = [position for fraction in fractions.values() for position in _neighbours(fraction)]
-    found = _select(values, F.col("_value"), F.lit(0), positions, GroupSizes.of(values, ["_group"] if by else []))
+    found = _select(values, F.col("_value"), F.col("_value"), positions, GroupSizes.of(frame, by))
 
     def interpolate(index: int, fraction: Fraction) -> Column:
-        below, above = F.col("keys")[2 * index]["value"], F.col("keys")[2 * index + 1]["value"]
+        below, above = F.col("keys")[2 * index], F.col("keys")[2 * index + 1]
         weight = (F.col("group_rows") - 1) * fraction.numerator % fraction.denominator / fraction.denominator
         return below + (above - below) * weight
 
@@ -197,17 +199,24 @@ def _running_totals_in_ranges(
     return ranged.join(offsets, ["_by", "_range"]).withColumns(so_far).drop("_by", "_range")
 
 
+def _level(frame: DataFrame, value: Column, tie_break: Column) -> Column:
+    """A double for the sketch that never falls as the sort key rises.
+
+    Counts tie in masses. The tie-break's first bytes, as a fraction, let brackets cut through such a mass.
+    """
+    if not isinstance(frame.select(value).schema[0].dataType, IntegralType):
+        return value.cast("double")
+    leading_bytes = F.rpad(F.hex(tie_break), 2 * _LEVEL_BYTES, "0")
+    return value + F.conv(leading_bytes, 16, 10).cast("long") / 256.0**_LEVEL_BYTES
+
+
 def _select(
-    grouped: DataFrame, value: Column, tie_break: Column, positions: Sequence[Position], sizes: GroupSizes
+    grouped: DataFrame, key: Column, level: Column, positions: Sequence[Position], sizes: GroupSizes
 ) -> DataFrame:
-    """Per ``_group``: its ``group_rows``, and ``keys``, the sort keys found at the given positions."""
-    brackets = broadcast_if_small(_brackets(grouped, value, positions), sizes.groups * len(positions))
-    rows = grouped.select(
-        "_group",
-        value.cast("double").alias("level"),
-        _sort_key(value, tie_break).alias("key"),
-        F.explode(F.lit(list(range(len(positions))))).alias("position"),
-    )
+    """Per ``_group``: its ``group_rows``, and ``keys``, the values of ``key`` found at the given positions."""
+    brackets = broadcast_if_small(_brackets(grouped, level, positions), sizes.groups * len(positions))
+    each_position = F.explode(F.lit(list(range(len(positions)))))
+    rows = grouped.select("_group", level.alias("level"), key.alias("key")).withColumn("position", each_position)
     # Rows above a bracket cannot affect its rank. Rows below it merge, before the shuffle, into one null key.
     candidates = (
         rows.join(brackets, ["_group", "position"])
@@ -224,8 +233,8 @@ def _select(
     )
 
 
-def _brackets(grouped: DataFrame, value: Column, positions: Sequence[Position]) -> DataFrame:
-    """Per group and position: the exact ``rank`` wanted, and values ``low`` and ``high`` that enclose it."""
+def _brackets(grouped: DataFrame, level: Column, positions: Sequence[Position]) -> DataFrame:
+    """Per group and position: the exact ``rank`` wanted, and levels ``low`` and ``high`` that enclose it."""
     edges = [
         min(1.0, max(0.0, float(position.fraction) + margin))
         for position in positions
@@ -233,7 +242,7 @@ def _brackets(grouped: DataFrame, value: Column, positions: Sequence[Position])
     ]
     sketches = grouped.groupBy("_group").agg(
         F.count("*").alias("group_rows"),
-        F.percentile_approx(value.cast("double"), edges, _SKETCH_ACCURACY).alias("edges"),
+        F.percentile_approx(level, edges, _SKETCH_ACCURACY).alias("edges"),
     )
     # In a small group the margin is less than a few rows, so its bracket stays open.
     is_large = F.col("group_rows") > 2 * _SKETCH_ACCURACY
@@ -259,11 +268,12 @@ def _bands_by_selection(
 ) -> DataFrame:
     """Find the rows that sit on the borders and compare all rows with them, without shuffling the frame."""
     grouped = frame.withColumn("_group", _group_key(by))
+    keys = {name: _sort_key(measure, tie_break) for name, measure in measures.items()}
     cuts = None
     for name, measure in measures.items():
-        found = _select(grouped, measure, tie_break, borders, sizes).withColumnRenamed("keys", name)
+        level = _level(frame, measure, tie_break)
+        found = _select(grouped, keys[name], level, borders, sizes).withColumnRenamed("keys", name)
         cuts = found if cuts is None else cuts.join(found, ["_group", "group_rows"])
-    keys = {name: _sort_key(measure, tie_break) for name, measure in measures.items()}
     return _bands_from_cuts(grouped, broadcast_if_small(materialize(cuts, "cuts"), sizes.groups), keys, len(borders))
 
 

@@ -66,6 +66,15 @@ def test_bands_follow_exact_ranks(table, groups, either_plan):
     assert_same_rows(rows_of(banded, "name", "id", "up", "down", "group_rows"), expected)
 
 
+def test_borders_cut_through_tied_counts_whatever_the_ids_look_like(spark, as_if_huge):
+    ids = [f"{prefix}{number}" for prefix in ("", "customer-00", "é", "茶") for number in range(1_500)] + [""]
+    rows = sorted((count, key) for count, key in zip(itertools.cycle([1, 1, 1, 2, -3, 2**60]), ids))
+    counts = frame(spark, "count long, id string", *rows).withColumn("name", F.lit("all"))
+    banded = rank_bands(counts, ["name"], {"band": F.col("count")}, F.col("id"), BORDERS, costly=True)
+    expected = {key: _band(rank, len(rows)) for rank, (_, key) in enumerate(rows, 1)}
+    assert dict(rows_of(banded, "id", "band")) == expected
+
+
 def test_quantiles_equal_numpy(table, groups, either_plan):
     shares = {"least": Fraction(0), "third": Fraction("0.33"), "median": Fraction(1, 2), "most": Fraction(1)}
 
