@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of the file system that it lies on."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder, the name of a plain file, or nothing if the path does not exist."""
     file_system, location = _locate(spark, path)
@@ -27,10 +33,14 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file, such as a report or a marker."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
@@ -47,11 +57,16 @@ def read_text(spark: SparkSession, path: str, if_absent: str | None = None) -> s
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new, uniquely named folder under ``parent`` that lasts until the application ends."""
-    path = f"{parent.rstrip('/')}/holdfast-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    if not file_system.mkdirs(location):
-        raise OSError(f"Cannot create a working folder under {parent}")
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent`` that lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/holdfast-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if not self._file_system.mkdirs(self._location):
+            raise OSError(f"Cannot create a working folder under {parent}")
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

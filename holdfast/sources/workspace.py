@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,6 +16,12 @@ from holdfast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WHILE_STORING = {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, which also becomes Spark's own checkpoint folder.
@@ -24,9 +31,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}")
+        folder = files.TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,16 +41,56 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for data that is needed only while this application runs."""
-    return f"{files.make_temporary_folder(spark, checkpoint_folder(spark))}/{name}"
+    return f"{files.TemporaryFolder(spark, checkpoint_folder(spark)).path}/{name}"
 
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and continue from that table."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    return _store(frame, scratch_path(frame.sparkSession, name))
+
+
+class Workspace:
+    """The intermediate tables of one job, in a new folder of their own that is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables = itertools.count()
+
+    def __enter__(self) -> Workspace:
+        self._folder = files.TemporaryFolder(self._spark, checkpoint_folder(self._spark))
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def path(self, name: str) -> str:
+        return f"{self._folder.path}/{next(self._tables)}-{name}"
+
+    def store(self, frame: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``, for a table that nothing reads after the block."""
+        return _store(frame, self.path(name))
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    with session_settings(frame.sparkSession, _WHILE_STORING):
+        # A row may hold megabytes, so the writer must look at its buffer before the usual hundredth row.
+        frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block, except those that the session has chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a few passes. Its lineage stays, so lost blocks are computed again."""
