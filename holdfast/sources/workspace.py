@@ -46,7 +46,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and continue from that table."""
-    return _store(frame, scratch_path(frame.sparkSession, name))
+    return store(frame, scratch_path(frame.sparkSession, name))
 
 
 class Workspace:
@@ -68,10 +68,11 @@ class Workspace:
 
     def store(self, frame: DataFrame, name: str) -> DataFrame:
         """Like ``materialize``, for a table that nothing reads after the block."""
-        return _store(frame, self.path(name))
+        return store(frame, self.path(name))
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, free the shuffle files that it took, and continue from that table."""
     with session_settings(frame.sparkSession, _WHILE_STORING):
         # A row may hold megabytes, so the writer must look at its buffer before the usual hundredth row.
         frame.write.option("parquet.page.size.row.check.min", 1).parquet(path)
