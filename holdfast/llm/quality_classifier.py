@@ -58,8 +58,8 @@ class NeighbourClassifier:
         vectors = np.vstack([_unit_rows(block @ projection) for block in np.array_split(terms, 16)])
         return cls(projection, vectors, table["label"].to_numpy())
 
-    def score(self, docs: DataFrame, neighbours: int = 15) -> DataFrame:
-        """Add or replace ``score``: the mean label of the nearest examples, weighted by their cosines.
+    def score(self, docs: DataFrame, neighbours: int = 15, sharpness: float = 8.0) -> DataFrame:
+        """Add or replace ``score``: the mean label of the nearest examples, weighted by ``cosine ** sharpness``.
 
         Every text is compared with every example, and examples tied for the last place all vote. A text that
         resembles no example gets their mean label, or 0.5 if there are none. A null text counts as empty. Rows are
@@ -69,21 +69,21 @@ class NeighbourClassifier:
 
         def vote(texts: pa.Array) -> pa.Array:
             blocks = (texts.slice(start, _BLOCK_ROWS) for start in range(0, len(texts), _BLOCK_ROWS))
-            return pa.array(np.concatenate([model.value.vote(block, neighbours) for block in blocks]))
+            return pa.array(np.concatenate([model.value.vote(block, neighbours, sharpness) for block in blocks]))
 
         return docs.withColumn("score", text_function(docs.sparkSession, vote, "double")(text_or_empty()))
 
     def embed(self, texts: ArrowColumn) -> np.ndarray:
         return _unit_rows(_term_frequencies(texts) @ self.projection)
 
-    def vote(self, texts: ArrowColumn, neighbours: int) -> np.ndarray:
+    def vote(self, texts: ArrowColumn, neighbours: int, sharpness: float) -> np.ndarray:
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         cosines = self.embed(texts) @ self.vectors.T
         last_place = max(len(self.labels) - neighbours, 0)
         least = np.partition(cosines, last_place, axis=1)[:, last_place, None]
         text, example = np.divmod(np.flatnonzero(cosines >= np.maximum(least - _TIE, _TIE)), len(self.labels))
-        weights = cosines[text, example]
+        weights = cosines[text, example] ** sharpness
         total = np.bincount(text, weights, len(texts))
         in_favour = np.bincount(text, weights * self.labels[example], len(texts))
         return np.divide(in_favour, total, out=np.full(len(texts), self.labels.mean()), where=total > 0)

@@ -10,11 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm.expressions import is_held_out
+from holdfast.llm.expressions import is_held_out, text_or_empty
+from holdfast.llm.jaccard_join import similarity_components
+from holdfast.llm.language_model import score_documents
 from holdfast.llm.packing import cut_into_pieces, pack_pieces
 from holdfast.llm.quality_classifier import NeighbourClassifier
 from holdfast.llm.quality_rules import LikelihoodRatio, apply_quality_rules
+from holdfast.llm.search import SearchIndex
 from holdfast.llm.secret_scan import BASE_RULES, BlobLedger
+from holdfast.llm.sentence_pieces import SentencePieces
+from holdfast.llm.substring_dedup import remove_repeated_passages
 from holdfast.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from holdfast.queries.inputs import source
 from holdfast.sources.workspace import scratch_path
@@ -39,6 +44,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out(5).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 hits among all documents for the whole text of every hundredth one."""
+    docs = _texts(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % 100 == 0).withColumnRenamed("doc_id", "query_id")
+    return SearchIndex.build(docs, scratch_path(spark, "index")).search(queries, k=10)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
     pieces = token_pieces(_texts(spark, data_dir))
@@ -51,6 +63,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(docs, LikelihoodRatio.fit(docs, trusted_ids(spark, data_dir))).drop("text")
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's piece ids, whether both libraries agree on them, and whether they decode to its text."""
+    pieces = SentencePieces(spark, _vocabulary_file("piece_bpe_32k.model"))
+    decoded = pieces.decode(pieces.encode(_texts(spark, data_dir)), "decoded")
+    n_tokens, round_trips = F.size("ids").cast("long"), F.col("decoded") == text_or_empty()
+    return decoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "has_parity", round_trips.alias("round_trips"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long paragraphs and passages that an earlier one has, and what was removed."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select("doc_id", "removed_words", "removed_spans", "text")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest for the base rules, and the spans of all rules."""
     scanned = BlobLedger(spark, scratch_path(spark, "ledger")).scan(_texts(spark, data_dir))
@@ -68,6 +93,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(source(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, linked wherever two share three quarters of their five-word shingles."""
+    return similarity_components(_texts(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model of nine tenths of the corpus."""
+    return score_documents(_texts(spark, data_dir), is_training=~is_held_out(10))
+
+
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents labelled good."""
     return source(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
