@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.holdfast.maxRowsPerTask"
 BROADCAST_ROWS_SETTING = "spark.holdfast.maxBroadcastRows"
-FILE_BYTES_SETTING = "spark.holdfast.maxUnsplitFileBytes"
 
 _ROWS_PER_HEAVY_TASK = 2_000_000
 
@@ -24,11 +23,6 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, "200000"))
 
 
-def max_unsplit_file_bytes(spark: SparkSession) -> int:
-    """The largest CSV file that one task may read from end to end."""
-    return int(spark.conf.get(FILE_BYTES_SETTING, str(256 * 1024 * 1024)))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,13 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.limits import shuffle_partitions
+from holdfast.limits import max_broadcast_rows, shuffle_partitions
 
 _SALT = "_skew_salt"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str) -> DataFrame:
-    """Left join to a ``table`` with at most one row per key. ``spread_by`` should vary among the rows of a key."""
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str, row_bound: int | None = None
+) -> DataFrame:
+    """Left join to a ``table`` with at most one row per key. ``spread_by`` should vary among the rows of a key.
+
+    A table whose known ``row_bound`` is small enough is broadcast instead.
+    """
+    if row_bound is not None and row_bound <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), keys, "left")
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(table, keys)
     return salted.join(copies, [*keys, _SALT], "left").drop(_SALT)

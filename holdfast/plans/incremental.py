@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,31 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import first_seen_on
 from holdfast.functions.rules import risk_bucket
 from holdfast.limits import broadcast_if_small
+from holdfast.operators.activity import customer_activity
 from holdfast.operators.cleaning import clean_transactions, ledger
-from holdfast.operators.features import DEFAULT_LOOKBACK_DAYS, customer_features
+from holdfast.operators.features import DEFAULT_LOOKBACK_DAYS, features_from_activity
 from holdfast.operators.joins import narrow_to_customers
+from holdfast.operators.skew import lookup
 from holdfast.operators.snapshots import latest_snapshot
 from holdfast.operators.uploads import accepted_uploads, invalid_uploads
 from holdfast.sources.exports import read_landing
 from holdfast.sources.schema import SNAPSHOT_KEY, require_columns
 from holdfast.sources.tables import write_table
-from holdfast.sources.upserts import DEFAULT_BUCKETS, KeyedTable, by_hash, by_month
+from holdfast.sources.upserts import KeyedTable, by_month
+from holdfast.sources.workspace import materialize, releasing_tables
 
 
 class FeatureStore:
-    """A monthly feature table beside the lines it was built from, which late lines can restate."""
+    """A monthly feature table that late lines can restate, beside the lines and the activity it was built from."""
 
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int | None = DEFAULT_LOOKBACK_DAYS):
         self._spark = spark
         self._lines_path = f"{folder}/lines"
+        self._activity = KeyedTable(spark, f"{folder}/activity", ("customer_id",))
         self._features = KeyedTable(spark, f"{folder}/features", tuple(SNAPSHOT_KEY), by_month("snapshot_date"))
         self._lookback_days = lookback_days
 
+    @releasing_tables()
     def apply(self, transactions: DataFrame, load_id: str) -> None:
         """Take in a load of new and late lines. A ``load_id`` must always stand for the same lines.
 
@@ -50,25 +55,32 @@ class FeatureStore:
         return self._features.read().withColumn("row_state", state.otherwise("kept")).drop("created_by", "updated_by")
 
     def _changed_features(self, load: DataFrame) -> DataFrame | None:
-        history = self._spark.read.schema(load.schema).parquet(self._lines_path).drop("load")
-        self._features.recover()
-        stored_until = latest_snapshot(self._features.read()) if self._features.exists() else None
-        if stored_until is None:
-            return customer_features(history, lookback_days=self._lookback_days)
-
         touched = (
             ledger(load)
             .groupBy("customer_id")
             .agg(first_seen_on(F.min("invoice_date")).alias("stale_from"), F.max("invoice_date").alias("newest"))
         )
         customers, oldest, newest = touched.agg(F.count("*"), F.min("stale_from"), F.max("newest").cast("date")).first()
-        if not customers:
+        if not customers and self._features.exists():
             return None
+        activity = self._renew_activity(load, touched, customers)
+        stored_until = latest_snapshot(self._features.read()) if self._features.exists() else None
+        if stored_until is None:
+            return features_from_activity(self._activity.read(), None, None, self._lookback_days)
+
+        changes = _stale(features_from_activity(activity, oldest, stored_until, self._lookback_days), touched)
         if newest <= stored_until:
-            history = narrow_to_customers(history, touched, customers)
-        start = min(oldest, stored_until + timedelta(days=1))
-        features = customer_features(history, start, max(newest, stored_until), self._lookback_days)
-        return _stale_or_new(features, touched, stored_until)
+            return changes
+        opening = stored_until + timedelta(days=1)
+        return changes.unionByName(features_from_activity(self._activity.read(), opening, newest, self._lookback_days))
+
+    def _renew_activity(self, load: DataFrame, touched: DataFrame, customers: int) -> DataFrame:
+        """Add up the lines of the touched customers again. Those of all others are never needed, even for new months."""
+        history = ledger(self._spark.read.schema(load.schema).parquet(self._lines_path).drop("load"))
+        activity = customer_activity(narrow_to_customers(history, touched, customers))
+        activity = materialize(activity.join(broadcast_if_small(touched, customers), "customer_id", "semi"), "activity")
+        self._activity.upsert(activity)
+        return activity
 
 
 class DeliveryTable:
@@ -77,8 +89,8 @@ class DeliveryTable:
     Each delivery in force has one row without a line, so that it is remembered even if none of its lines is clean.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self._table = KeyedTable(spark, path, ("file_name",), by_hash("file_name", buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, ("file_name",))
 
     def apply(self, folder: str, manifest: DataFrame) -> DataFrame:
         """Take in the files of a landing folder, and return the header report of those it refused.
@@ -94,23 +106,31 @@ class DeliveryTable:
             .agg(F.max(F.struct("received_at", "file_id", "source_file")).alias("newest"))
             .select("file_name", "newest.file_id", "newest.received_at", "newest.source_file")
         )
-        lines = broadcast_if_small(newest, landing.files.count()).join(
-            clean_transactions(landing.lines, keep=["source_file"]), "source_file"
-        )
-        rows = lines.unionByName(newest, allowMissingColumns=True).drop("source_file")
-        self._table.upsert(rows, _unless_outdated_delivery)
+        winners = materialize(self._unless_outdated(newest), "winners")
+        raw = lookup(landing.raw_lines, winners, ["source_file"], F.struct("*"), winners.count())
+        lines = clean_transactions(raw.where(F.col("file_id").isNotNull()), keep=["file_name", "file_id", "received_at"])
+        self._table.upsert(lines.unionByName(winners.drop("source_file"), allowMissingColumns=True))
         return landing.files.where(~F.col("accepted"))
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("invoice_date").isNotNull()).drop("received_at")
 
+    def _unless_outdated(self, deliveries: DataFrame) -> DataFrame:
+        """The winners are chosen among files, so that the lines of a huge one never meet on its name."""
+        if not self._table.exists():
+            return deliveries
+        version = F.struct("received_at", "file_id")
+        in_force = self._table.read().where(F.isnull("invoice_date")).select("file_name", version.alias("in_force"))
+        matched = deliveries.join(in_force, "file_name", "left")
+        return matched.where(F.isnull("in_force") | (version > F.col("in_force"))).drop("in_force")
+
 
 class ScoreHistory:
     """Churn probabilities by customer and date, which uploads from other teams correct and extend."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self._scores = KeyedTable(spark, f"{folder}/scores", tuple(SNAPSHOT_KEY), by_month("snapshot_date"))
-        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", ("upload_id",), by_hash("upload_id", buckets))
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", ("upload_id",))
 
     def create(self, scores: DataFrame) -> None:
         """Start from these scores. Customer ids are stored as text, which is how uploads name them."""
@@ -140,10 +160,8 @@ class ScoreHistory:
         return self._quarantine.read()
 
 
-def _stale_or_new(features: DataFrame, touched: DataFrame, stored_until: date) -> DataFrame:
-    snapshot = F.col("snapshot_date")
-    wanted = (snapshot > stored_until) | (snapshot >= F.col("stale_from"))
-    return features.join(touched, "customer_id", "left").where(wanted).select(*features.columns)
+def _stale(features: DataFrame, touched: DataFrame) -> DataFrame:
+    return features.join(touched, "customer_id").where("snapshot_date >= stale_from").select(*features.columns)
 
 
 def _keep_creator(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -152,13 +170,6 @@ def _keep_creator(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return matched.withColumn("created_by", F.coalesce("creator", "created_by")).drop("creator")
 
 
-def _unless_outdated_delivery(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    version = F.struct("received_at", "file_id")
-    in_force = stored.where(F.isnull("invoice_date")).select("file_name", version.alias("in_force"))
-    matched = changes.join(in_force, "file_name", "left")
-    return matched.where(F.isnull("in_force") | (version >= F.col("in_force"))).drop("in_force")
-
-
 def _unless_outdated_upload(stored: DataFrame, changes: DataFrame) -> DataFrame:
     version = F.struct("received_at", "upload_id")
     known = stored.select(*SNAPSHOT_KEY, version.alias("in_force"), F.col("row_state").alias("state_so_far"))

@@ -7,22 +7,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import null_if_empty
-from holdfast.operators.cleaning import clean_transactions, rejected_lines
+from holdfast.functions.arithmetic import or_zero, summing
+from holdfast.operators.cleaning import NON_SALE_REASONS, clean_transactions, rejected_lines
 from holdfast.plans.stages import report_counts
-from holdfast.sources.exports import read_export, read_landing
+from holdfast.sources.exports import LOADED, UNCLOSED_QUOTE, read_export, read_landing
 from holdfast.sources.schema import LINE_KEY
-from holdfast.sources.tables import Table, in_order, load, write_ordered, write_table
+from holdfast.sources.tables import Table, in_order, load, without_empty_text, write_ordered, write_table
+from holdfast.sources.workspace import releasing_tables
 
 log = logging.getLogger(__name__)
 
 
+@releasing_tables()
 def build_transactions(spark: SparkSession, export: Table, output: str) -> DataFrame:
     """Clean raw lines, given as a DataFrame or the path of a CSV export, and write them ordered by time."""
     transactions = clean_transactions(_raw_lines(spark, export))
     return report_counts(write_ordered(transactions, output, "invoice_date"), output)
 
 
+@releasing_tables()
 def build_quarantine(spark: SparkSession, export: Table, output: str) -> DataFrame:
     """Write the raw lines that cleaning drops, and check that no line is unaccounted for."""
     raw = _raw_lines(spark, export)
@@ -34,23 +37,48 @@ def build_quarantine(spark: SparkSession, export: Table, output: str) -> DataFra
     return quarantine
 
 
+@releasing_tables()
 def ingest_landing(spark: SparkSession, folder: str, output: str, refused_output: str) -> DataFrame:
-    """Clean all files of a landing folder into one table, and list the files that lack a required column."""
+    """Clean all files of a landing folder into one table, and list the files that are refused with the reason."""
     landing = read_landing(spark, folder)
     refused = write_table(landing.files.where(~F.col("accepted")), refused_output)
     if refused_count := refused.count():
-        log.warning("%d files lack a required column; they are listed in %s", refused_count, refused_output)
-    transactions = clean_transactions(landing.lines, keep=["source_file"])
+        log.warning("%d files were refused; they are listed in %s", refused_count, refused_output)
+    transactions = clean_transactions(landing.raw_lines, keep=["source_file"])
     return report_counts(write_ordered(transactions, output, "invoice_date"), output)
 
 
-def hand_over(spark: SparkSession, transactions: Table, output: str) -> DataFrame:
-    """Write transactions in time order for another tool, and return the usable lines that it will find there.
+@releasing_tables()
+def reconcile_landing(spark: SparkSession, folder: str, output: str, quarantine_output: str) -> DataFrame:
+    """Account for every file and record of a landing folder, and quarantine the rejected records.
 
-    Most CSV readers take empty text for a missing value, so it is written as one.
+    The result has one row per file. In a loaded file the kept, non-sale and invalid records must add up to all.
     """
-    lines = load(spark, transactions)
-    plain = lines.withColumns({name: null_if_empty(F.col(name)) for name, kind in lines.dtypes if kind == "string"})
+    landing = read_landing(spark, folder)
+    quarantine = write_table(rejected_lines(landing.raw_lines), quarantine_output)
+    kept = clean_transactions(landing.raw_lines, keep=["source_file"])
+    is_non_sale = F.col("reason").isin(*NON_SALE_REASONS)
+    tallies = {
+        landing.records: {"record_count": F.count("*")},
+        kept: {"kept_count": F.count("*"), "revenue": summing(kept, "total_price")("total_price")},
+        quarantine: {"non_sale_count": F.count_if(is_non_sale), "invalid_count": F.count_if(~is_non_sale)},
+    }
+    per_file = landing.files
+    for lines, figures in tallies.items():
+        tally = lines.groupBy("source_file").agg(*(figure.alias(name) for name, figure in figures.items()))
+        per_file = per_file.join(tally, "source_file", "left")
+    parts = ("kept_count", "non_sale_count", "invalid_count")
+    records = F.when(F.col("status") != UNCLOSED_QUOTE, or_zero("record_count")).alias("record_count")
+    figures = [or_zero(name).alias(name) for name in (*parts, "revenue")]
+    accounts = write_table(per_file.select("source_file", "status", records, *figures), output)
+    if off := accounts.where((F.col("status") == LOADED) & (sum(map(F.col, parts)) != F.col("record_count"))).first():
+        raise RuntimeError(f"The records of {off.source_file} do not add up: {off}")
+    return accounts
+
+
+def hand_over(spark: SparkSession, transactions: Table, output: str) -> DataFrame:
+    """Write transactions in time order for another tool, and return the usable lines that it will find there."""
+    plain = without_empty_text(load(spark, transactions))
     return write_table(in_order(plain, "invoice_date"), output).dropna(subset=LINE_KEY)
 
 

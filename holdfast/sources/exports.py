@@ -1,7 +1,8 @@
-"""Raw CSV exports as text tables: one export with one header, or a landing folder where each file has its own."""
+"""Raw CSV files as text tables. One parser reads them at every size, and each file by its own header."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,68 +10,84 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import first_record, split_fields, unquote
-from holdfast.functions.parsing import decode_utf8, look_up, null_if_marker, strip
-from holdfast.limits import broadcast_if_small, max_unsplit_file_bytes
+from holdfast.functions.parsing import decode_utf8, look_up, null_if_empty, null_if_marker, strip
+from holdfast.operators.skew import lookup
+from holdfast.sources import files
 from holdfast.sources.records import csv_records, text_lines
-from holdfast.sources.schema import (
-    LINE_ALIASES,
-    OPTIONAL_LINE_COLUMNS,
-    REQUIRED_LINE_COLUMNS,
-    MissingColumnsError,
-    canonical_columns,
-    present,
-    require_columns,
-)
-from holdfast.sources.tables import CSV_DIALECT
-from holdfast.sources.workspace import materialize, small_frame
+from holdfast.sources.schema import LINE_ALIASES, OPTIONAL_LINE_COLUMNS, REQUIRED_LINE_COLUMNS, MissingColumnsError
+from holdfast.sources.workspace import materialize, scratch_path
 
 HEADER_REPORT_COLUMNS = ("column_count", "missing_required", "missing_optional", "accepted")
+EMPTY, UNCLOSED_QUOTE, MISSING_COLUMNS, LOADED = "empty", "unclosed_quote", "missing_columns", "loaded"
+
+# What Spark and this package leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"\..*\.crc|_SUCCESS|_summary\.json")
+# Put before the name of a hidden file's copy.
+_UNHIDDEN = "holdfast-copy-of-"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder: the header report of all its ``files``, and the text ``lines`` of the accepted ones.
+    """A folder of deliveries. Each table names the file in ``source_file``.
 
-    Both name the file in ``source_file``.
+    ``files`` has the header report and the ``status`` of every file, of which only the loaded are ``accepted``.
+    ``records`` has the data records of all files, with the fields as they came and whether the file is accepted.
     """
 
     files: DataFrame
-    lines: DataFrame
+    records: DataFrame
+
+    @property
+    def raw_lines(self) -> DataFrame:
+        return self.records.where("accepted").drop("accepted")
+
+    @property
+    def lines(self) -> DataFrame:
+        """The accepted lines, with null for markers such as ``NA``."""
+        return self.raw_lines.withColumns({name: null_if_marker(F.col(name)) for name in LINE_ALIASES})
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV export as text under canonical names, without undecodable bytes. Fails on a missing column."""
-    if not _suits_csv_reader(spark, path):
-        return _read_export_in_splits(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False)
-    export = canonical_columns(reader.csv(path), LINE_ALIASES)
-    require_columns(export, REQUIRED_LINE_COLUMNS, path)
-    # The CSV reader puts U+FFFD in place of each undecodable byte.
-    names = present(export, list(LINE_ALIASES))
-    return export.select(*(F.replace(name, F.lit("\ufffd")).alias(name) for name in names))
+    """A headed CSV export, in one file or many, as text under canonical names and without undecodable bytes.
 
+    It has the known columns that some header names. Fails if a file lacks a required column or ends inside quotes.
+    """
+    landing = read_landing(spark, path)
+    refusal = F.when(F.col("status").isin(UNCLOSED_QUOTE, MISSING_COLUMNS), F.struct("*"))
+    is_named = [F.bool_or(~F.col("missing_optional").contains(name)).alias(name) for name in LINE_ALIASES]
+    found = landing.files.where(F.col("status") != EMPTY).agg(F.min(refusal).alias("refused"), *is_named).first()
+    if found.refused and found.refused.status == UNCLOSED_QUOTE:
+        raise ValueError(f"{found.refused.source_file} ends inside a quoted field")
+    if found.refused:
+        raise MissingColumnsError(f"Missing in {found.refused.source_file}: {found.refused.missing_required}")
+    if not found.invoice_no:
+        raise MissingColumnsError(f"Missing in {path}, which has no header: {', '.join(REQUIRED_LINE_COLUMNS)}")
+    return landing.raw_lines.select(*(name for name in LINE_ALIASES if found[name]))
 
-def read_landing(spark: SparkSession, folder: str) -> Landing:
-    """Read every file in a folder by its own header. Files that lack a required column are reported, not read."""
-    text = text_lines(spark, folder)
-    paths = text.inputFiles()
-    records = csv_records(text)
 
+def read_landing(spark: SparkSession, folder: str) -> Landing:
+    """Read every file in a folder by its own header. A file that cannot be read is reported and stops no other."""
+    text = text_lines(spark, folder, *_copies_of_hidden_files(spark, folder))
+    parsed = csv_records(text)
     # An empty file has no lines, so only the listing knows of it.
-    listed = small_frame(spark, [(path,) for path in paths], "path string")
-    headers = listed.join(records.where("is_header"), _plain_uri("path") == _plain_uri("file"), "left")
-    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
-    report = materialize(_match_headers(headers.select("file", name.alias("source_file"), "record")), "headers")
-
-    layouts = broadcast_if_small(report.where("accepted").select("file", "source_file", "positions"), len(paths))
-    fields = records.where(~F.col("is_header")).withColumn("fields", split_fields(F.col("record")))
-    picked = fields.join(layouts, "file").select(
-        "source_file", *(F.get("fields", F.col("positions")[name] - 1).alias(name) for name in LINE_ALIASES)
+    listed, file_count = files.input_files(text)
+    known = parsed.headers.join(parsed.unclosed.withColumn("is_unclosed", F.lit(True)), "file", "full")
+    report = materialize(_file_report(listed.join(known, _plain_uri("path") == _plain_uri("file"), "left")), "headers")
+
+    layouts = report.select("file", "source_file", "accepted", "positions", F.col("start").alias("header_start"))
+    data = lookup(parsed.records, layouts, ["file"], "start", file_count).where("start != header_start")
+    picked = data.withColumn("fields", split_fields(F.col("record"))).select(
+        "source_file", "accepted", *(F.get("fields", F.col("positions")[name] - 1).alias(name) for name in LINE_ALIASES)
     )
-    lines = picked.withColumns({name: unquote(F.col(name)) for name in LINE_ALIASES}).withColumns(
-        {name: null_if_marker(F.col(name)) for name in LINE_ALIASES}
-    )
-    return Landing(report.select("source_file", *HEADER_REPORT_COLUMNS), lines)
+    records = picked.withColumns({name: unquote(null_if_empty(F.col(name))) for name in LINE_ALIASES})
+    return Landing(report.select("source_file", *HEADER_REPORT_COLUMNS, "status"), records)
+
+
+def export_signature(spark: SparkSession, path: str) -> list:
+    """Figures that change when a file of the export is added, removed, renamed or written again."""
+    listed = spark.read.format("binaryFile").load(path)
+    visible = listed.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return [*visible.first(), *(f"{hidden} {files.version_of(spark, hidden)}" for hidden in _hidden(spark, path))]
 
 
 def check_headers(deliveries: DataFrame, content_column: str = "file_bytes") -> DataFrame:
@@ -79,21 +96,30 @@ def check_headers(deliveries: DataFrame, content_column: str = "file_bytes") ->
     return _match_headers(headed.drop(content_column)).drop("positions")
 
 
-def _suits_csv_reader(spark: SparkSession, path: str) -> bool:
-    """Spark's reader needs no shuffle, but it gives each file to one task and checks only distinct header names."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if not sizes.where(F.col("length") > max_unsplit_file_bytes(spark)).isEmpty():
-        return False
-    header = spark.read.options(**CSV_DIALECT).csv(path, header=False, multiLine=True).first() or ()
-    return len({name.lower() for name in header if name}) == len(header)
+def _hidden(spark: SparkSession, folder: str) -> list[str]:
+    return [path for path in files.hidden_files(spark, folder) if not _BOOKKEEPING.fullmatch(path.rpartition("/")[2])]
 
 
-def _read_export_in_splits(spark: SparkSession, path: str) -> DataFrame:
-    landing = read_landing(spark, path)
-    refused = landing.files.where(~F.col("accepted") & (F.col("column_count") > 0)).first()
-    if refused:
-        raise MissingColumnsError(f"Missing in {refused.source_file}: {refused.missing_required}")
-    return landing.lines.drop("source_file")
+def _copies_of_hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """No reader of Spark's opens a file such as ``_north.csv``, so those are copied into a working folder first."""
+    if not (hidden := _hidden(spark, folder)):
+        return []
+    copies = scratch_path(spark, "hidden")
+    for path in hidden:
+        files.copy_file(spark, path, f"{copies}/{_UNHIDDEN}{path.rpartition('/')[2]}")
+    return [copies]
+
+
+def _file_report(headers: DataFrame) -> DataFrame:
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    status = (
+        F.when(F.col("is_unclosed"), UNCLOSED_QUOTE)
+        .when(F.col("column_count") == 0, EMPTY)
+        .when(F.col("accepted"), LOADED)
+        .otherwise(MISSING_COLUMNS)
+    )
+    matched = _match_headers(headers.withColumn("source_file", F.regexp_replace(name, f"^{_UNHIDDEN}", "")))
+    return matched.withColumns({"status": status, "accepted": status == LOADED})
 
 
 def _plain_uri(name: str) -> Column:
@@ -101,7 +127,7 @@ def _plain_uri(name: str) -> Column:
     return F.regexp_replace(name, ":/+", ":/")
 
 
-def _match_headers(files: DataFrame) -> DataFrame:
+def _match_headers(headers: DataFrame) -> DataFrame:
     """Turn the header ``record`` into the report columns and ``positions``, which are one-based and 0 if absent."""
     meanings = {alias: name for name, spellings in LINE_ALIASES.items() for alias in spellings}
 
@@ -114,7 +140,7 @@ def _match_headers(files: DataFrame) -> DataFrame:
     columns = F.coalesce(F.transform(split_fields(F.col("record")), meaning), F.array())
     positions = F.struct(*(F.array_position("columns", name).cast("int").alias(name) for name in LINE_ALIASES))
     return (
-        files.withColumn("columns", columns)
+        headers.withColumn("columns", columns)
         .withColumns({"positions": positions, "column_count": F.size("columns")})
         .withColumn("missing_required", absent(REQUIRED_LINE_COLUMNS))
         .withColumn("missing_optional", absent(OPTIONAL_LINE_COLUMNS))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +32,35 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files at or directly inside ``path`` that Spark's readers skip because their names start with _ or a dot."""
+    file_system, location = _locate(spark, path)
+    is_file = file_system.isFile(location)
+    found = file_system.globStatus(location if is_file else location.suffix("/[_.]*")) or ()
+    return [each.getPath().toString() for each in found if each.isFile() and each.getPath().getName()[0] in "_."]
+
+
+def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's length, and when it was last written."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    (source_system, origin), (target_system, destination) = _locate(spark, source), _locate(spark, target)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(source_system, origin, target_system, destination, False, source_system.getConf())
+
+
+def input_files(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path`` of each file behind a frame, empty ones included, and their number. The list stays in the JVM."""
+    spark, jvm, paths = frame.sparkSession, frame.sparkSession._jvm, frame._jdf.inputFiles()
+    as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths), as_text)
+    return DataFrame(listed.toDF(), spark).toDF("path"), len(paths)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short UTF-8 file, such as a report or a marker."""
     write_bytes(spark, path, text.encode("utf-8"))
@@ -45,11 +75,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str, if_absent: str | None = None) -> str:
-    """Read a short UTF-8 file, which must exist unless ``if_absent`` is given."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short UTF-8 file."""
     file_system, location = _locate(spark, path)
-    if if_absent is not None and not file_system.exists(location):
-        return if_absent
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -57,6 +85,16 @@ def read_text(spark: SparkSession, path: str, if_absent: str | None = None) -> s
         stream.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """``read_text``, but empty for a file that is absent or whose writer died before its checksum was complete."""
+    try:
+        return read_text(spark, path) if exists(spark, path) else ""
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+            return ""
+        raise
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent`` that lasts until it is removed or the application ends."""
 

@@ -1,12 +1,18 @@
 """The records of CSV files of any size, read in parallel although quoted fields may hold line breaks.
 
 Spark's CSV reader gives each such file to a single task. Its text reader splits files, but then a line alone does
-not tell whether it starts inside quotes. So the lines of each split are followed under both assumptions, the splits
-of a file are chained to learn which assumption holds, and only the records that span lines are shuffled together.
+not tell whether it starts inside quotes. So the lines of each *split* are followed under both assumptions as they are
+read, and one summary per split is chained through the file to learn which assumption holds. Only the lines of records
+that span several are shuffled together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,74 +25,116 @@ from holdfast.sources.workspace import materialize
 _OUTSIDE, _INSIDE = 0, 1
 _ENTRIES = (_OUTSIDE, _INSIDE)
 
-# The reader's blocks are cut further, into splits of up to 2^15 lines, which the shuffle deals out to all tasks.
-_SPLIT_LINE_BITS = 15
+_TRACE = "struct<line: int, is_first_text: boolean, open_0: int, depth_0: int, open_1: int, depth_1: int>"
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n")
+@dataclass(frozen=True)
+class CsvRecords:
+    """``records`` has ``file``, ``start`` and ``record`` for every non-empty record, without undecodable bytes.
 
+    ``headers`` has the same for the first record of each file. ``unclosed`` has each ``file`` that ends inside
+    quotes. Its last record, which may be nearly all of it, is never put together.
+    """
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """``file``, ``record`` and ``is_header`` for every non-empty record in ``text_lines``, without bad bytes."""
-    traced = materialize(_trace_splits(lines), "lines")
-    splits = materialize(_chain_splits(traced), "splits")
-    located = traced.join(broadcast_if_small(splits, splits.count()), ["file", "split"])
+    records: DataFrame
+    headers: DataFrame
+    unclosed: DataFrame
+
+
+def text_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n")
 
-    earlier_end = _given_entry("earlier_end")
-    follows_an_end = F.coalesce(earlier_end, F.when(F.col("entry") == _OUTSIDE, 0)).eqNullSafe(F.col("line") - 1)
-    is_whole = follows_an_end & (_given_entry("open") == _OUTSIDE)
-    is_header = _position(F.col("line")).eqNullSafe(F.col("header"))
 
-    whole = located.where(is_whole).select("file", F.col("text").alias("record"), is_header.alias("is_header"))
+def csv_records(lines: DataFrame) -> CsvRecords:
+    """The records in ``text_lines``."""
+    traced = materialize(_trace_splits(lines), "lines")
+    irregular = materialize(_irregular_splits(traced), "splits")
+    depth = _given_entry("depth")
+    located = traced.join(broadcast_if_small(irregular, irregular.count()), ["file", "split"], "left").withColumns(
+        {
+            "start": F.coalesce(_position(F.col("line") - depth), "open_since"),
+            "is_whole": depth.eqNullSafe(0) & (_given_entry("open") == _OUTSIDE),
+        }
+    )
+    # The first text of each split comes along, because one of those lines is the header.
+    wanted = (~F.col("is_whole") | F.col("is_first_text")) & ~F.col("start").eqNullSafe(F.col("never_closed"))
     pieces = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    joined = (
-        located.where(~is_whole)
-        .groupBy("file", F.coalesce(_position(earlier_end), "end_before_split").alias("after"))
-        .agg(F.array_join(pieces["text"], "\n").alias("record"), F.max(is_header).alias("is_header"))
-        .drop("after")
+    record = without_carriage_return(F.array_join(pieces["text"], "\n")).alias("record")
+    stitched = materialize(located.where(wanted).groupBy("file", "start", "is_whole").agg(record), "stitched")
+
+    whole = located.where(F.col("is_whole") & ~_is_empty(F.col("text")))
+    whole = whole.select("file", "start", without_carriage_return(F.col("text")).alias("record"))
+    return CsvRecords(
+        records=whole.unionByName(stitched.where(~F.col("is_whole")).drop("is_whole")),
+        headers=stitched.groupBy("file").agg(F.min("start").alias("start"), F.min_by("record", "start").alias("record")),
+        unclosed=irregular.where(F.col("never_closed").isNotNull()).select("file").distinct(),
     )
-    records = whole.unionByName(joined).where(~_is_empty(F.col("record")))
-    return records.withColumn("record", without_carriage_return(F.col("record")))
 
 
 def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Per line and entry state of its split: whether quotes are ``open`` after it, and the last record end before."""
+    """Per line and entry state of its split: whether quotes are ``open`` after it, and its ``depth`` in its record."""
     text = F.col("text")
-    in_split = Window.partitionBy("file", "split").orderBy("sequence")
-    numbered = (
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("sequence"),
-            decode_utf8(F.col("value")).alias("text"),
-        )
-        .withColumn("split", F.struct("block", F.shiftright("sequence", _SPLIT_LINE_BITS).alias("run")))
-        .withColumn("line", F.row_number().over(in_split))
-        .withColumns({f"open_{entry}": ends_in_quotes(text, entry == _INSIDE).cast("int") for entry in _ENTRIES})
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("sequence"),
+        decode_utf8(F.col("value")).alias("text"),
     )
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    ends = {f"earlier_end_{entry}": F.max(_line_if_record_ends(entry)).over(before) for entry in _ENTRIES}
-    return _follow_quotes(numbered, in_split).withColumns(ends).drop("block", "sequence")
+    effects = [ends_in_quotes(text, entry == _INSIDE).cast("byte") for entry in _ENTRIES]
+    trace = _line_tracer()(F.xxhash64("file", "block"), (~_is_empty(text)).cast("byte"), *effects)
+    split = F.struct("block", (F.col("sequence") - F.col("trace.line")).alias("run"))
+    return numbered.withColumn("trace", trace).select("file", split.alias("split"), "text", "trace.*")
+
+
+def _line_tracer() -> Callable[..., Column]:
+    """``_follow_quotes`` for lines. A window would shuffle them; this sees a few flags per line as they stream by.
+
+    A split is the lines of one file block within one Arrow batch. The depth is null in a record that began before it.
+    """
+
+    def trace(blocks: pa.Array, has_text: pa.Array, open_0: pa.Array, open_1: pa.Array) -> pa.Array:
+        if_outside, if_inside, at = open_0.to_numpy(), open_1.to_numpy(), np.arange(len(blocks), dtype=np.int32)
+
+        def latest(holds: np.ndarray) -> np.ndarray:
+            return np.maximum.accumulate(np.where(holds, at, -1))
+
+        first = latest((at == 0) | (blocks.to_numpy() != np.roll(blocks.to_numpy(), 1)))
+        last_text = latest(has_text.to_numpy() == 1)
+        is_first_text = (last_text == at) & ((at == first) | (np.roll(last_text, 1) < first))
+        fields = {"line": at - first, "is_first_text": is_first_text}
+        flips = np.cumsum(np.append(0, if_outside > if_inside), dtype=np.int32)
+        setter = latest(if_outside == if_inside)
+        for entry in _ENTRIES:
+            set_to = np.where(setter >= first, if_inside[setter] + flips[setter], entry + flips[first])
+            fields[f"open_{entry}"] = is_open = (set_to + flips[1:]) % 2
+            start = latest(np.where(at == first, entry, np.roll(is_open, 1)) == _OUTSIDE)
+            fields[f"depth_{entry}"] = pa.array(at - start, mask=start < first)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return F.arrow_udf(trace, _TRACE).asNondeterministic()
 
 
-def _chain_splits(traced: DataFrame) -> DataFrame:
-    """Per split: its ``entry`` state, the last record end in the splits before it, and where the header starts."""
+def _irregular_splits(traced: DataFrame) -> DataFrame:
+    """The few splits that are entered inside quotes, or belong to a file that ends inside them.
+
+    ``open_since`` and ``never_closed`` say where the record in question starts.
+    """
     summaries = traced.groupBy("file", "split").agg(
         *(F.max_by(f"open_{entry}", "line").alias(f"open_{entry}") for entry in _ENTRIES),
-        *(F.max(_line_if_record_ends(entry)).alias(f"last_end_{entry}") for entry in _ENTRIES),
-        F.min(F.when(~_is_empty(F.col("text")), F.col("line"))).alias("first_text"),
+        *(F.max(F.col("line") - F.col(f"depth_{entry}")).alias(f"last_start_{entry}") for entry in _ENTRIES),
     )
     in_file = Window.partitionBy("file").orderBy("split")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     entered = _follow_quotes(summaries, in_file).withColumn("entry", F.lag("open_0", 1, _OUTSIDE).over(in_file))
+    last_start = F.max(_position(_given_entry("last_start")))
     return entered.select(
         "file",
         "split",
         "entry",
-        F.max(_position(_given_entry("last_end"))).over(before).alias("end_before_split"),
-        F.min(_position(F.col("first_text"))).over(in_file).alias("header"),
-    )
+        last_start.over(before).alias("open_since"),
+        F.when(F.last("open_0").over(whole) == _INSIDE, last_start.over(whole)).alias("never_closed"),
+    ).where((F.col("entry") == _INSIDE) | F.col("never_closed").isNotNull())
 
 
 def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -105,10 +153,6 @@ def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     )
 
 
-def _line_if_record_ends(entry: int) -> Column:
-    return F.when(F.col(f"open_{entry}") == _OUTSIDE, F.col("line"))
-
-
 def _given_entry(name: str) -> Column:
     return F.when(F.col("entry") == _INSIDE, F.col(f"{name}_{_INSIDE}")).otherwise(F.col(f"{name}_{_OUTSIDE}"))
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from holdfast.functions.parsing import clean_id, finite, parse_date, parse_timestamp
+from holdfast.functions.parsing import clean_id, finite, null_if_empty, parse_date, parse_timestamp
+from holdfast.operators.skew import lookup
 from holdfast.sources import files
 from holdfast.sources.schema import SNAPSHOT_KEY, canonical_columns, present
-from holdfast.sources.workspace import cached
+from holdfast.sources.workspace import Workspace, materialize
 
 Table = DataFrame | str
 
@@ -23,9 +24,7 @@ _CSV_WRITING = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS
 _CSV_RELOADING = {"mode": "FAILFAST", "enforceSchema": False, "lineSep": "\n", "nullValue": chr(0xFFFF)}
 
 # What a table's folder may hold: data files, partitions, and the bookkeeping of Spark and of this package.
-_TABLE_ENTRY = re.compile(
-    r"part-\d+.*|\w+=.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_pending|_layout\.json|_summary\.json"
-)
+_TABLE_ENTRY = re.compile(r"part-\d+.*|\w+=.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_summary\.json")
 
 # Types of the stage columns that are not text, for tables that come without a schema.
 _STAGE_COLUMNS = {
@@ -58,9 +57,29 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_ordered(frame: DataFrame, path: str, *keys: str) -> DataFrame:
-    """``write_table`` in key order across all files. A sort reads its input twice, so that is cached meanwhile."""
-    with cached(frame):
-        return write_table(in_order(frame, *keys), path)
+    """``write_table`` in key order across all files. A sort reads its input twice, so that is stored meanwhile."""
+    with Workspace(frame.sparkSession) as work:
+        return write_table(in_order(work.store(frame, "unordered"), *keys), path)
+
+
+def write_history(frame: DataFrame, path: str) -> DataFrame:
+    """``write_table`` by snapshot: as the partitions of a Parquet table, or in order through the files of a CSV one."""
+    return write_ordered(frame, path, "snapshot_date") if is_csv(path) else write_table(frame, path, ["snapshot_date"])
+
+
+def without_empty_text(frame: DataFrame) -> DataFrame:
+    """For a table that goes to another tool. Most CSV readers take empty text for a missing value, so make it one."""
+    return frame.withColumns({name: null_if_empty(F.col(name)) for name, kind in frame.dtypes if kind == "string"})
+
+
+def with_record_numbers(table: DataFrame) -> DataFrame:
+    """Add ``record_no`` to a CSV table as ``read_table`` returns it: each record's place, from 1, in file order."""
+    placed = table.withColumns({"_file": F.col("_metadata.file_name"), "_place": F.monotonically_increasing_id()})
+    placed = materialize(placed, "placed")
+    per_file = placed.groupBy("_file").agg(F.max("_place").alias("_last"), F.count("*").alias("_records"))
+    shifts = per_file.select("_file", (F.sum("_records").over(Window.orderBy("_file")) - F.col("_last")).alias("_shift"))
+    shifted = lookup(placed, shifts, ["_file"], "_place", files.input_files(table)[1])
+    return shifted.select(*table.columns, (F.col("_place") + F.col("_shift")).alias("record_no"))
 
 
 def in_order(frame: DataFrame, *keys: str) -> DataFrame:

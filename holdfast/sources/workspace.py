@@ -5,7 +5,8 @@ from __future__ import annotations
 import itertools
 import tempfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, which also becomes Spark's own checkpoint folder.
@@ -46,7 +49,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(frame: DataFrame, name: str) -> DataFrame:
     """Compute ``frame`` once into a Parquet table in the shared folder, and continue from that table."""
-    return store(frame, scratch_path(frame.sparkSession, name))
+    folder = files.TemporaryFolder(frame.sparkSession, checkpoint_folder(frame.sparkSession))
+    if (releases := _releases.get()) is not None:
+        releases.callback(folder.remove)
+    return store(frame, f"{folder.path}/{name}")
+
+
+@contextmanager
+def releasing_tables() -> Iterator[None]:
+    """Remove what ``materialize`` stores during a job as soon as it ends. For jobs that return only stored results."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
 
 
 class Workspace:
@@ -92,16 +106,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for a few passes. Its lineage stays, so lost blocks are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few figures held in Python. Arrow makes it a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -15,7 +15,7 @@ from holdfast.operators.cleaning import clean_transactions, purchases, rejected_
 from holdfast.operators.labels import DEFAULT_WINDOW_DAYS
 from holdfast.sources import files
 from holdfast.sources.tables import read_table
-from holdfast.sources.upserts import DEFAULT_BUCKETS, KeyedTable, by_hash, by_month
+from holdfast.sources.upserts import UNPARTITIONED, KeyedTable, by_month
 from holdfast.streaming import aggregates, sources
 
 
@@ -41,7 +41,7 @@ class UpsertJob:
     updates: DataFrame
     folder: str
     keys: tuple[str, ...]
-    partitioning: str
+    partitioning: str = UNPARTITIONED
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store)
@@ -84,24 +84,22 @@ def daily_sales_job(spark: SparkSession, inbox: str, folder: str) -> UpsertJob:
     return UpsertJob(updates, folder, ("sale_date", "country"), by_month("sale_date"))
 
 
-def customer_totals_job(spark: SparkSession, inbox: str, folder: str, buckets: int = DEFAULT_BUCKETS) -> UpsertJob:
+def customer_totals_job(spark: SparkSession, inbox: str, folder: str) -> UpsertJob:
     """Keep each customer's lifetime totals current."""
     updates = aggregates.customer_totals(_purchases(spark, inbox))
-    return UpsertJob(updates, folder, ("customer_id",), by_hash("customer_id", buckets))
+    return UpsertJob(updates, folder, ("customer_id",))
 
 
-def current_risk_job(spark: SparkSession, inbox: str, folder: str, buckets: int = DEFAULT_BUCKETS) -> UpsertJob:
+def current_risk_job(spark: SparkSession, inbox: str, folder: str) -> UpsertJob:
     """Keep each customer's newest valid score current."""
     updates = aggregates.current_risk(sources.arrivals(spark, inbox, sources.SCORE_UPLOADS))
-    return UpsertJob(updates, folder, ("customer_id",), by_hash("customer_id", buckets))
+    return UpsertJob(updates, folder, ("customer_id",))
 
 
-def lapses_job(
-    spark: SparkSession, inbox: str, folder: str, buckets: int = DEFAULT_BUCKETS, lapse_days: int = DEFAULT_WINDOW_DAYS
-) -> LapseJob:
+def lapses_job(spark: SparkSession, inbox: str, folder: str, lapse_days: int = DEFAULT_WINDOW_DAYS) -> LapseJob:
     """Keep track of when customers fell silent for ``lapse_days``, and when they came back."""
     updates = aggregates.silences(_purchases(spark, inbox), lapse_days)
-    return LapseJob(updates, folder, ("customer_id",), by_hash("customer_id", buckets))
+    return LapseJob(updates, folder, ("customer_id",))
 
 
 def catch_up(*jobs: StreamJob) -> None:

@@ -49,8 +49,22 @@ def header_report(content: bytes) -> tuple[int, str, str, bool]:
     return len(header), required, optional, not required
 
 
+def status(content: bytes) -> str:
+    if _records(content + b"\nend")[-1] != ["end"]:
+        return "unclosed_quote"
+    return "loaded" if header_report(content)[-1] else "missing_columns" if _records(content) else "empty"
+
+
+def landing_report(content: bytes) -> tuple[int, str, str, bool, str]:
+    return *header_report(content)[:-1], status(content) == "loaded", status(content)
+
+
+def record_count(content: bytes) -> int:
+    return len(_records(content)[1:])
+
+
 def text_lines(content: bytes) -> list[tuple]:
-    if not header_report(content)[-1]:
+    if status(content) != "loaded":
         return []
     header, *records = _records(content)
     positions = _positions(header)

@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.limits import FILE_BYTES_SETTING
-from holdfast.operators.cleaning import clean_transactions
-from holdfast.plans.ingestion import ingest_landing
+from holdfast.operators.cleaning import clean_transactions, rejected_lines
+from holdfast.operators.features import customer_features
+from holdfast.plans.ingestion import ingest_landing, reconcile_landing
 from holdfast.queries.intake import export_header_check
 from holdfast.sources.exports import check_headers, read_export, read_landing
 from holdfast.sources.records import text_lines
@@ -16,11 +16,14 @@ from tests import csv_model
 from tests.builders import SHOP_EXPORT, frame
 from tests.comparison import assert_same_rows, rows_of
 
+HEADER = b"Invoice,Quantity,InvoiceDate,Price,CustomerID\n"
+
 
 @pytest.fixture(scope="module")
 def messy_files() -> dict[str, bytes]:
     chance = random.Random(3)
     files = {f"branch {number}+é.csv": csv_model.messy_file(chance, chance.randrange(40)) for number in range(24)}
+    files |= {name: HEADER + b"a,1,2024-01-05,3,9\n" for name in ("_north.csv", ".south.csv")}
     return {**files, "empty.csv": b"", "blank.csv": b"\r\n\n", "mark.csv": b"\xef\xbb\xbf"}
 
 
@@ -32,7 +35,7 @@ def _write(folder, files: dict[str, bytes]) -> str:
 
 
 def _assert_read_like_python(landing, files: dict[str, bytes]) -> None:
-    assert_same_rows(landing.files.collect(), [(name, *csv_model.header_report(data)) for name, data in files.items()])
+    assert_same_rows(landing.files.collect(), [(name, *csv_model.landing_report(data)) for name, data in files.items()])
     expected = [(name, *line) for name, data in files.items() for line in csv_model.text_lines(data)]
     assert len(expected) > 100
     assert_same_rows(landing.lines.collect(), expected)
@@ -84,24 +87,75 @@ def test_a_refused_file_is_reported_and_does_not_stop_the_others(spark, tmp_path
     assert rows_of(refused, "source_file", "missing_required") == [("bad.csv", "customer_id,unit_price")]
 
 
-@pytest.mark.parametrize("unsplit_limit", [10**6, 10], ids=["small", "large"])
+def test_one_line_records_are_parsed_without_a_shuffle(spark, tmp_path, capsys):
+    read_export(spark, _write(tmp_path, {"export.csv": SHOP_EXPORT.encode()})).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_every_file_and_record_is_accounted_for(spark, tmp_path, as_if_huge):
+    sale = b"a,2,2024-01-05,3.5,9\n"
+    files = {
+        "_north.csv": HEADER + sale * 2 + b"b,-1,2024-01-05,1,9\r\nc,NA,2024-01-05,1,9\nd,1,never,1,9",
+        "unclosed.csv": HEADER + sale + b'"' + sale * 100_000,
+        "narrow.csv": b"Invoice\na\n",
+        ".empty": b"",
+    }
+    accounts = reconcile_landing(spark, _write(tmp_path / "in", files), f"{tmp_path}/out", f"{tmp_path}/quarantine")
+    assert rows_of(accounts) == [
+        (".empty", "empty", 0, 0, 0, 0, 0.0),
+        ("_north.csv", "loaded", 5, 2, 1, 2, 14.0),
+        ("narrow.csv", "missing_columns", 1, 0, 0, 0, 0.0),
+        ("unclosed.csv", "unclosed_quote", None, 0, 0, 0, 0.0),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "source_file", "quantity", "reason") == [
+        ("_north.csv", "-1", "quantity_not_positive"),
+        ("_north.csv", "1", "bad_date"),
+        ("_north.csv", "NA", "bad_quantity"),
+    ]
+
+
 class TestExport:
-    def test_quoting_and_bad_bytes(self, spark, tmp_path, configure, unsplit_limit):
-        configure({FILE_BYTES_SETTING: unsplit_limit})
-        # The description is corrupted on purpose.
-        content = SHOP_EXPORT.encode().replace(b"Lamp", b'"L\xffamp, ""tall""\nS\\M"')
-        folder = _write(tmp_path, {"export.csv": b"\xef\xbb\xbf" + content})
-        cleaned = clean_transactions(read_export(spark, f"{folder}/export.csv"))
-        assert rows_of(cleaned.groupBy("description").count()) == [("Bowl", 3), ('Lamp, "tall"\nS\\M', 2), ("Mug", 3)]
-
-    def test_unnamed_and_repeated_columns(self, spark, tmp_path, configure, unsplit_limit):
-        configure({FILE_BYTES_SETTING: unsplit_limit})
-        content = b",Invoice,Quantity,InvoiceDate,Price,price,CustomerID\r\n0,a,2,2024-01-05,3,4,9\r\n"
-        export = read_export(spark, _write(tmp_path, {"export.csv": content}))
-        assert rows_of(export, "invoice_no", "unit_price", "customer_id") == [("a", "3", "9")]
-
-    def test_missing_columns_are_named(self, spark, tmp_path, configure, unsplit_limit):
-        configure({FILE_BYTES_SETTING: unsplit_limit})
-        folder = _write(tmp_path, {"export.csv": SHOP_EXPORT.replace("Price", "Cost").encode()})
-        with pytest.raises(MissingColumnsError, match="unit_price"):
-            read_export(spark, folder)
+    @pytest.fixture(params=["in one piece", "in splits"])
+    def export(self, request, spark, tmp_path, configure):
+        if request.param == "in splits":
+            configure({"spark.sql.files.maxPartitionBytes": 40, "spark.sql.files.maxPartitionNum": 4})
+
+        def read(*contents: bytes):
+            return read_export(spark, _write(tmp_path, {f"{number}.csv": data for number, data in enumerate(contents)}))
+
+        return read
+
+    def test_quoting_and_bad_bytes(self, export):
+        # The descriptions are corrupted on purpose.
+        content = SHOP_EXPORT.encode().replace(b"Lamp", b'"L\xffamp, ""tall""\nS\\M"').replace(b"Mug", b'"BIG" MUG')
+        counts = clean_transactions(export(b"\xef\xbb\xbf" + content)).groupBy("description").count()
+        assert rows_of(counts) == [("BIG MUG", 3), ("Bowl", 3), ('Lamp, "tall"\nS\\M', 2)]
+
+    def test_mixed_line_endings_lose_no_line_and_text_stays_as_it_came(self, export):
+        lines = "A\ufffd1,1,2024-01-05,3,9\nA1,1,2024-01-05,3,9\nA2,NA,2024-01-05,,9\n"
+        raw = export(HEADER.replace(b"\n", b"\r\n") + lines.encode())
+        assert rows_of(raw, "invoice_no", "customer_id") == [("A1", "9"), ("A2", "9"), ("A\ufffd1", "9")]
+        assert rows_of(rejected_lines(raw)) == [("A2", "NA", "2024-01-05", None, "9", "bad_quantity")]
+
+    def test_absent_columns_stay_absent_so_that_lines_count_as_products(self, export):
+        raw = export(HEADER + b"a,1,2024-01-05,3,9\n" * 2 + b"b,1,2024-01-06,3,9\n")
+        assert raw.columns == ["invoice_no", "quantity", "invoice_date", "unit_price", "customer_id"]
+        assert rows_of(customer_features(clean_transactions(raw)), "unique_skus", "avg_unique_skus") == [(3, 1.5)]
+
+    def test_each_file_has_its_own_header_with_unnamed_and_repeated_columns(self, export):
+        other = b",Country,Invoice,Quantity,InvoiceDate,Price,price,CustomerID\r\n0,UK,b,2,2024-01-05,5,4,8\r\n"
+        raw = export(HEADER + b"a,1,2024-01-05,3,9\n", other, b"")
+        assert rows_of(raw, "invoice_no", "unit_price", "country") == [("a", "3", None), ("b", "5", "UK")]
+
+
+@pytest.mark.parametrize(
+    ("content", "error", "message"),
+    [
+        (HEADER.replace(b"Price", b"Cost"), MissingColumnsError, "unit_price"),
+        (b"", MissingColumnsError, "no header"),
+        (HEADER + b'a,"1\n', ValueError, "_export.csv ends inside a quoted field"),
+    ],
+)
+def test_an_unusable_export_fails_with_the_reason(spark, tmp_path, content, error, message):
+    with pytest.raises(error, match=message):
+        read_export(spark, _write(tmp_path, {"_export.csv": content}) + "/_export.csv")

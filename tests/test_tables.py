@@ -2,11 +2,13 @@ from dataclasses import replace
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from holdfast.sources.tables import read_table, write_ordered, write_table
-from holdfast.sources.upserts import KeyedTable, by_hash
-from holdfast.sources.workspace import CHECKPOINT_SETTING, checkpoint_folder, materialize
+from holdfast.sources import files
+from holdfast.sources.tables import read_table, with_record_numbers, write_history, write_ordered, write_table
+from holdfast.sources.upserts import MAX_SEGMENTS, KeyedTable
+from holdfast.sources.workspace import CHECKPOINT_SETTING, Workspace, checkpoint_folder, materialize, releasing_tables
 from tests.awkward import TEXTS
 from tests.builders import day, frame, moment
 from tests.comparison import assert_same_rows, rows_of
@@ -30,6 +32,16 @@ def test_an_ordered_table_is_ordered_across_its_files(spark, tmp_path, configure
     assert [int(line) for part in parts for line in part.read_text().split()[1:]] == list(range(1, 501))
 
 
+def test_a_csv_history_is_in_snapshot_order_and_its_records_are_numbered_through_its_files(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    history = spark.range(500).selectExpr("id", "add_months(DATE '2024-01-31', int(id % 7)) AS snapshot_date")
+    numbered = with_record_numbers(write_history(history, f"{tmp_path}/scores.csv")).orderBy("record_no").collect()
+    parts = sorted((tmp_path / "scores.csv").glob("part-*"))
+    records = [line.split(",") for part in parts for line in part.read_text().split()[1:]]
+    assert len(parts) > 1 and records == sorted(records, key=lambda record: record[1])
+    assert numbered == [(int(key), day(snapshot), number) for number, (key, snapshot) in enumerate(records, 1)]
+
+
 def test_a_csv_table_from_another_tool_gets_its_names_and_types(spark, tmp_path):
     (tmp_path / "labeled.csv").write_bytes(
         b"CustomerID,SnapshotDate,last_purchase,churn_label,total_revenue,Segment,RecencyDays\r\n"
@@ -61,6 +73,15 @@ def test_working_data_goes_to_the_shared_folder_of_the_session(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in stored
 
 
+def test_working_tables_are_released_when_their_job_ends(spark):
+    kept = materialize(spark.range(1), "kept")
+    with releasing_tables(), Workspace(spark) as work:
+        made = materialize(kept, "ids").inputFiles() + work.store(kept, "ids").inputFiles()
+        assert all(files.exists(spark, path) for path in made)
+    assert not any(files.exists(spark, path) for path in made)
+    assert kept.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -76,25 +97,35 @@ class TestKeyedTable:
         table.upsert(frame(spark, self.SCHEMA, (None, "a"), (1, "b"), (1, "c"), (2, "d"), (11, "e")))
         return table
 
-    def test_all_rows_of_a_key_are_replaced_and_other_partitions_stay_untouched(self, spark, table, tmp_path):
-        untouched = list((tmp_path / "table/part=1").iterdir())
+    def test_all_rows_of_a_key_are_replaced(self, spark, table):
         table.upsert(frame(spark, self.SCHEMA, (None, "x"), (1, "y"), (21, "z")))
         table.upsert(frame(spark, self.SCHEMA))
         assert_same_rows(table.read().collect(), [(None, "x"), (1, "y"), (2, "d"), (11, "e"), (21, "z")])
-        assert list((tmp_path / "table/part=1").iterdir()) == untouched
-
-    def test_a_crash_while_partitions_are_swapped_loses_no_row(self, spark, table, tmp_path, monkeypatch):
-        def crash(_table):
-            for stored in (tmp_path / "table/part=0").iterdir():
-                stored.write_bytes(b"")
-            raise ConnectionError
 
-        with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-            patched.setattr(KeyedTable, "_publish", crash)
-            table.upsert(frame(spark, self.SCHEMA, (1, "y")))
+    def test_an_upsert_writes_only_its_own_rows_even_when_segments_are_merged(self, spark, tmp_path, as_if_huge):
+        table, expected = KeyedTable(spark, str(tmp_path), ("id",)), {}
+        table.create(spark.range(200_000).selectExpr("id", "0 AS version"))
+        written = []
+        for version in range(1, MAX_SEGMENTS + 3):
+            before = set(tmp_path.rglob("*.parquet"))
+            table.upsert(spark.range(0, 100 * version, version, 1).selectExpr("id", f"{version} AS version"))
+            written.append(sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before))
+            expected |= dict.fromkeys(range(0, 100 * version, version), version)
+        assert sorted(written)[:-1] == [100] * (MAX_SEGMENTS + 1) and max(written) < 1000
+        assert dict(table.read().where("version > 0").collect()) == expected
+        table.compact()
+        assert table.read().groupBy().sum("version").first()[0] == sum(expected.values())
+        assert table.read().count() == 200_000
+
+    def test_a_crash_while_the_manifest_is_written_leaves_the_table_as_it_was(self, spark, table, tmp_path):
+        before = rows_of(table.read())
+        table.upsert(frame(spark, self.SCHEMA, (1, "lost")))
+        newest = max(tmp_path.glob("table/_manifest*"), key=lambda path: path.stat().st_mtime_ns)
+        newest.write_bytes(newest.read_bytes()[:20])
+        assert rows_of(table.read()) == before
         table.upsert(frame(spark, self.SCHEMA, (1, "y")))
         assert_same_rows(table.read().collect(), [(None, "a"), (1, "y"), (2, "d"), (11, "e")])
 
     def test_another_partitioning_is_refused(self, spark, table):
         with pytest.raises(ValueError, match="is partitioned by"):
-            replace(table, partitioning=by_hash("key")).upsert(frame(spark, self.SCHEMA, (1, "y")))
+            replace(table, partitioning="key % 2").upsert(frame(spark, self.SCHEMA, (1, "y")))
