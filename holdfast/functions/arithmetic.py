@@ -2,20 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
+from holdfast.functions.parsing import finite
+
 MONEY = DecimalType(38, 8)
 
+# A trillion amounts below this still fit into MONEY together.
+_LARGEST_EXACT = 1e18
+# Less than this share of an amount is the noise of a floating multiplication.
+_NOISE = 1e-13
+
+
+def is_exact(frame: DataFrame, name: str) -> bool:
+    return isinstance(frame.schema[name].dataType, (DecimalType, IntegralType))
+
+
+def decimal_part(amount: Column) -> Column:
+    """A floating amount to eight decimals; null if it is too large to be added up as one."""
+    return F.when(F.abs(amount) < _LARGEST_EXACT, amount).cast(MONEY)
 
-def exact_amount(frame: DataFrame, name: str) -> Column:
-    """A money column in a type whose sums do not depend on row order.
 
-    Floating sums differ in the last bit from run to run, which would reshuffle customers with equal revenue.
+def remainder(amount: Column) -> Column:
+    """What ``decimal_part`` leaves out of a huge or very fine amount; null for an ordinary one."""
+    rest = amount - or_zero(decimal_part(amount).cast("double"))
+    return F.when(F.abs(rest) > F.abs(amount) * _NOISE, rest)
+
+
+def summing(frame: DataFrame, name: str) -> Callable[..., Column]:
+    """``F.sum``, optionally ``over`` a window, for amounts of the type of a column, and independent of row order.
+
+    Floating sums differ in the last bit from run to run, which would reshuffle customers with equal revenue. So
+    floating amounts are added as decimals, and only their rare remainders as doubles.
     """
-    is_exact = isinstance(frame.schema[name].dataType, (DecimalType, IntegralType))
-    return F.col(name) if is_exact else F.col(name).try_cast(MONEY)
+    exact = is_exact(frame, name)
+
+    def add(amount: Column | str, over: WindowSpec | None = None) -> Column:
+        def total(values: Column) -> Column:
+            return F.sum(values) if over is None else F.sum(values).over(over)
+
+        if exact:
+            return total(_column(amount))
+        amounts = finite(_column(amount))
+        decimals, rest = total(decimal_part(amounts)).cast("double"), total(remainder(amounts))
+        return F.coalesce(decimals + rest, decimals, rest)
+
+    return add
 
 
 def _column(value: Column | str) -> Column:

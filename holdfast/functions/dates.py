@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -24,6 +25,10 @@ def month_number_of(day: date) -> int:
     return (day.year - _EPOCH.year) * 12 + day.month - 1
 
 
+def end_of_month(day: date) -> date:
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
 def month_number(day: Column) -> Column:
     """Months since January 1970, so that month ranges are integer ranges."""
     return (F.year(day) - _EPOCH.year) * 12 + F.month(day) - 1

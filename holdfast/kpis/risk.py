@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import change, exact_amount, ratio
+from holdfast.functions.arithmetic import change, ratio, summing
 from holdfast.functions.dates import DateLike
 from holdfast.functions.formats import grouped, sentence
 from holdfast.functions.rules import is_at_risk
@@ -84,14 +84,15 @@ def approximate_median_risk(scores: DataFrame, by: Sequence[str] = (), rank_erro
 
 
 def _totals(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    bucket, loss, revenue = F.col("risk_bucket"), F.col("expected_loss"), exact_amount(scores, "total_revenue")
+    bucket, loss, revenue = F.col("risk_bucket"), F.col("expected_loss"), F.col("total_revenue")
+    add = summing(scores, "total_revenue")
     return scores.groupBy("snapshot_date", *by).agg(
         F.count("*").alias("scored_customers"),
         F.count_if(F.col("churn_flag") == 1).alias("flagged_customers"),
         *(F.count_if(bucket == name).alias(f"{name.lower()}_customers") for name in ("High", "Medium", "Low")),
         F.avg("churn_probability").alias("avg_probability"),
-        F.sum(revenue).alias("revenue"),
-        F.sum(F.when(is_at_risk(bucket), revenue)).alias("revenue_at_risk"),
+        add(revenue).alias("revenue"),
+        add(F.when(is_at_risk(bucket), revenue)).alias("revenue_at_risk"),
         F.sum(loss).alias("expected_loss"),
         F.sum(F.when(is_at_risk(bucket), loss)).alias("expected_loss_at_risk"),
     )

@@ -11,7 +11,7 @@ from holdfast.functions.arithmetic import growth, or_zero, ratio
 from holdfast.functions.dates import month_start
 from holdfast.kpis.selection import ALL_TIME, Period, join_groups
 from holdfast.operators.calendars import SalesSpan
-from holdfast.operators.cleaning import ledger
+from holdfast.operators.cleaning import ledger, revenue_sum
 from holdfast.sources.workspace import materialize
 
 MONTH_AND_COUNTRY_GRAINS = {
@@ -33,7 +33,7 @@ _SKETCH_BITS = 14
 
 def sales_kpis(transactions: DataFrame, by: Sequence[str] = (), period: Period = ALL_TIME) -> DataFrame:
     """Revenue, orders, buyers, order value and revenue per buyer. ``by`` may use ``sale_date`` and ``month_start``."""
-    return _orders(period.sales(transactions), by).groupBy(*by).agg(*_sales_measures())
+    return _orders(period.sales(transactions), by).groupBy(*by).agg(*_sales_measures(transactions))
 
 
 def sales_kpis_by_grain(
@@ -47,7 +47,7 @@ def sales_kpis_by_grain(
 
     grain = F.coalesce(*(F.when(F.grouping_id() == grouping_id(by), name) for name, by in grains.items()))
     grouped = _orders(period.sales(transactions), columns).groupingSets([list(by) for by in grains.values()], *columns)
-    totals = grouped.agg(*_sales_measures(), grain.alias("grain"))
+    totals = grouped.agg(*_sales_measures(transactions), grain.alias("grain"))
     return totals.select("grain", *totals.columns[:-1])
 
 
@@ -60,7 +60,7 @@ def approximate_reach(transactions: DataFrame, by: Sequence[str] = ("country",))
         _dated(transactions)
         .groupBy("month_start", *by)
         .agg(
-            F.sum("total_price").alias("revenue"),
+            revenue_sum(transactions).alias("revenue"),
             F.hll_sketch_agg(_sketch_item("customer_id"), _SKETCH_BITS).alias("customers"),
             F.hll_sketch_agg(_sketch_item("invoice_no"), _SKETCH_BITS).alias("orders"),
         )
@@ -107,11 +107,12 @@ def _dated(transactions: DataFrame) -> DataFrame:
 def _orders(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Lines reduced to orders, before distinct counts and grouping sets multiply the rows."""
     keys = dict.fromkeys([*by, "customer_id", "invoice_no"])
-    return _dated(transactions).groupBy(*keys).agg(F.sum("total_price").alias("amount"))
+    return _dated(transactions).groupBy(*keys).agg(revenue_sum(transactions).alias("amount"))
 
 
-def _sales_measures() -> list[Column]:
-    revenue, orders, customers = F.sum("amount"), F.count_distinct("invoice_no"), F.count_distinct("customer_id")
+def _sales_measures(transactions: DataFrame) -> list[Column]:
+    revenue = revenue_sum(transactions, "amount")
+    orders, customers = F.count_distinct("invoice_no"), F.count_distinct("customer_id")
     return [
         revenue.alias("revenue"),
         orders.alias("order_count"),
@@ -142,7 +143,7 @@ def _compare(transactions: DataFrame, grain: str, calendar: Column, by: Sequence
     keys = [grain, *by]
     sold = _dated(transactions).groupBy(*keys)
     totals = materialize(
-        sold.agg(F.sum("total_price").alias("revenue"), F.count_distinct("invoice_no").alias("orders")), "totals"
+        sold.agg(revenue_sum(transactions).alias("revenue"), F.count_distinct("invoice_no").alias("orders")), "totals"
     )
     grid = totals.select(*by).distinct().select(F.explode(calendar).alias(grain), *by)
     compared = join_groups(grid, totals, keys).withColumn("order_count", or_zero("orders"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import exact_amount, ratio
+from holdfast.functions.arithmetic import ratio, summing
 from holdfast.functions.dates import DateLike
 from holdfast.functions.parsing import normalize_label
 from holdfast.kpis.selection import select_snapshots
@@ -24,7 +24,7 @@ def segment_mix(scores: DataFrame, snapshot: DateLike | None = None) -> DataFram
         .groupBy("snapshot_date", "segment")
         .agg(
             F.count("*").alias("customer_count"),
-            F.sum(exact_amount(scores, "total_revenue")).alias("revenue"),
+            summing(scores, "total_revenue")("total_revenue").alias("revenue"),
             F.avg("recency_days").alias("avg_recency_days"),
         )
     )
@@ -36,7 +36,7 @@ def segment_revenue(segments: DataFrame) -> DataFrame:
     """How the customers and the lifetime revenue of each snapshot divide among its RFM segments."""
     totals = segments.groupBy("segment", "snapshot_date").agg(
         F.count("*").alias("customer_count"),
-        F.sum(exact_amount(segments, "monetary")).alias("revenue"),
+        summing(segments, "monetary")("monetary").alias("revenue"),
         F.avg("rfm_recency_days").alias("avg_recency_days"),
         F.avg("frequency").alias("avg_frequency"),
     )
@@ -78,7 +78,7 @@ def segment_transitions(segments: DataFrame) -> DataFrame:
     return (
         segments.withColumn("from_segment", earlier)
         .groupBy("snapshot_date", "from_segment", F.col("segment").alias("to_segment"))
-        .agg(F.count("*").alias("customer_count"), F.sum(exact_amount(segments, "monetary")).alias("revenue"))
+        .agg(F.count("*").alias("customer_count"), summing(segments, "monetary")("monetary").alias("revenue"))
         .withColumn("from_share", _share("customer_count", "from_segment"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import exact_amount, or_zero, ratio
+from holdfast.functions.arithmetic import or_zero, ratio, summing
 from holdfast.functions.dates import year_month
 from holdfast.functions.formats import compact_money, long_date, percent, sentence
 from holdfast.functions.rules import is_at_risk
@@ -43,7 +43,7 @@ def executive_summary(views: DataFrame, transactions: DataFrame, scores: DataFra
         .agg(
             F.count("*").alias("at_risk"),
             F.count_if(F.col(TOP_LIST_FLAG) == 1).alias("listed"),
-            F.sum(exact_amount(scores, "total_revenue")).alias("revenue_at_risk"),
+            summing(scores, "total_revenue")("total_revenue").alias("revenue_at_risk"),
         )
     )
     orders, at_risk, coverage = or_zero("order_count"), or_zero("at_risk"), ratio("listed", "at_risk", otherwise=0)

@@ -8,6 +8,7 @@ are added up per stretch first, so the lines are not copied to every view that c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,16 +16,17 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.dates import DateLike, as_date
 from holdfast.kpis.selection import ALL_TIME, Period
-from holdfast.limits import broadcast_if_small
-from holdfast.operators.cleaning import ledger
+from holdfast.limits import broadcast_if_small, shuffle_partitions
+from holdfast.operators.cleaning import ledger, revenue_sum
 from holdfast.operators.dimensions import product_dimension
-from holdfast.operators.ranking import running_totals
 from holdfast.sources.workspace import materialize, small_frame
 
 DEFAULT_TOP_N = 10
 
 # Day numbers beyond any date, which stand for open bounds.
 _DAWN, _DUSK = -(2.0**32), 2.0**32
+# Up to this rank, Spark drops the rows beyond it before a window's shuffle.
+_PRUNED_RANKS = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def single_view(
@@ -41,41 +43,47 @@ def view_sales(transactions: DataFrame, views: DataFrame, by: Sequence[str] = ()
 
     An invoice that spans stretches counts in the first of them that the view covers.
     """
-    stretches = _Stretches(views)
+    stretches = Stretches(views)
     orders = (
-        stretches.assign(ledger(transactions))
+        stretches.assign(stretches.period.sales(ledger(transactions)))
         .groupBy(*by, "invoice_no", "stretch")
-        .agg(F.sum("total_price").alias("amount"))
+        .agg(revenue_sum(transactions).alias("amount"))
         .withColumn("seen_in", F.lag("stretch", 1, -1).over(Window.partitionBy(*by, "invoice_no").orderBy("stretch")))
         .groupBy(*by, "stretch", "seen_in")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
+        .agg(revenue_sum(transactions, "amount").alias("amount"), F.count("*").alias("orders"))
     )
     first_in_view = F.when(F.col("seen_in") < F.col("first_stretch"), F.col("orders"))
     return (
         stretches.to_views(orders)
         .groupBy("view_id", "top_n", *by)
-        .agg(F.sum("amount").alias("revenue"), F.sum(first_in_view).alias("order_count"))
+        .agg(revenue_sum(transactions, "amount").alias("revenue"), F.sum(first_in_view).alias("order_count"))
     )
 
 
 def top_countries(transactions: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's countries by dense revenue rank up to its ``top_n``; ties can make the list longer."""
-    ranked = _best_by_revenue(view_sales(transactions, views, ["country"]))
+    ranked = _best_by_revenue(view_sales(transactions, views, ["country"]), views)
     return ranked.select("view_id", "country", "revenue", "order_count", "revenue_rank")
 
 
 def top_products(transactions: DataFrame, views: DataFrame) -> DataFrame:
     """Each view's products by dense revenue rank up to its ``top_n``, described where that is unambiguous."""
-    stretches = _Stretches(views)
-    lines = stretches.assign(ledger(transactions).where(F.col("stock_code").isNotNull()))
-    sold = lines.groupBy("stock_code", "stretch").agg(F.sum("total_price").alias("amount"))
-    totals = stretches.to_views(sold).groupBy("view_id", "top_n", "stock_code").agg(F.sum("amount").alias("revenue"))
-    described = _best_by_revenue(totals).join(product_dimension(transactions), "stock_code")
+    stretches = Stretches(views)
+    lines = stretches.assign(stretches.period.sales(ledger(transactions)).where(F.col("stock_code").isNotNull()))
+    sold = lines.groupBy("stock_code", "stretch").agg(revenue_sum(transactions).alias("amount"))
+    by_view = stretches.to_views(sold).groupBy("view_id", "top_n", "stock_code")
+    best = _best_by_revenue(by_view.agg(revenue_sum(transactions, "amount").alias("revenue")), views)
+    winners = materialize(best, "top_products")
+    their_lines = transactions.join(broadcast_if_small(winners, winners.count()), "stock_code", "semi")
+    described = winners.join(product_dimension(their_lines), "stock_code")
     return described.select("view_id", "stock_code", "description", "revenue", "revenue_rank")
 
 
-class _Stretches:
-    """The calendar cut at every view's start and after its end. There is at most one cut per day."""
+class Stretches:
+    """The calendar cut at every view's start and after its end. There is at most one cut per day.
+
+    ``period`` reaches from the earliest start to the latest end, as a filter that a file scan can use.
+    """
 
     def __init__(self, views: DataFrame):
         self._views = views.select(
@@ -88,6 +96,7 @@ class _Stretches:
             F.count("*"), F.collect_set("first_day"), F.collect_set(F.col("last_day") + 1)
         ).first()
         self._cuts = sorted({float("-inf"), _DAWN, *starts, *stops, float("inf")})
+        self.period = Period(_date_of(min(starts, default=_DAWN)), _date_of(max(stops, default=_DUSK) - 1))
 
     def assign(self, lines: DataFrame) -> DataFrame:
         """Add the ``stretch`` that each line's date lies in."""
@@ -110,13 +119,20 @@ def _day_number(name: str) -> Column:
     return F.unix_date(F.col(name).cast("date")).cast("double")
 
 
-def _best_by_revenue(totals: DataFrame) -> DataFrame:
-    """Rank the distinct revenues of each view, so that neither many rows nor many ties meet in one task."""
-    totals = materialize(totals, "view_totals")
-    levels = totals.select("view_id", "top_n", "revenue").distinct().withColumn("levels", F.lit(1))
-    ranks = (
-        running_totals(levels, ["view_id"], [F.desc("revenue")], ["levels"], totals.count())
-        .where(F.col("levels_so_far") <= F.col("top_n"))
-        .select("view_id", "revenue", F.col("levels_so_far").cast("int").alias("revenue_rank"))
-    )
-    return totals.join(ranks, ["view_id", "revenue"])
+def _date_of(day_number: float) -> date | None:
+    ordinal = date(1970, 1, 1).toordinal() + int(day_number)
+    return date.fromordinal(ordinal) if 1 <= ordinal <= date.max.toordinal() else None
+
+
+def _best_by_revenue(totals: DataFrame, views: DataFrame) -> DataFrame:
+    """Each task keeps only what could make the longest list, so that just those rows meet in a view's ranking."""
+    spark = totals.sparkSession
+    longest = views.agg(F.max(F.coalesce("top_n", F.lit(DEFAULT_TOP_N)))).first()[0] or 0
+
+    def leading(rows: DataFrame, *within: Column) -> DataFrame:
+        rank = F.dense_rank().over(Window.partitionBy("view_id", *within).orderBy(F.desc("revenue")))
+        return rows.withColumn("revenue_rank", rank).where(F.col("revenue_rank") <= longest)
+
+    if longest > int(spark.conf.get(_PRUNED_RANKS)):
+        totals = leading(totals, F.pmod(F.hash(*totals.columns), F.lit(shuffle_partitions(spark))))
+    return leading(totals).where(F.col("revenue_rank") <= F.col("top_n"))

@@ -10,28 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import summing
 from holdfast.functions.dates import tick
-from holdfast.operators.lifetime import new_products
 
 
 def customer_activity(lines: DataFrame) -> DataFrame:
     """The activity of ``ledger`` lines. Every shuffle is combined on the map side and keyed finer than the customer."""
     ticked = lines.withColumn("tick", tick(F.col("invoice_date")))
-    firsts = new_products(lines).select("customer_id", tick(F.col("invoice_date")).alias("tick"), "unique_skus")
     return (
         _orders(ticked)
-        .unionByName(_ordered_products(ticked), allowMissingColumns=True)
-        .unionByName(firsts, allowMissingColumns=True)
+        .unionByName(_products(ticked), allowMissingColumns=True)
         .groupBy("customer_id", "tick", "earlier_tick")
         .agg(
             F.min("first_line").alias("first_order"),
             F.max("first_line").alias("last_order"),
             F.max("last_line").alias("last_line"),
             F.count("first_line").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            summing(lines, "total_price")("revenue").alias("revenue"),
             F.sum("items").alias("items"),
             F.count("products").alias("products"),
-            F.count("unique_skus").alias("new_products"),
+            F.count("new_products").alias("new_products"),
         )
     )
 
@@ -43,7 +41,7 @@ def _orders(ticked: DataFrame) -> DataFrame:
         .agg(
             F.min("invoice_date").alias("first_line"),
             F.max("invoice_date").alias("last_line"),
-            F.sum("total_price").alias("revenue"),
+            summing(ticked, "total_price")("total_price").alias("revenue"),
             F.sum("quantity").alias("items"),
         )
         .withColumn("earlier_tick", F.lag("tick").over(Window.partitionBy("customer_id", "invoice_no").orderBy("tick")))
@@ -51,19 +49,21 @@ def _orders(ticked: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_products(ticked: DataFrame) -> DataFrame:
-    """One row for each tick at which an invoice lists a product, or for each line if products are not named."""
+def _products(ticked: DataFrame) -> DataFrame:
+    """One row for each tick at which an invoice lists a product, and one for when the customer first bought it.
+
+    Both come from one shuffle of the lines. If products are not named, every line counts as a new one.
+    """
+    listed, new = F.lit(1).alias("products"), F.lit(1).alias("new_products")
     if "stock_code" not in ticked.columns:
-        return ticked.select("customer_id", "tick", F.lit(1).alias("products"))
-    return (
+        return ticked.select("customer_id", "tick", listed, new)
+    by_invoice = (
         ticked.where(F.col("stock_code").isNotNull())
         .groupBy("customer_id", "invoice_no", "stock_code")
         .agg(F.sort_array(F.collect_set("tick")).alias("ticks"))
-        .select("customer_id", "ticks", F.posexplode("ticks").alias("position", "tick"))
-        .select(
-            "customer_id",
-            "tick",
-            F.get("ticks", F.col("position") - 1).alias("earlier_tick"),
-            F.lit(1).alias("products"),
-        )
     )
+    listings = by_invoice.select("customer_id", "ticks", F.posexplode("ticks").alias("position", "tick")).select(
+        "customer_id", "tick", F.get("ticks", F.col("position") - 1).alias("earlier_tick"), listed
+    )
+    firsts = by_invoice.groupBy("customer_id", "stock_code").agg(F.min(F.col("ticks")[0]).alias("tick"), new)
+    return listings.unionByName(firsts.drop("stock_code"), allowMissingColumns=True)

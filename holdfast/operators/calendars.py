@@ -21,8 +21,19 @@ class SalesSpan:
 
     @classmethod
     def of(cls, transactions: DataFrame) -> SalesSpan:
-        moment = F.col("invoice_date")
-        return cls(*transactions.agg(F.min(moment).cast("date"), F.max(moment).cast("date"), F.count(moment)).first())
+        return cls.between(transactions, "invoice_date", "invoice_date")
+
+    @classmethod
+    def between(cls, sales: DataFrame, first: str, last: str) -> SalesSpan:
+        """The span of rows that each stand for the sales from one moment to another."""
+        return cls(*sales.agg(*_extent(first, last)).first())
+
+    @classmethod
+    def with_customer_estimate(cls, transactions: DataFrame) -> tuple[SalesSpan, int]:
+        """The span and, from the same pass, the number of customers to within a few percent."""
+        figures = transactions.agg(*_extent("invoice_date", "invoice_date"), F.approx_count_distinct("customer_id"))
+        *span, customers = figures.first()
+        return cls(*span), customers
 
     @property
     def first_day(self) -> Column:
@@ -58,3 +69,7 @@ class SalesSpan:
     def completes_month(self, day: Column) -> Column:
         """1 if the data reaches the end of the day's month, else 0."""
         return (F.last_day(day) <= self.last_day).cast("int")
+
+
+def _extent(first: str, last: str) -> list[Column]:
+    return [F.min(first).cast("date"), F.max(last).cast("date"), F.count(first)]

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import StringType
 
-from holdfast.functions.arithmetic import exact_amount, or_zero
+from holdfast.functions.arithmetic import is_exact, or_zero, summing
 from holdfast.functions.parsing import clean_id, computed_once, finite, null_if_marker, parse_number, parse_timestamp
 from holdfast.sources.schema import (
     LINE_ALIASES,
@@ -30,6 +30,8 @@ TRANSACTION_COLUMNS = (
     "total_price",
     "country",
 )
+# Lines rejected for these reasons are sound, but returns or free items.
+NON_SALE_REASONS = ("quantity_not_positive", "price_not_positive")
 
 _PARSERS = {
     "invoice_date": parse_timestamp,
@@ -65,8 +67,8 @@ def purchases(lines: DataFrame) -> DataFrame:
 def ledger(transactions: DataFrame) -> DataFrame:
     """Any transactions table made safe to add up, whether it was cleaned here or not.
 
-    Lines without a key go. ``total_price`` is derived if it is absent and made exact; missing totals and
-    quantities count as 0. Negative lines stay, so returns in an unfiltered table net off.
+    Lines without a key go. ``total_price`` is derived if it is absent; missing totals and quantities count as 0.
+    Negative lines stay, so returns in an unfiltered table net off.
     """
     require_columns(transactions, LINE_KEY, "transactions")
     lines = _with_keys(transactions)
@@ -76,12 +78,17 @@ def ledger(transactions: DataFrame) -> DataFrame:
     return lines.withColumns(
         {
             "invoice_date": F.col("invoice_date").cast("timestamp_ntz"),
-            "total_price": or_zero(exact_amount(lines, "total_price")),
+            "total_price": or_zero(_number(lines, "total_price")),
             "quantity": or_zero(_number(lines, "quantity")) if "quantity" in lines.columns else F.lit(0),
         }
     )
 
 
+def revenue_sum(transactions: DataFrame, amount: Column | str = "total_price") -> Column:
+    """The sum of the line totals of a table's ``ledger``, or of subtotals of them, independent of row order."""
+    return summing(ledger(transactions), "total_price")(amount)
+
+
 def _parse(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     lines = canonical_columns(raw, LINE_ALIASES)
     require_columns(lines, REQUIRED_LINE_COLUMNS, "raw lines")
@@ -110,8 +117,7 @@ def _rejection_reason() -> Column:
 
 def _number(lines: DataFrame, name: str) -> Column:
     """A numeric column without NaN, which Spark would take for greater than 0."""
-    is_floating = isinstance(lines.schema[name].dataType, (DoubleType, FloatType))
-    return finite(F.col(name)) if is_floating else F.col(name)
+    return F.col(name) if is_exact(lines, name) else finite(F.col(name))
 
 
 def _with_keys(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import exact_amount, ratio
-from holdfast.functions.dates import DateLike, next_midnight
+from holdfast.functions.arithmetic import decimal_part, is_exact, or_zero, ratio, remainder
+from holdfast.functions.dates import DateLike, midnight_tick, next_midnight
 from holdfast.limits import shuffle_partitions
 from holdfast.operators.activity import customer_activity
 from holdfast.operators.cadence import CADENCE_COLUMNS, with_cadence
@@ -19,6 +19,7 @@ from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.cleaning import ledger
 from holdfast.operators.joins import as_of_join, narrow_to_customers
 from holdfast.operators.lifetime import LIFETIME_COLUMNS, with_ages
+from holdfast.operators.skew import lookup
 from holdfast.operators.totals import daily_totals, monthly_totals
 from holdfast.sources.schema import SNAPSHOT_KEY, require_columns
 from holdfast.sources.workspace import materialize
@@ -33,7 +34,7 @@ FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *BASKET_MEANS, *CADENCE_COLUMNS, *ROLLING_
 
 _DISTINCT_FIGURES = ("orders", "products")
 _ALL_HISTORY_DAYS = 366 * 10_000
-_MIN_LINES_PER_TASK = 50_000
+_MIN_ACTIVITY_PER_TASK = 5_000
 
 
 def customer_features(
@@ -47,11 +48,18 @@ def customer_features(
     ``start`` and ``end`` choose the months; earlier history still counts. Basket and cadence figures cover the
     last ``lookback_days`` days, or all history if that is ``None`` or not positive.
     """
-    lines = ledger(transactions)
-    span, lookback = SalesSpan.of(lines), _lookback_ticks(lookback_days)
+    activity = materialize(customer_activity(ledger(transactions)), "activity")
+    return features_from_activity(activity, start, end, lookback_days)
+
+
+def features_from_activity(
+    activity: DataFrame, start: DateLike | None, end: DateLike | None, lookback_days: int | None
+) -> DataFrame:
+    """``customer_features`` from a stored ``customer_activity``, which is far smaller than its lines."""
+    span, lookback = SalesSpan.between(activity, "first_order", "last_line"), _lookback_ticks(lookback_days)
     # Activity is about to grow into a row per month, so its bytes understate the work ahead.
-    tasks = min(shuffle_partitions(lines.sparkSession), span.line_count // _MIN_LINES_PER_TASK + 1)
-    activity = materialize(customer_activity(lines), "activity").repartition(tasks, "customer_id")
+    tasks = min(shuffle_partitions(activity.sparkSession), span.line_count // _MIN_ACTIVITY_PER_TASK + 1)
+    activity = activity.repartition(tasks, "customer_id")
     return _finish(monthly_totals(_changes(activity, lookback), span.months(start, end)), activity, lookback)
 
 
@@ -63,16 +71,17 @@ def features_at(
 ) -> DataFrame:
     """Add the features as of 00:00 on each request's date. Requests with no purchase by then are left out."""
     require_columns(requests, ["customer_id", date_column], "requests")
-    lookback = _lookback_ticks(lookback_days)
-    lines = narrow_to_customers(ledger(transactions), requests, requests.count())
+    lookback, request_count = _lookback_ticks(lookback_days), requests.count()
+    lines = narrow_to_customers(ledger(transactions), requests, request_count)
     activity = materialize(customer_activity(lines), "activity").repartition("customer_id")
 
     asked = requests.select("customer_id", F.col(date_column).alias("snapshot_date")).dropna().distinct()
     totals = daily_totals(_changes(activity, lookback))
     found = as_of_join(asked, totals, "snapshot_date", "day", "totals").where(F.col("totals").isNotNull())
     features = _finish(found.select("snapshot_date", "totals.*"), activity, lookback)
-    answered = requests.join(features.withColumnRenamed("snapshot_date", date_column), ["customer_id", date_column])
-    return answered.select(*requests.columns, *FEATURE_COLUMNS)
+    features = features.withColumnRenamed("snapshot_date", date_column)
+    answered = lookup(requests, features, ["customer_id", date_column], F.struct("*"), request_count)
+    return answered.where(F.col("first_purchase").isNotNull()).select(*requests.columns, *FEATURE_COLUMNS)
 
 
 def _lookback_ticks(days: int | None) -> int:
@@ -80,8 +89,19 @@ def _lookback_ticks(days: int | None) -> int:
     return 2 * (days if days and days > 0 else _ALL_HISTORY_DAYS) + 1
 
 
+def _windows(lookback_ticks: int) -> list[tuple[str, int, tuple[str, ...]]]:
+    """The name, the length in ticks and the figures of each trailing window."""
+    rolling = [(f"last_{days}d", 2 * days, ("revenue", "orders")) for days in ROLLING_DAYS]
+    return [("lookback", lookback_ticks, ("orders", *BASKET_MEANS.values())), *rolling]
+
+
+def _floating_figures(activity: DataFrame) -> list[str]:
+    return [figure for figure in ("revenue", "items") if not is_exact(activity, figure)]
+
+
 def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
     """What activity adds to the lifetime totals and to each window, and what it takes out of the windows again."""
+    activity = activity.withColumns({figure: decimal_part(F.col(figure)) for figure in _floating_figures(activity)})
     tick, earlier = F.col("tick"), F.col("earlier_tick")
     entering = {
         "first_purchase": F.col("first_order"),
@@ -92,14 +112,12 @@ def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
         "unique_skus": F.col("new_products"),
     }
     steps = [(tick, entering)]
-    windows = [("lookback", lookback_ticks, ("orders", *BASKET_MEANS.values()))]
-    windows += [(f"last_{days}d", 2 * days, ("revenue", "orders")) for days in ROLLING_DAYS]
-    for window, length, figures in windows:
+    for window, length, figures in _windows(lookback_ticks):
         # An invoice that is still in the window from its earlier tick is counted anew only when that one leaves.
         handover = F.when(earlier + length > tick, earlier + length)
         taking_over, leaving = {}, {}
         for figure in figures:
-            name, value = f"{figure}_{window}", exact_amount(activity, figure)
+            name, value = f"{figure}_{window}", F.col(figure)
             entering[name], leaving[name] = value, -value
             if figure in _DISTINCT_FIGURES:
                 entering[name], taking_over[name] = F.when(handover.isNull(), value), value
@@ -112,7 +130,30 @@ def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
     return rows.where(F.col("at").isNotNull()).withColumn("day", next_midnight(F.col("at"))).drop("at")
 
 
+def _with_remainders(totals: DataFrame, activity: DataFrame, lookback_ticks: int) -> DataFrame:
+    """Add what the decimals left out of floating figures. Subtracting those again would not be exact, so the few
+    that there are get listed per customer and added up afresh for each window.
+    """
+    floating = _floating_figures(activity)
+    if not floating:
+        return totals
+    rests = activity.withColumns({name: remainder(F.col(name)) for name in floating}).dropna("all", subset=floating)
+    listed = rests.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("tick", *floating))).alias("rests"))
+
+    def completed(name: str, figure: str, length: int) -> Column:
+        now = midnight_tick(F.col("snapshot_date"))
+        within = F.filter("rests", lambda rest: (now - rest["tick"]).between(0, length - 1))
+        rest = F.aggregate(within[figure], F.lit(0.0), lambda so_far, amount: so_far + or_zero(amount))
+        return or_zero(F.col(name).cast("double")) + or_zero(rest)
+
+    sums = [(f"total_{figure}", figure, _lookback_ticks(None)) for figure in floating]
+    for window, length, figures in _windows(lookback_ticks):
+        sums += [(f"{figure}_{window}", figure, length) for figure in figures if figure in floating]
+    return totals.join(listed, "customer_id", "left").withColumns({each[0]: completed(*each) for each in sums})
+
+
 def _finish(totals: DataFrame, activity: DataFrame, lookback_ticks: int) -> DataFrame:
+    totals = _with_remainders(totals, activity, lookback_ticks)
     orders = F.col("orders_lookback")
     means = {name: ratio(f"{figure}_lookback", orders) for name, figure in BASKET_MEANS.items()}
     features = with_ages(with_cadence(totals, activity, lookback_ticks, orders)).withColumns(means)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +11,54 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import ratio
 from holdfast.operators.calendars import SalesSpan
 from holdfast.sources.schema import LINE_KEY, SNAPSHOT_KEY, require_columns
+from holdfast.sources.workspace import materialize
 
 DEFAULT_WINDOW_DAYS = 90
 
 
-def churn_labels(
-    snapshots: DataFrame,
-    transactions: DataFrame,
-    window_days: int = DEFAULT_WINDOW_DAYS,
-    span: SalesSpan | None = None,
-) -> DataFrame:
+@dataclass(frozen=True)
+class PurchaseDays:
+    """All that labels need of the lines, from one pass: each customer's distinct dates, which the calendar bounds."""
+
+    by_customer: DataFrame
+    span: SalesSpan
+
+    @classmethod
+    def of(cls, transactions: DataFrame) -> PurchaseDays:
+        require_columns(transactions, LINE_KEY, "transactions")
+        days = transactions.dropna(subset=LINE_KEY).select("customer_id", F.col("invoice_date").cast("date").alias("day"))
+        listed = days.distinct().groupBy("customer_id")
+        listed = listed.agg(F.collect_list("day").alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
+        stored = materialize(listed, "purchase_days")
+        return cls(stored.select("customer_id", F.col("days").alias("_days")), SalesSpan.between(stored, "first", "last"))
+
+    def is_observable(self, window_days: Column | int = DEFAULT_WINDOW_DAYS) -> Column:
+        """Whether the data reaches the end of a row's label window."""
+        return self.span.covers_days_after(F.col("snapshot_date"), window_days)
+
+    def label(self, snapshots: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+        others = [name for name in snapshots.columns if name != "churn_label"]
+        return self.with_next_purchase(snapshots).select(*others, self.churned(window_days).alias("churn_label"))
+
+    def with_next_purchase(self, snapshots: DataFrame) -> DataFrame:
+        require_columns(snapshots, SNAPSHOT_KEY, "snapshots")
+        next_purchase = F.array_min(F.filter("_days", lambda day: day > F.col("snapshot_date")))
+        joined = snapshots.join(self.by_customer, "customer_id", "left")
+        return joined.withColumn("days_to_next_purchase", F.datediff(next_purchase, "snapshot_date"))
+
+    def churned(self, window_days: Column | int) -> Column:
+        """The label of a row of ``with_next_purchase``."""
+        label = F.when(F.col("days_to_next_purchase") <= window_days, 0).otherwise(1)
+        return F.when(self.is_observable(window_days), label)
+
+
+def churn_labels(snapshots: DataFrame, transactions: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Add ``churn_label`` to rows keyed by customer and snapshot date, which need not be a month-end.
 
     The label is 1 without a purchase dated 1 to ``window_days`` days after the snapshot, else 0. It is null for
     everyone while that window reaches past the data, since labelling only those seen buying would bias the rate.
-    Pass the ``span`` of the transactions if it is known, to save a scan.
     """
-    sales = _dated_sales(transactions)
-    label = _label(span or SalesSpan.of(sales), window_days)
-    return _with_days_to_next_purchase(snapshots, sales).select(*_others(snapshots), label.alias("churn_label"))
+    return PurchaseDays.of(transactions).label(snapshots, window_days)
 
 
 def active_only(snapshots: DataFrame, activity_column: str = "total_orders") -> DataFrame:
@@ -37,45 +67,14 @@ def active_only(snapshots: DataFrame, activity_column: str = "total_orders") ->
     return snapshots.where(F.col(activity_column) > 0)
 
 
-def churn_rates_by_window(
-    snapshots: DataFrame, transactions: DataFrame, windows: Sequence[int], span: SalesSpan | None = None
-) -> DataFrame:
+def churn_rates_by_window(snapshots: DataFrame, transactions: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Customers, churned customers and churn rate of each snapshot under several window lengths, in one pass."""
-    sales = _dated_sales(transactions)
-    label = _label(span or SalesSpan.of(sales), F.col("window_days"))
+    purchases = PurchaseDays.of(transactions)
+    label = purchases.churned(F.col("window_days"))
     return (
-        _with_days_to_next_purchase(snapshots, sales)
+        purchases.with_next_purchase(snapshots)
         .withColumn("window_days", F.explode(F.lit(list(windows))))
         .groupBy("snapshot_date", "window_days")
         .agg(F.count("*").alias("customer_count"), F.sum(label).alias("churned_count"))
         .withColumn("churn_rate", ratio("churned_count", "customer_count"))
     )
-
-
-def _others(snapshots: DataFrame) -> list[str]:
-    return [name for name in snapshots.columns if name != "churn_label"]
-
-
-def _dated_sales(transactions: DataFrame) -> DataFrame:
-    require_columns(transactions, LINE_KEY, "transactions")
-    return transactions.select(*LINE_KEY).dropna()
-
-
-def _with_days_to_next_purchase(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
-    """A customer's lines shrink to one list of distinct dates, which the calendar bounds, so the join is one-to-one."""
-    require_columns(snapshots, SNAPSHOT_KEY, "snapshots")
-    purchase_dates = (
-        sales.select("customer_id", F.col("invoice_date").cast("date").alias("day"))
-        .distinct()
-        .groupBy("customer_id")
-        .agg(F.collect_list("day").alias("purchase_dates"))
-    )
-    next_purchase = F.array_min(F.filter("purchase_dates", lambda day: day > F.col("snapshot_date")))
-    return snapshots.join(purchase_dates, "customer_id", "left").withColumn(
-        "days_to_next_purchase", F.datediff(next_purchase, "snapshot_date")
-    )
-
-
-def _label(span: SalesSpan, window_days: Column | int) -> Column:
-    label = F.when(F.col("days_to_next_purchase") <= window_days, 0).otherwise(1)
-    return F.when(span.covers_days_after(F.col("snapshot_date"), window_days), label)

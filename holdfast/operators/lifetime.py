@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import or_zero
+from holdfast.functions.arithmetic import or_zero, summing
 from holdfast.functions.dates import DateLike, first_seen_on, whole_days
 from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.cleaning import ledger
@@ -39,7 +39,7 @@ def lifetime_features(
     lines = ledger(transactions)
     changes = lifetime_changes(lines)
     if count_products:
-        firsts = new_products(lines).withColumn("day", first_seen_on(F.col("invoice_date"))).drop("invoice_date")
+        firsts = _new_products(lines).withColumn("day", first_seen_on(F.col("invoice_date"))).drop("invoice_date")
         changes = changes.unionByName(firsts, allowMissingColumns=True)
         changes = changes.withColumn("unique_skus", or_zero("unique_skus"))
     panel = with_ages(monthly_totals(changes, SalesSpan.of(lines).months(start, end)))
@@ -61,7 +61,7 @@ def lifetime_changes(lines: DataFrame, counts_from: Callable[[Column], Column] =
     return changes.withColumn("day", counts_from(moment)).drop("invoice_date")
 
 
-def new_products(lines: DataFrame) -> DataFrame:
+def _new_products(lines: DataFrame) -> DataFrame:
     """When each customer first bought each product. In a table without product codes every line counts as one."""
     if "stock_code" in lines.columns:
         return _first_bought(lines, "stock_code", "unique_skus")
@@ -84,7 +84,7 @@ def order_rollup(transactions: DataFrame) -> DataFrame:
     products = F.count_distinct("stock_code") if "stock_code" in lines.columns else F.count("*")
     return lines.groupBy("customer_id", "invoice_no").agg(
         F.min("invoice_date").alias("order_date"),
-        F.sum("total_price").alias("order_revenue"),
+        summing(lines, "total_price")("total_price").alias("order_revenue"),
         F.sum("quantity").alias("order_items"),
         products.alias("order_unique_skus"),
         F.count("*").alias("line_count"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,45 +116,54 @@ def estimated_rank_bands(
     measures: Mapping[str, Column],
     tie_break: Column,
     borders: Sequence[Position],
-    probe_rows: int,
+    rank_error: float,
 ) -> DataFrame:
-    """``rank_bands`` with borders estimated from about ``probe_rows`` rows of each group, chosen by hash.
+    """``rank_bands`` of a stored frame, with borders that are off by at most the share ``rank_error`` of their group.
 
-    Every row gets a band, and groups no larger than the probe are banded exactly. The chance that a border is off by
-    more than a share ``e`` of its group is below ``2 exp(-2 e² probe_rows)`` (Dvoretzky-Kiefer-Wolfowitz).
+    Each task sorts the rows that it reads and keeps every s-th, which sums them up to within s ranks. The summaries
+    are merged by ranking them together, and s is chosen so that their errors add up to less than the bound. As they
+    hold whole sort keys, the bound holds inside masses of ties too. A small group has s = 1, and exact borders.
     """
     grouped = frame.withColumn("_group", _group_key(by))
-    sizes = materialize(grouped.groupBy("_group").agg(F.count("*").alias("group_rows")), "group_sizes")
-    groups = sizes.count()
-    draw = F.xxhash64(tie_break) / 2.0**64 + 0.5
-    probe = grouped.join(broadcast_if_small(sizes, groups), "_group").where(draw * F.col("group_rows") <= probe_rows)
-    keys = {name: _sort_key(measure, tie_break) for name, measure in measures.items()}
-    probes = probe.groupBy("_group", "group_rows").agg(
-        *(F.sort_array(F.collect_list(key)).alias(name) for name, key in keys.items())
+    counts = materialize(grouped.groupBy("_group").agg(F.count("*").alias("group_rows")), "group_sizes")
+    groups, largest = counts.agg(F.count("*"), or_zero(F.max("group_rows"))).first()
+    tasks = shuffle_partitions(frame.sparkSession)
+    stride_share = rank_error / (tasks + 2)
+    stride = F.greatest(F.floor(F.col("group_rows") * stride_share), F.lit(1))
+    summary = (
+        _stacked(grouped, measures, tie_break)
+        .join(broadcast_if_small(counts.toDF("_of", "group_rows"), groups), F.col("_group.group") == F.col("_of"))
+        .coalesce(tasks)
+        .sortWithinPartitions(F.xxhash64("_group"), "level", "key")
+        .where(F.monotonically_increasing_id() % stride == 0)
+        .select("_group", "level", "key")
     )
-    cuts = probes.withColumns(
-        {
-            name: F.array(*(F.element_at(name, border.rank(F.size(name)).cast("int")) for border in borders))
-            for name in keys
-        }
-    )
-    return _bands_from_cuts(grouped, broadcast_if_small(cuts, groups), keys, len(borders))
+    sizes = GroupSizes(groups * len(measures), min(largest, round(2 / stride_share) + tasks))
+    cuts = _cuts(_select(materialize(summary, "summary"), borders, sizes), list(measures)).drop("group_rows")
+    return _bands_from_cuts(grouped, cuts.join(counts, "_group"), groups, measures, tie_break, len(borders))
+
+
+def values_at(
+    frame: DataFrame, value: Column, positions: Sequence[Position], by: Sequence[str], sizes: GroupSizes | None = None
+) -> DataFrame:
+    """Per group with values: their number in ``group_rows``, and the exact ``values`` at some ascending positions."""
+    number = value.cast("double")
+    rows = frame.select(_group_key(by).alias("_group"), number.alias("level"), number.alias("key")).dropna()
+    found = _select(rows, positions, sizes or GroupSizes.of(frame, by))
+    return found.select(*(F.col("_group")[name].alias(name) for name in by), "group_rows", F.col("keys").alias("values"))
 
 
 def quantiles(frame: DataFrame, value: Column, fractions: Mapping[str, Fraction], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles: one row per group with values, one double column per fraction."""
-    values = frame.select(_group_key(by).alias("_group"), value.cast("double").alias("_value")).dropna()
     positions = [position for fraction in fractions.values() for position in _neighbours(fraction)]
-    found = _select(values, F.col("_value"), F.col("_value"), positions, GroupSizes.of(frame, by))
 
     def interpolate(index: int, fraction: Fraction) -> Column:
-        below, above = F.col("keys")[2 * index], F.col("keys")[2 * index + 1]
+        below, above = F.col("values")[2 * index], F.col("values")[2 * index + 1]
         weight = (F.col("group_rows") - 1) * fraction.numerator % fraction.denominator / fraction.denominator
         return below + (above - below) * weight
 
-    return found.select(
-        *(F.col("_group")[name].alias(name) for name in by),
-        *(interpolate(index, fraction).alias(name) for index, (name, fraction) in enumerate(fractions.items())),
+    return values_at(frame, value, positions, by).select(
+        *by, *(interpolate(index, fraction).alias(name) for index, (name, fraction) in enumerate(fractions.items()))
     )
 
 
@@ -210,52 +221,53 @@ def _level(frame: DataFrame, value: Column, tie_break: Column) -> Column:
     return value + F.conv(leading_bytes, 16, 10).cast("long") / 256.0**_LEVEL_BYTES
 
 
-def _select(
-    grouped: DataFrame, key: Column, level: Column, positions: Sequence[Position], sizes: GroupSizes
-) -> DataFrame:
+def _stacked(grouped: DataFrame, measures: Mapping[str, Column], tie_break: Column) -> DataFrame:
+    """Each row once per measure, in a ``_group`` of that measure's own, so that one pass serves all measures.
+
+    They may differ in type, so ``key`` has a field for each, of which one is filled.
+    """
+
+    def row(chosen: str) -> Column:
+        values = (F.when(F.lit(name == chosen), measure).alias(name) for name, measure in measures.items())
+        return F.struct(
+            F.struct(F.col("_group").alias("group"), F.lit(chosen).alias("measure")).alias("_group"),
+            _level(grouped, measures[chosen], tie_break).alias("level"),
+            F.struct(*values, tie_break.alias("_tie_break")).alias("key"),
+        )
+
+    return grouped.select(F.inline(F.array(*map(row, measures))))
+
+
+def _select(rows: DataFrame, positions: Sequence[Position], sizes: GroupSizes) -> DataFrame:
     """Per ``_group``: its ``group_rows``, and ``keys``, the values of ``key`` found at the given positions."""
-    brackets = broadcast_if_small(_brackets(grouped, level, positions), sizes.groups * len(positions))
-    each_position = F.explode(F.lit(list(range(len(positions)))))
-    rows = grouped.select("_group", level.alias("level"), key.alias("key")).withColumn("position", each_position)
-    # Rows above a bracket cannot affect its rank. Rows below it merge, before the shuffle, into one null key.
+    level, indexes = F.col("level"), range(len(positions))
+    lows, highs = ([F.col("edges")[2 * index + side] for index in indexes] for side in (0, 1))
+    opened, closed = sum((level >= low).cast("int") for low in lows), _count_exceeded(level, highs)
+    # The rows between two brackets need only be counted, so they merge before the shuffle, under a null key.
     candidates = (
-        rows.join(brackets, ["_group", "position"])
-        .where(F.col("level") <= F.col("high"))
-        .withColumn("key", F.when(F.col("level") >= F.col("low"), F.col("key")))
-        .groupBy("_group", "position", "group_rows", "rank", "key")
+        rows.join(broadcast_if_small(_brackets(rows, positions), sizes.groups), "_group")
+        .groupBy("_group", "group_rows", (opened + closed).alias("zone"), F.when(opened > closed, rows.key).alias("key"))
         .count()
     )
-    counted = running_totals(candidates, ["_group", "position"], [F.col("key")], ["count"], sizes.largest)
-    hits = counted.where(F.col("rank").between(F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far")))
-    keys = F.when(F.count("key") == len(positions), F.sort_array(F.collect_list(F.struct("position", "key")))["key"])
-    return hits.groupBy("_group", "group_rows").agg(
-        keys.otherwise(F.raise_error("A rank lies outside the error bound of the quantile sketch")).alias("keys")
-    )
+    counted = running_totals(candidates, ["_group"], [F.col("zone"), F.col("key")], ["count"], sizes.largest)
+    first, last = F.col("count_so_far") - F.col("count") + 1, F.col("count_so_far")
+    holds = [position.rank(F.col("group_rows")).between(first, last) for position in positions]
+    missed = F.raise_error("A rank lies outside the error bound of the quantile sketch")
+    keys = F.array(*(F.coalesce(F.max(F.when(held, F.col("key"))), missed) for held in holds))
+    return counted.where(reduce(or_, holds)).groupBy("_group", "group_rows").agg(keys.alias("keys"))
 
 
-def _brackets(grouped: DataFrame, level: Column, positions: Sequence[Position]) -> DataFrame:
-    """Per group and position: the exact ``rank`` wanted, and levels ``low`` and ``high`` that enclose it."""
-    edges = [
+def _brackets(rows: DataFrame, positions: Sequence[Position]) -> DataFrame:
+    """Per group: its ``group_rows``, and ``edges``, a low and a high level around each position."""
+    shares = [
         min(1.0, max(0.0, float(position.fraction) + margin))
         for position in positions
         for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)
     ]
-    sketches = grouped.groupBy("_group").agg(
-        F.count("*").alias("group_rows"),
-        F.percentile_approx(level, edges, _SKETCH_ACCURACY).alias("edges"),
-    )
-    # In a small group the margin is less than a few rows, so its bracket stays open.
-    is_large = F.col("group_rows") > 2 * _SKETCH_ACCURACY
-    brackets = [
-        F.struct(
-            F.lit(index).alias("position"),
-            position.rank(F.col("group_rows")).alias("rank"),
-            F.when(is_large, F.col("edges")[2 * index]).otherwise(float("-inf")).alias("low"),
-            F.when(is_large, F.col("edges")[2 * index + 1]).otherwise(float("inf")).alias("high"),
-        )
-        for index, position in enumerate(positions)
-    ]
-    return sketches.select("_group", "group_rows", F.inline(F.array(*brackets)))
+    # In a small group the margin is less than a few rows, so its brackets stay open.
+    sketched = F.when(F.count("*") > 2 * _SKETCH_ACCURACY, F.percentile_approx("level", shares, _SKETCH_ACCURACY))
+    edges = sketched.otherwise(F.lit([float("-inf"), float("inf")] * len(positions)))
+    return rows.groupBy("_group").agg(F.count("*").alias("group_rows"), edges.alias("edges"))
 
 
 def _bands_by_selection(
@@ -268,19 +280,25 @@ def _bands_by_selection(
 ) -> DataFrame:
     """Find the rows that sit on the borders and compare all rows with them, without shuffling the frame."""
     grouped = frame.withColumn("_group", _group_key(by))
-    keys = {name: _sort_key(measure, tie_break) for name, measure in measures.items()}
-    cuts = None
-    for name, measure in measures.items():
-        level = _level(frame, measure, tie_break)
-        found = _select(grouped, keys[name], level, borders, sizes).withColumnRenamed("keys", name)
-        cuts = found if cuts is None else cuts.join(found, ["_group", "group_rows"])
-    return _bands_from_cuts(grouped, broadcast_if_small(materialize(cuts, "cuts"), sizes.groups), keys, len(borders))
-
-
-def _bands_from_cuts(grouped: DataFrame, cuts: DataFrame, keys: Mapping[str, Column], border_count: int) -> DataFrame:
-    bands = {
-        name: _count_exceeded(key, [F.col(f"_{name}_cuts")[index] for index in range(border_count)])
-        for name, key in keys.items()
-    }
-    hidden = {name: f"_{name}_cuts" for name in keys}
-    return grouped.join(cuts.withColumnsRenamed(hidden), "_group").withColumns(bands).drop("_group", *hidden.values())
+    stacked_sizes = GroupSizes(sizes.groups * len(measures), sizes.largest)
+    cuts = _cuts(_select(_stacked(grouped, measures, tie_break), borders, stacked_sizes), list(measures))
+    return _bands_from_cuts(grouped, cuts, sizes.groups, measures, tie_break, len(borders))
+
+
+def _cuts(found: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The keys selected from ``_stacked`` rows, side by side in one row per group."""
+    keys = [F.max(F.when(F.col("_group.measure") == name, F.col("keys"))).alias(f"_{name}_cuts") for name in measures]
+    return found.groupBy(F.col("_group.group").alias("_group")).agg(F.max("group_rows").alias("group_rows"), *keys)
+
+
+def _bands_from_cuts(
+    grouped: DataFrame, cuts: DataFrame, groups: int, measures: Mapping[str, Column], tie_break: Column, borders: int
+) -> DataFrame:
+    def band(name: str) -> Column:
+        keys = (F.col(f"_{name}_cuts")[index] for index in range(borders))
+        own_key = _sort_key(measures[name], tie_break)
+        return _count_exceeded(own_key, [_sort_key(key[name], key["_tie_break"]) for key in keys])
+
+    joined = grouped.join(broadcast_if_small(materialize(cuts, "cuts"), groups), "_group")
+    banded = joined.withColumns({name: band(name) for name in measures})
+    return banded.drop("_group", *(f"_{name}_cuts" for name in measures))

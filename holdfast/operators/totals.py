@@ -6,9 +6,10 @@ merged per period before any window runs, so even the largest customer is down t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import summing
 from holdfast.functions.dates import month_end, month_number
 
 # Totals that are not sums.
@@ -39,12 +40,18 @@ def monthly_totals(changes: DataFrame, months: range) -> DataFrame:
     )
 
 
+def _total(changes: DataFrame, name: str, over: WindowSpec | None = None) -> Column:
+    if name not in _EXTREMES:
+        return summing(changes, name)(name, over)
+    return _EXTREMES[name](name) if over is None else _EXTREMES[name](name).over(over)
+
+
 def _merge(changes: DataFrame, *keys: str) -> DataFrame:
     totals = [name for name in changes.columns if name not in keys]
-    return changes.groupBy(*keys).agg(*(_EXTREMES.get(name, F.sum)(name).alias(name) for name in totals))
+    return changes.groupBy(*keys).agg(*(_total(changes, name).alias(name) for name in totals))
 
 
 def _accumulate(changes: DataFrame, period: str) -> DataFrame:
     merged = _merge(changes, "customer_id", period)
     so_far = Window.partitionBy("customer_id").orderBy(period).rowsBetween(Window.unboundedPreceding, 0)
-    return merged.withColumns({name: _EXTREMES.get(name, F.sum)(name).over(so_far) for name in merged.columns[2:]})
+    return merged.withColumns({name: _total(merged, name, so_far) for name in merged.columns[2:]})

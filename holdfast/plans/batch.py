@@ -15,6 +15,7 @@ from holdfast.operators.labels import DEFAULT_WINDOW_DAYS
 from holdfast.operators.profiling import stack
 from holdfast.plans import ingestion, stages
 from holdfast.sources import files
+from holdfast.sources.exports import export_signature
 from holdfast.sources.tables import is_complete, read_table
 
 log = logging.getLogger(__name__)
@@ -62,11 +63,11 @@ def run_batch(
 ) -> BatchResult:
     """Run the stages in order, each on the stored tables of the earlier ones. The first failure ends the run.
 
-    With ``resume``, stages that an earlier attempt finished for the same export and settings are kept as they are.
+    With ``resume``, stages that an earlier attempt finished are kept, unless the export or the settings have changed.
     """
     if stop_after not in OUTPUTS:
         raise ValueError(f"No stage is named {stop_after!r}; choose from {', '.join(OUTPUTS)}")
-    run = {"export": export, **asdict(settings)}
+    run = {"export": export, "export_signature": export_signature(spark, export), **asdict(settings)}
     reusable = _finished_stages(spark, folder, run) if resume else []
     builders = _stage_builders(spark, export, folder, settings)
 
@@ -96,7 +97,7 @@ def _stage_builders(
         "labeled": lambda done, path: stages.build_labels(
             spark, done["transactions"], done["features"], path, settings.window_days
         ),
-        "segments": lambda done, path: stages.build_segments(spark, done["transactions"], path),
+        "segments": lambda done, path: stages.segment_features(spark, done["features"], path),
         "scores": lambda done, path: stages.build_scores(
             spark, done["labeled"], path, report, done["segments"], settings.cutoff, settings.trees
         ),
@@ -113,7 +114,7 @@ def _record_progress(spark: SparkSession, folder: str, run: dict, finished: list
 
 def _finished_stages(spark: SparkSession, folder: str, run: dict) -> list[str]:
     """The leading stages that are on record as finished for this run and whose tables are still whole."""
-    progress = json.loads(files.read_text(spark, f"{folder}/{_PROGRESS_FILE}", if_absent="") or "{}")
+    progress = json.loads(files.read_marker(spark, f"{folder}/{_PROGRESS_FILE}") or "{}")
     finished = []
     for name in progress["finished"] if progress.get("run") == run else ():
         if not is_complete(spark, output_path(folder, name)):

@@ -14,18 +14,17 @@ from pyspark.sql import functions as F
 from holdfast.functions.dates import DateLike
 from holdfast.model.classifiers import ChurnModel
 from holdfast.model.training import TrainingRun, train
-from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.campaigns import campaign_actions
-from holdfast.operators.cleaning import ledger
 from holdfast.operators.decisions import churn_decisions
 from holdfast.operators.features import DEFAULT_LOOKBACK_DAYS, customer_features
-from holdfast.operators.labels import DEFAULT_WINDOW_DAYS, active_only, churn_labels
+from holdfast.operators.labels import DEFAULT_WINDOW_DAYS, PurchaseDays, active_only
 from holdfast.operators.profiling import table_summary
-from holdfast.operators.segments import rfm_segments
+from holdfast.operators.segments import rfm_segments, segments_from_features
 from holdfast.operators.snapshots import at_snapshot, target_list
 from holdfast.sources import files
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present, require_columns
-from holdfast.sources.tables import Table, load, write_ordered, write_table
+from holdfast.sources.tables import Table, load, without_empty_text, write_history, write_ordered, write_table
+from holdfast.sources.workspace import releasing_tables
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +32,7 @@ log = logging.getLogger(__name__)
 _SCORE_CONTEXT = ("churn_label", "churn_probability", "total_revenue", "total_orders", "recency_days", "tenure_days")
 
 
+@releasing_tables()
 def build_features(
     spark: SparkSession,
     transactions: Table,
@@ -46,6 +46,7 @@ def build_features(
     return report_counts(write_table(features, output), output)
 
 
+@releasing_tables()
 def build_labels(
     spark: SparkSession,
     transactions: Table,
@@ -55,16 +56,16 @@ def build_labels(
     active_by: str | None = None,
 ) -> DataFrame:
     """Write the features with their churn labels, optionally only the rows with a positive ``active_by`` count."""
-    lines = ledger(load(spark, transactions))
-    span = SalesSpan.of(lines)
-    if span.last is None:
+    purchases = PurchaseDays.of(load(spark, transactions))
+    if purchases.span.last is None:
         raise ValueError("No transaction has a valid date, so no label can be observed")
-    log.info("Last purchase date: %s", span.last)
+    log.info("Last purchase date: %s", purchases.span.last)
     snapshots = _keyed(load(spark, features), "features")
-    labeled = churn_labels(active_only(snapshots, active_by) if active_by else snapshots, lines, window_days, span)
+    labeled = purchases.label(active_only(snapshots, active_by) if active_by else snapshots, window_days)
     return report_counts(write_table(labeled, output), output)
 
 
+@releasing_tables()
 def build_segments(
     spark: SparkSession, transactions: Table, output: str, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
@@ -73,6 +74,14 @@ def build_segments(
     return report_counts(write_ordered(segments, output, "snapshot_date", "customer_id"), output)
 
 
+@releasing_tables()
+def segment_features(spark: SparkSession, features: Table, output: str) -> DataFrame:
+    """``build_segments`` from a feature table, without reading the lines again."""
+    segments = segments_from_features(_keyed(load(spark, features), "features"))
+    return report_counts(write_ordered(segments, output, "snapshot_date", "customer_id"), output)
+
+
+@releasing_tables()
 def train_model(
     spark: SparkSession,
     labeled: Table,
@@ -90,15 +99,20 @@ def train_model(
     return run
 
 
+@releasing_tables()
 def apply_model(
     spark: SparkSession, model: ChurnModel | str, features: Table, output: str, segments: Table | None = None
 ) -> DataFrame:
     """Write scores and decisions for every feature row, using a trained model or the folder of a saved one."""
     model = ChurnModel.load(spark, model) if isinstance(model, str) else model
-    scored = model.score(_keyed(load(spark, features), "features"))
-    scores = scored.select(*SNAPSHOT_KEY, *present(scored, _SCORE_CONTEXT))
-    decided = churn_decisions(scores, None if segments is None else load(spark, segments), costly=True)
-    return write_table(decided, output, partition_by=["snapshot_date"])
+    decided = decided_scores(model, load(spark, features), None if segments is None else load(spark, segments))
+    return write_history(decided, output)
+
+
+def decided_scores(model: ChurnModel, features: DataFrame, segments: DataFrame | None) -> DataFrame:
+    """The rows that ``apply_model`` writes."""
+    scored = model.score(_keyed(features, "features"))
+    return churn_decisions(scored.select(*SNAPSHOT_KEY, *present(scored, _SCORE_CONTEXT)), segments, costly=True)
 
 
 def build_scores(
@@ -116,12 +130,18 @@ def build_scores(
     return apply_model(spark, run.winner, rows, output, segments)
 
 
+@releasing_tables()
 def build_actions(
     spark: SparkSession, scores: Table, output: str, only_flagged: bool = False, only_action_list: bool = False
 ) -> DataFrame:
     """Write the campaign action history."""
     actions = campaign_actions(load(spark, scores), only_flagged, only_action_list)
-    return write_table(actions, output, partition_by=["snapshot_date"])
+    return write_history(actions, output)
+
+
+def export_history(spark: SparkSession, history: Table, output: str) -> DataFrame:
+    """Write a whole score or action history in snapshot order, for another tool."""
+    return write_ordered(without_empty_text(load(spark, history)), output, "snapshot_date")
 
 
 def extract_snapshot(spark: SparkSession, history: Table, output: str, snapshot: DateLike | None = None) -> DataFrame:

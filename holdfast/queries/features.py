@@ -8,7 +8,7 @@ from holdfast.functions.dates import DateLike
 from holdfast.operators import labels, lifetime, profiling
 from holdfast.operators.features import customer_features as monthly_features
 from holdfast.operators.features import features_at
-from holdfast.operators.segments import rfm_segments
+from holdfast.operators.segments import segments_from_features
 from holdfast.plans.stages import build_features, build_labels
 from holdfast.queries.inputs import sales, source
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles
@@ -81,6 +81,6 @@ def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             "transactions": purchases,
             "features": features,
             "labeled": labels.churn_labels(features, purchases),
-            "segments": rfm_segments(purchases),
+            "segments": segments_from_features(features),
         }
     )

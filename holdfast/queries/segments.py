@@ -26,7 +26,7 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments at the latest month-end from an order table with its own column names, valued in whole cents."""
-    orders = source(spark, data_dir, "orders").withColumn("amount", F.col("o_totalprice").try_cast("decimal(38,2)"))
+    orders = source(spark, data_dir, "orders").withColumn("amount", F.round("o_totalprice", 2))
     scored = segments.rfm_snapshot(
         orders,
         customer_column="o_custkey",

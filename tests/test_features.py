@@ -110,3 +110,18 @@ def test_the_activity_filter_takes_its_column_as_an_argument(spark):
 def test_the_label_job_fails_without_a_dated_purchase(spark, shop, tmp_path):
     with pytest.raises(ValueError, match="valid date"):
         build_labels(spark, sales(spark), lifetime_features(shop), str(tmp_path))
+
+
+def test_extreme_amounts_give_their_true_sums_and_leave_no_trace_in_later_windows(spark):
+    prices = [(1, 1e31), (1, 3e29), (2, 1e-9), (3, 9e29), (3, 9e29)]
+    january = [(who, str(at), f"2024-01-1{at}", "X", price) for at, (who, price) in enumerate(prices)]
+    lines = sales(spark, *january, (1, "later", "2024-03-10", "X", 0.1))
+    features = customer_features(lines)
+    true_sums = pytest.approx({1: 1.03e31, 2: 1e-9, 3: 1.8e30}, rel=1e-12, abs=0)
+    for table, figure in ((lifetime_features(lines), "total_revenue"), (features, "revenue_last_30d")):
+        assert dict(rows_of(table.where(F.month("snapshot_date") == 1), "customer_id", figure)) == true_sums
+    march = _row(features, "2024-03-31")
+    assert (march["total_revenue"], march["revenue_last_30d"]) == (pytest.approx(1.03e31), 0.1)
+
+    huge_quantity = lines.where("customer_id = 2").withColumn("quantity", F.lit(1e31))
+    assert _row(customer_features(huge_quantity), "2024-01-31", customer=2)["avg_items_per_order"] == 1e31

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.kpis import views
 from holdfast.kpis.sales import sales_kpis
+from holdfast.kpis.selection import Period
 from holdfast.operators.activity import customer_activity
 from holdfast.operators.cleaning import ledger
 from holdfast.operators.decisions import churn_decisions
 from holdfast.operators.joins import heavy_customers, narrow_to_customers, salted_left_join
 from holdfast.operators.snapshots import at_snapshot
-from holdfast.queries import inputs
+from holdfast.queries import features, inputs, models, segments
 from holdfast.sources.tables import in_order, write_table
 
 
@@ -22,6 +24,27 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def scans_of(spark, configure):
+    """How often the jobs that an action runs read the table whose path ends in a name."""
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    def count(name: str, action) -> int:
+        first = last_execution() + 1
+        action().write.format("noop").mode("overwrite").save()
+        graphs = [history.planGraph(execution).allNodes() for execution in range(first, last_execution())]
+        nodes = [graph.apply(at) for graph in graphs for at in range(graph.size())]
+        return sum(node.name().startswith("Scan") and f"/{name}]" in node.desc() for node in nodes)
+
+    return count
+
+
 @pytest.fixture
 def wholesale(spark, configure):
     """30,000 invoices of one customer within ten days, and no merging of small shuffle partitions."""
@@ -45,6 +68,23 @@ def test_filters_and_the_choice_of_columns_reach_the_scan(spark, small_tables, p
     assert "description" not in plan
 
 
+@pytest.mark.parametrize(("query", "scans"), [(features.customer_features, 2), (models.churn_scores, 3)])
+def test_the_lines_are_read_only_a_few_times(spark, small_tables, scans_of, query, scans):
+    assert scans_of("invoice_lines.parquet", lambda: query(spark, small_tables)) == scans
+
+
+def test_huge_snapshots_are_ranked_by_all_measures_in_the_same_passes(spark, small_tables, configure, scans_of):
+    configure({"spark.holdfast.maxRowsPerTask": 5})
+    assert scans_of("unranked", lambda: segments.rfm_segments(spark, small_tables)) == 4
+
+
+def test_a_view_reads_only_its_period_and_prunes_its_ranking_before_the_shuffle(spark, small_tables, plan_of):
+    view = views.single_view(spark, Period("2024-01-05", "2024-01-14"), top_n=3)
+    plan = plan_of(views.top_countries(inputs.sales(spark, small_tables), view))
+    assert "GreaterThanOrEqual(invoice_date,2024-01-05" in plan and "LessThan(invoice_date,2024-01-15" in plan
+    assert "3, Partial" in plan
+
+
 def test_one_snapshot_of_a_stored_history_is_one_partition(spark, small_tables, tmp_path, plan_of):
     history = write_table(inputs.outside_scores(spark, small_tables), str(tmp_path), partition_by=["snapshot_date"])
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan_of(at_snapshot(history))

@@ -96,12 +96,12 @@ def test_running_totals_equal_a_sequential_sum(table, groups, either_plan):
     assert_same_rows(rows_of(summed, "name", "id", "weight_so_far", "weight_total"), expected)
 
 
-def test_estimated_bands_keep_every_row_and_stay_near_the_exact_ones(table, groups):
-    banded = estimated_rank_bands(table, ["name"], {"band": F.col("value")}, F.col("id"), BORDERS[:3], probe_rows=5_000)
+def test_estimated_bands_keep_every_row_and_stay_within_their_error(table, groups):
+    banded = estimated_rank_bands(table, ["name"], {"band": F.col("value")}, F.col("id"), BORDERS[:3], rank_error=0.005)
     bands = {(name, key): band for name, key, band in rows_of(banded, "name", "id", "band")}
     assert len(bands) == table.count()
     for name, part in groups.items():
-        slack = 0.03 * len(part) if len(part) > 5_000 else 0
+        slack = int(0.005 * len(part))
         found = [bands[name, key] for _, key in part]
         assert found == sorted(found)
         for rank, band in enumerate(found, 1):
