@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from holdfast.model.classifiers import DEFAULT_TREES
-from holdfast.plans import batch, ingestion, kpi_tables, report_model, stages
+from holdfast.plans import batch, closing, customer_pages, ingestion, kpi_tables, report_model, stages
 from holdfast.session import build_session
 from holdfast.streaming import jobs
 
@@ -35,6 +35,8 @@ _OPTIONS = {
     "only-flagged": {"action": "store_true", "help": "keep only customers flagged for churn"},
     "only-action-list": {"action": "store_true", "help": "keep only customers on the top list"},
     "snapshot": {"help": "the snapshot date (default: the latest)"},
+    "selected": {"help": "the date as of which customers are shown (default: the latest snapshot)"},
+    "customers": {"help": "a table with the customer_id of those to publish (default: everyone)"},
     "top-n": {"type": int, "help": "length of the country and product rankings (default 10)"},
     "keep": {"choices": _STREAMS, "required": True, "help": "the table to keep current"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute' (default: catch up and end)"},
@@ -58,6 +60,16 @@ def _run(
     result.inventory().show(truncate=False)
 
 
+def _open_books(spark: SparkSession, transactions: str, folder: str) -> None:
+    """Train a model and store the histories to which each close adds a month."""
+    closing.RetentionBooks(spark, folder).open(transactions)
+
+
+def _close_month(spark: SparkSession, transactions: str, folder: str, month: str) -> None:
+    """Add the month that a date lies in to the stored histories, leaving earlier decisions as they are."""
+    closing.RetentionBooks(spark, folder).close(transactions, month)
+
+
 def _report_model(spark: SparkSession, transactions: str, scores: str, folder: str) -> None:
     """Write the report's facts and dimensions, and show how they fit together."""
     report_model.refresh_report_model(spark, transactions, scores, folder).show(truncate=False)
@@ -86,9 +98,12 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", **_OPTIONS[option])
 
     command("run", _run, "export folder", "lookback-days window-days cutoff trees resume stop-after")
+    command("open", _open_books, "transactions folder")
+    command("close", _close_month, "transactions folder month")
     command("clean", ingestion.build_transactions, "export output")
     command("quarantine", ingestion.build_quarantine, "export output")
     command("ingest", ingestion.ingest_landing, "folder output refused_output")
+    command("reconcile", ingestion.reconcile_landing, "folder output quarantine_output")
     command("features", stages.build_features, "transactions output", "start end lookback-days")
     command("labels", stages.build_labels, "transactions features output", "window-days active-by")
     command("segments", stages.build_segments, "transactions output", "start end")
@@ -96,9 +111,11 @@ def _parser() -> argparse.ArgumentParser:
     command("train", stages.train_model, "labeled report", "model-folder cutoff trees")
     command("apply", stages.apply_model, "model features output", "segments")
     command("actions", stages.build_actions, "scores output", "only-flagged only-action-list")
+    command("export", stages.export_history, "history output")
     command("extract", stages.extract_snapshot, "history output", "snapshot")
     command("targets", stages.extract_targets, "scores output", "snapshot")
     command("report-model", _report_model, "transactions scores folder")
     command("kpis", kpi_tables.publish_kpis, "transactions scores actions folder", "start end snapshot top-n")
+    command("customers", customer_pages.publish_customer_pages, "transactions scores folder", "selected customers")
     command("stream", _stream, "inbox folder", "keep interval")
     return parser

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import or_zero, ratio
 from holdfast.functions.dates import DateLike, as_date, month_start
 from holdfast.functions.formats import long_date, percent, sentence, short_date, whole_money
-from holdfast.operators.cleaning import ledger
+from holdfast.operators.cleaning import ledger, revenue_sum
 from holdfast.operators.joins import as_of_join, heavy_customers, narrow_to_customers, salted_left_join
 from holdfast.operators.lifetime import lifetime_changes
+from holdfast.operators.skew import lookup
 from holdfast.operators.snapshots import latest_snapshot
 from holdfast.operators.totals import daily_totals
 from holdfast.sources.schema import SNAPSHOT_KEY, first_present, require_columns
+from holdfast.sources.workspace import materialize
 
 # Status texts of a profile, in the order in which they are checked.
 NOT_ACTIVE_YET = "Customer not active yet at this snapshot (no purchases on/before effective date)."
@@ -73,7 +75,17 @@ def customer_360(transactions: DataFrame, scores: DataFrame, requests: DataFrame
         "score.segment",
         "score.risk_bucket",
     )
-    return dated.select("*", request).join(described, "request").drop("request")
+    return lookup(dated.select("*", request), described, ["request"], F.struct("*"), request_count).drop("request")
+
+
+def customer_profiles(
+    transactions: DataFrame, scores: DataFrame, selected: DateLike | None = None, customers: DataFrame | None = None
+) -> DataFrame:
+    """``customer_360`` at one date, for the given ``customers`` or else for everyone with a purchase or a score."""
+    if customers is None:
+        customers = ledger(transactions).select("customer_id").union(scores.select("customer_id"))
+    requests = customers.select("customer_id").distinct().withColumn("selected_date", _chosen_date(scores, selected))
+    return customer_360(transactions, scores, materialize(requests.dropna(), "requests"))
 
 
 def with_story(profiles: DataFrame) -> DataFrame:
@@ -99,25 +111,31 @@ def with_story(profiles: DataFrame) -> DataFrame:
     return profiles.withColumns({"status": status, "summary": F.when(inactive, no_story).otherwise(story)})
 
 
-def customer_revenue_trend(transactions: DataFrame, scores: DataFrame, selected: DateLike | None = None) -> DataFrame:
-    """Every customer's revenue in each month with purchases that ends on or before their effective date."""
+def customer_revenue_trend(
+    transactions: DataFrame, scores: DataFrame, selected: DateLike | None = None, customers: DataFrame | None = None
+) -> DataFrame:
+    """The revenue of all or the given ``customers`` in each month with purchases that ends by their effective date."""
     chosen = _chosen_date(scores, selected)
-    return (
-        _lines_until(transactions, chosen)
+    months = (
+        _lines_until(transactions, chosen, customers)
         .groupBy("customer_id", month_start(F.col("invoice_date")).alias("month_start"))
-        .agg(F.sum("total_price").alias("revenue"))
+        .agg(revenue_sum(transactions).alias("revenue"))
         .join(_last_scored(scores, chosen), "customer_id", "left")
         .select("customer_id", "month_start", F.coalesce("last_scored", chosen).alias("effective_date"), "revenue")
         .where(F.last_day("month_start") <= F.col("effective_date"))
     )
+    return _only(months, customers)
 
 
-def customer_products(transactions: DataFrame, scores: DataFrame, selected: DateLike | None = None) -> DataFrame:
+def customer_products(
+    transactions: DataFrame, scores: DataFrame, selected: DateLike | None = None, customers: DataFrame | None = None
+) -> DataFrame:
     """Units, revenue and last purchase of each product that a customer had bought by their effective date."""
     chosen = _chosen_date(scores, selected)
-    lines = _lines_until(transactions, chosen)
+    lines = _lines_until(transactions, chosen, customers)
+    lines = lines.withColumn("stock_code", first_present(lines, "stock_code"))
     spread_by = F.struct("invoice_no", "stock_code", "invoice_date")
-    return (
+    products = (
         salted_left_join(lines, _last_scored(scores, chosen), heavy_customers(lines), spread_by)
         .withColumn("effective_date", F.coalesce("last_scored", chosen))
         .where(F.col("invoice_date").cast("date") <= F.col("effective_date"))
@@ -125,17 +143,23 @@ def customer_products(transactions: DataFrame, scores: DataFrame, selected: Date
         .agg(
             F.max("invoice_date").alias("last_purchase"),
             F.sum("quantity").alias("units"),
-            F.sum("total_price").alias("revenue"),
+            revenue_sum(transactions).alias("revenue"),
         )
     )
+    return _only(products, customers)
 
 
 def _chosen_date(scores: DataFrame, selected: DateLike | None) -> Column:
     return F.lit(as_date(selected, "selected date") if selected else latest_snapshot(scores)).cast("date")
 
 
-def _lines_until(transactions: DataFrame, day: Column) -> DataFrame:
-    return ledger(transactions).where(F.col("invoice_date").cast("date") <= day)
+def _lines_until(transactions: DataFrame, day: Column, customers: DataFrame | None) -> DataFrame:
+    lines = ledger(transactions).where(F.col("invoice_date").cast("date") <= day)
+    return lines if customers is None else narrow_to_customers(lines, customers, customers.count())
+
+
+def _only(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    return rows if customers is None else rows.join(customers.select("customer_id").distinct(), "customer_id", "semi")
 
 
 def _last_scored(scores: DataFrame, day: Column) -> DataFrame:

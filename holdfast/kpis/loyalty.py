@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.arithmetic import or_zero, ratio
 from holdfast.functions.dates import month_number, month_start
 from holdfast.kpis.selection import ALL_TIME, Period
+from holdfast.kpis.views import Stretches
 from holdfast.operators.calendars import SalesSpan
-from holdfast.operators.cleaning import ledger
+from holdfast.operators.cleaning import ledger, revenue_sum
 from holdfast.operators.dimensions import first_purchases
+from holdfast.sources.workspace import materialize
 
 _LONGEST_YEAR_DAYS = 366
 
@@ -85,26 +87,95 @@ def cohort_retention(transactions: DataFrame, period: Period = ALL_TIME) -> Data
     ``period`` limits the activity, but neither a customer's cohort nor the cohort's size.
     """
     moment = F.col("invoice_date")
+    covered = F.when(period.covers(moment.cast("date")), F.col("total_price"))
     customer_months = (
         ledger(transactions)
         .groupBy("customer_id", month_start(moment).alias("activity_month"))
-        .agg(F.sum(F.when(period.covers(moment.cast("date")), F.col("total_price"))).alias("amount"))
+        .agg(revenue_sum(transactions, covered).alias("amount"))
         .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))
     )
     cells = customer_months.groupBy("cohort_month", "activity_month").agg(
-        F.count("*").alias("buyers"), F.count("amount").alias("active_customers"), F.sum("amount").alias("revenue")
+        F.count("*").alias("buyers"),
+        F.count("amount").alias("active_customers"),
+        revenue_sum(transactions, "amount").alias("revenue"),
     )
     # Every member buys in the cohort's own month, so that cell is the largest.
-    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_month"))
-    return cells.select(
-        "cohort_month",
-        "activity_month",
-        (month_number(F.col("activity_month")) - month_number(F.col("cohort_month"))).alias("months_since"),
-        cohort_size.alias("cohort_size"),
-        "active_customers",
-        "revenue",
-        ratio("active_customers", cohort_size).alias("retention_rate"),
-    ).where(F.col("active_customers") > 0)
+    sized = cells.withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort_month")))
+    return sized.select(*_retention_columns()).where(F.col("active_customers") > 0)
+
+
+def cohort_retention_by_view(transactions: DataFrame, views: DataFrame) -> DataFrame:
+    """``cohort_retention`` for the period of every saved view, from one pass over the lines.
+
+    A customer who buys in several stretches of a month counts in the first of them that the view covers.
+    """
+    stretches, cell = Stretches(views), ("cohort_month", "activity_month")
+    in_month = Window.partitionBy("customer_id", "activity_month").orderBy("stretch")
+    parts = (
+        stretches.assign(ledger(transactions))
+        .groupBy("customer_id", month_start(F.col("invoice_date")).alias("activity_month"), "stretch")
+        .agg(revenue_sum(transactions).alias("amount"))
+        .withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("customer_id")))
+        .withColumn("seen_in", F.lag("stretch", 1, -1).over(in_month))
+        .groupBy(*cell, "stretch", "seen_in")
+        .agg(F.count("*").alias("buyers"), revenue_sum(transactions, "amount").alias("amount"))
+    )
+    parts = materialize(parts, "cohort_parts")
+    founders = parts.where((F.col("cohort_month") == F.col("activity_month")) & (F.col("seen_in") < 0))
+    first_in_view = F.when(F.col("seen_in") < F.col("first_stretch"), F.col("buyers"))
+    return (
+        stretches.to_views(parts)
+        .groupBy("view_id", *cell)
+        .agg(F.sum(first_in_view).alias("active_customers"), revenue_sum(transactions, "amount").alias("revenue"))
+        .join(founders.groupBy("cohort_month").agg(F.sum("buyers").alias("cohort_size")), "cohort_month")
+        .select("view_id", *_retention_columns())
+    )
+
+
+def revenue_bridge(transactions: DataFrame) -> DataFrame:
+    """Each month's change in revenue by ``movement``: new, returning, silent, growing, shrinking or steady customers.
+
+    A month's changes add up to its revenue less that of the month before.
+    """
+    sold = ledger(transactions).groupBy("customer_id", month_start(F.col("invoice_date")).alias("month_start"))
+    sold = materialize(sold.agg(revenue_sum(transactions).alias("revenue")), "customer_months")
+    month, revenue = F.col("month_start"), F.col("revenue")
+    in_order = Window.partitionBy("customer_id").orderBy(month)
+    last_month, next_month = F.lag(month).over(in_order), F.add_months(month, 1)
+    previous = F.when(F.add_months(last_month, 1) == month, F.lag(revenue).over(in_order))
+    movement = (
+        F.when(last_month.isNull(), "new")
+        .when(F.isnull("previous"), "returning")
+        .when(revenue > F.col("previous"), "growing")
+        .when(revenue < F.col("previous"), "shrinking")
+        .otherwise("steady")
+    )
+
+    def row(*values: Column) -> Column:
+        names = ("month_start", "movement", "revenue", "previous")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    falls_silent = ~F.lead(month).over(in_order).eqNullSafe(next_month)
+    silence = row(next_month, F.when(F.col("falls_silent"), "silent"), F.lit(0), revenue)
+    return (
+        sold.withColumns({"previous": previous, "falls_silent": falls_silent})
+        .withColumn("movement", movement)
+        .select(F.inline(F.array(row(month, F.col("movement"), revenue, or_zero("previous")), silence)))
+        .where(F.col("movement").isNotNull() & (month <= F.lit(sold.agg(F.max(month)).first()[0])))
+        .groupBy("month_start", "movement")
+        .agg(
+            F.count("*").alias("customer_count"),
+            revenue_sum(transactions, revenue).alias("revenue"),
+            revenue_sum(transactions, "previous").alias("previous_revenue"),
+            revenue_sum(transactions, revenue - F.col("previous")).alias("revenue_change"),
+        )
+    )
+
+
+def _retention_columns() -> list[Column | str]:
+    age = (month_number(F.col("activity_month")) - month_number(F.col("cohort_month"))).alias("months_since")
+    rate = ratio("active_customers", "cohort_size").alias("retention_rate")
+    return ["cohort_month", "activity_month", age, "cohort_size", "active_customers", "revenue", rate]
 
 
 def _levels_by_day(steps: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""All figures of the retention report as small tables, for a dashboard or a spreadsheet to show as they are."""
+"""The report's aggregate figures as small tables, for a dashboard or a spreadsheet to show as they are.
+
+The figures of single customers are in ``customer_pages``.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +15,12 @@ from holdfast.kpis import loyalty, risk, sales, segments, summary, views
 from holdfast.kpis.selection import LATEST, Period
 from holdfast.sources.schema import decimals_as_doubles
 from holdfast.sources.tables import Table, load, write_table
+from holdfast.sources.workspace import releasing_tables
 
 log = logging.getLogger(__name__)
 
 
+@releasing_tables()
 def publish_kpis(
     spark: SparkSession,
     transactions: Table,

@@ -5,16 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.playbook import PLAY_COLUMNS
 from holdfast.kpis import actions as action_kpis
 from holdfast.operators import campaigns, decisions
 from holdfast.operators.decisions import SCORE_COLUMNS, TOP_LIST_FLAG
+from holdfast.operators.skew import with_group_values
 from holdfast.operators.snapshots import at_snapshot, latest_snapshot
 from holdfast.operators.uploads import parse_uploads
-from holdfast.plans.stages import build_actions, extract_snapshot, extract_targets
+from holdfast.plans.stages import build_actions, export_history, extract_snapshot, extract_targets
 from holdfast.queries.inputs import outside_scores, source
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present
+from holdfast.sources.tables import with_record_numbers
 from holdfast.sources.workspace import scratch_path
 
 # An approximate tier cut may be off by this share of the rows.
@@ -98,6 +101,15 @@ def latest_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_snapshot(spark, campaign_actions(spark, data_dir), scratch_path(spark, "latest_actions.csv"))
 
 
+def score_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All scores and decisions as read back from a CSV export in snapshot order, with each record's place in it."""
+    decided = _decided(spark, data_dir)
+    shown = decided.select(*present(decided, campaigns.ACTION_COLUMNS))
+    records = with_record_numbers(export_history(spark, shown, scratch_path(spark, "score_history.csv")))
+    placed = with_group_values(records, ["snapshot_date"], "record_no", snapshot_first_record=F.min("record_no"))
+    return decimals_as_doubles(placed.select(*records.columns, "snapshot_first_record"))
+
+
 def campaign_offer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each play would cost and what loss it addresses, per snapshot."""
     return action_kpis.offer_summary(campaigns.campaign_actions(_decided(spark, data_dir)))

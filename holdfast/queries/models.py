@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.model import evaluation, inputs, training
+from holdfast.functions.dates import DateLike
+from holdfast.kpis.selection import Period
+from holdfast.model import drift, evaluation, inputs, training
 from holdfast.model.classifiers import DEFAULT_TREES, ChurnModel, fit_boosted, fit_logistic
 from holdfast.model.inputs import LABELED_KEY
 from holdfast.model.split import TimeSplit, plan_split
+from holdfast.operators.calendars import SalesSpan
 from holdfast.operators.campaigns import ACTION_COLUMNS
 from holdfast.operators.decisions import TOP_LIST_FLAG, assess_risk, churn_decisions
 from holdfast.operators.features import customer_features
-from holdfast.operators.labels import churn_labels
+from holdfast.operators.labels import DEFAULT_WINDOW_DAYS, churn_labels
 from holdfast.operators.lifetime import lifetime_features
-from holdfast.operators.segments import rfm_segments
+from holdfast.operators.segments import segments_from_features
 from holdfast.operators.snapshots import at_snapshot
 from holdfast.plans import stages
+from holdfast.plans.closing import RetentionBooks
 from holdfast.queries.inputs import outside_scores, sales
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present
 from holdfast.sources.workspace import materialize, scratch_path
@@ -31,12 +36,24 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer snapshots a model trains on, which it is tested on, and which have no label yet."""
-    purchases = sales(spark, data_dir)
-    population = lifetime_features(purchases, count_products=False).select(*SNAPSHOT_KEY)
-    labeled = materialize(churn_labels(population, purchases), "labeled")
+    labeled = _bare_labels(spark, data_dir, DEFAULT_WINDOW_DAYS)
     return plan_split(labeled).mark(labeled)
 
 
+def purged_temporal_split(
+    spark: SparkSession, data_dir: str, window_days: int = DEFAULT_WINDOW_DAYS, cutoff: DateLike | None = None
+) -> DataFrame:
+    """The time split without the training snapshots whose labels were decided during the holdout."""
+    labeled = _bare_labels(spark, data_dir, window_days)
+    return plan_split(labeled, cutoff).mark_purged(labeled, window_days)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input is from its training distribution at every snapshot, labeled or not."""
+    labeled = _labeled(spark, data_dir)
+    return drift.feature_drift(labeled, plan_split(labeled))
+
+
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer snapshot scored by a logistic regression fitted on the training months."""
     return _scored_by(fit_logistic, _labeled(spark, data_dir))
@@ -65,12 +82,23 @@ def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score history of a freshly trained model, with segments, flags, expected loss and top lists."""
-    segments = rfm_segments(sales(spark, data_dir))
+    labeled = _labeled(spark, data_dir)
     output, report = scratch_path(spark, "scores"), scratch_path(spark, "model_report.txt")
-    scores = stages.build_scores(spark, _labeled(spark, data_dir), output, report, segments)
+    scores = stages.build_scores(spark, labeled, output, report, segments_from_features(labeled))
     return decimals_as_doubles(scores.select(*present(scores, ACTION_COLUMNS)))
 
 
+def month_end_close(spark: SparkSession, data_dir: str, opened_on: DateLike = "2025-01-31") -> DataFrame:
+    """The action history of books that were opened with the sales up to one day, and closed every month since."""
+    purchases, books = sales(spark, data_dir), RetentionBooks(spark, scratch_path(spark, "books"))
+    books.open(Period(end=opened_on).sales(purchases))
+    last_sale = SalesSpan.of(purchases).last
+    while (closed_until := books.closed_until()) < last_sale:
+        books.close(purchases, closed_until + timedelta(days=1))
+    decisions = [name for name in ACTION_COLUMNS if name not in SNAPSHOT_KEY]
+    return decimals_as_doubles(books.read("actions").select(*SNAPSHOT_KEY, "run_snapshot", *decisions))
+
+
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest snapshot scored by a model that one step saved and another loaded."""
     labeled, model_folder = _labeled(spark, data_dir), scratch_path(spark, "model")
@@ -103,6 +131,12 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(churn_labels(customer_features(purchases), purchases), "labeled")
 
 
+def _bare_labels(spark: SparkSession, data_dir: str, window_days: int) -> DataFrame:
+    purchases = sales(spark, data_dir)
+    population = lifetime_features(purchases, count_products=False).select(*SNAPSHOT_KEY)
+    return materialize(churn_labels(population, purchases, window_days), "labeled")
+
+
 def _scored_by(fit: Callable[[DataFrame, TimeSplit], ChurnModel], labeled: DataFrame) -> DataFrame:
     split = plan_split(labeled)
     return split.mark(fit(labeled, split).score(labeled)).select(*LABELED_KEY, "split_name", "churn_probability")

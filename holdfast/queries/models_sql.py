@@ -25,6 +25,39 @@ SELECT *, CASE WHEN churn_label IS NULL THEN 'unlabeled' WHEN snapshot_date < cu
 FROM (SELECT customer_id, snapshot_date, churn_label, (FROM cutoff) AS cutoff_date FROM labeled)
 """
 
+PURGED_TEMPORAL_SPLIT = f"""
+SELECT customer_id, snapshot_date, churn_label, snapshot_date + 90 AS label_window_end, cutoff_date,
+       if(split_name = 'train' AND label_window_end > cutoff_date, 'purged', split_name) AS split_name
+FROM ({TEMPORAL_SPLIT})
+"""
+
+FEATURE_DRIFT = f"""
+WITH marked AS MATERIALIZED (FROM ({FEATURE_MATRIX}) JOIN ({TEMPORAL_SPLIT}) USING (customer_id, snapshot_date)),
+long AS (
+    SELECT snapshot_date, split_name = 'train' AS trains, unnest({list(MODEL_FEATURES)}) AS feature,
+           unnest([{", ".join(MODEL_FEATURES)}]) AS value
+    FROM marked
+),
+baseline AS (
+    SELECT feature, avg(value) AS train_mean, count(*) AS n, list(value ORDER BY value) AS ordered
+    FROM long WHERE trains GROUP BY 1
+),
+cut AS (SELECT feature, train_mean, n, [ordered[(k * n + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM baseline),
+binned AS (
+    SELECT *, len([c FOR c IN cuts IF value - c > 1e-7]) AS own_bin, unnest(range(10)) AS bin
+    FROM long LEFT JOIN cut USING (feature)
+),
+shares AS (
+    SELECT snapshot_date, feature, train_mean, count(*) AS row_count, avg(value) AS mean_value,
+           greatest(count(*) FILTER (own_bin = bin) / count(*), 1e-4) AS a,
+           greatest(sum(count(*) FILTER (own_bin = bin AND trains)) OVER (PARTITION BY feature, bin) / n, 1e-4) AS b
+    FROM binned GROUP BY snapshot_date, feature, train_mean, n, bin
+)
+SELECT snapshot_date, feature, row_count, any_value(mean_value) AS mean_value, train_mean,
+       sum((a - b) * ln(a / b)) FILTER (train_mean IS NOT NULL) AS stability_index
+FROM shares GROUP BY snapshot_date, feature, row_count, train_mean
+"""
+
 _OBSERVED_SCORES = f"""
 WITH purchases AS ({PURCHASES})
 FROM (SELECT *, {label_sql("s")} AS churned FROM ({DECIDED_SCORES}) s) WHERE churned IS NOT NULL

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.dates import DateLike
 from holdfast.kpis import customers, summary
 from holdfast.operators.decisions import assess_risk, churn_decisions
+from holdfast.plans.customer_pages import page_overview, publish_customer_pages
 from holdfast.plans.report_model import refresh_report_model
 from holdfast.queries.inputs import outside_scores, sales, source
 from holdfast.sources.schema import decimals_as_doubles
@@ -55,6 +57,18 @@ def customer_products(spark: SparkSession, data_dir: str, selected: DateLike = D
     return decimals_as_doubles(customers.customer_products(sales(spark, data_dir), scores, selected))
 
 
+def customer_360_publish(spark: SparkSession, data_dir: str, selected: DateLike = DEFAULT_SELECTED_DATE) -> DataFrame:
+    """The customer page published twice: for everyone at the latest snapshot, and for those looked up at one date."""
+    purchases, scores = sales(spark, data_dir), assess_risk(outside_scores(spark, data_dir))
+
+    def publish(scope: str, *selection) -> DataFrame:
+        pages = publish_customer_pages(spark, purchases, scores, scratch_path(spark, scope), *selection)
+        return page_overview(pages).select(F.lit(scope).alias("scope"), "*")
+
+    looked_up = source(spark, data_dir, "customer_lookups")
+    return decimals_as_doubles(publish("all").unionByName(publish("chosen", selected, looked_up)))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, requests = assess_risk(outside_scores(spark, data_dir)), source(spark, data_dir, "customer_lookups")
     return customers.customer_360(sales(spark, data_dir), scores, requests)

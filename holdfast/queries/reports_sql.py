@@ -72,11 +72,13 @@ SELECT view_id, amount::DOUBLE AS revenue, coalesce(orders, 0) AS order_count, s
 FROM ({REPORT_CONTEXT}) LEFT JOIN sold USING (view_id) LEFT JOIN risk USING (selected_snapshot)
 """
 
-_PROFILES = f"""
+
+def _profiles_sql(requests: str) -> str:
+    return f"""
 WITH scores AS ({DECIDED_SCORES}),
 asked AS (
     SELECT lookup_id, customer_id, coalesce(selected_date, {LATEST_SNAPSHOT}) AS as_of
-    FROM customer_lookups WHERE customer_id IS NOT NULL
+    FROM {requests} WHERE customer_id IS NOT NULL
 ),
 dated AS (
     SELECT lookup_id, a.customer_id, as_of, coalesce(max(snapshot_date), as_of) AS effective_date
@@ -98,9 +100,9 @@ LEFT JOIN scores nearest ON nearest.customer_id = b.customer_id AND nearest.snap
 LEFT JOIN scores exact ON exact.customer_id = b.customer_id AND exact.snapshot_date = as_of
 """
 
-CUSTOMER_360 = f"SELECT * EXCLUDE (segment, risk_bucket) FROM ({_PROFILES})"
 
-CUSTOMER_360_STORY = f"""
+def _stories_sql(requests: str) -> str:
+    return f"""
 SELECT lookup_id,
        CASE WHEN has_history = 0 THEN '{NOT_ACTIVE_YET}' WHEN has_score = 0 THEN '{NOT_SCORED}'
             WHEN effective_date < as_of THEN '{EARLIER_SNAPSHOT}' ELSE '{COMPLETE}' END AS status,
@@ -114,23 +116,51 @@ SELECT lookup_id,
                   coalesce(if(loss < 0, '-$', '$') || format('{{:,}}', abs(loss)), ''),
                   strftime(last_purchase_date, '%d %b %Y'))) AS summary
 FROM (SELECT *, strftime(effective_date, '%d/%m/%Y') AS day_text, round(expected_loss::DECIMAL(28, 6))::BIGINT AS loss
-      FROM ({_PROFILES}))
+      FROM ({_profiles_sql(requests)}))
 """
 
-_PURCHASES_WITH_EFFECTIVE_DATE = f"""
+
+def _with_effective_date_sql(day: str) -> str:
+    return f"""
 SELECT *, coalesce((SELECT max(snapshot_date) FROM score_history s
-                    WHERE s.customer_id = p.customer_id AND snapshot_date <= DATE '2024-12-15'),
-                   DATE '2024-12-15') AS effective_date
+                    WHERE s.customer_id = p.customer_id AND snapshot_date <= {day}), {day}) AS effective_date
 FROM ({PURCHASES}) p
 """
 
+
+def _pages_sql(scope: str, customers: str, day: str) -> str:
+    requests = f"(SELECT DISTINCT customer_id, customer_id AS lookup_id, {day} AS selected_date FROM {customers})"
+    return f"""
+SELECT '{scope}' AS scope, p.* EXCLUDE (lookup_id, segment, risk_bucket), status, summary,
+       coalesce(months, 0) AS trend_months, trend_revenue, coalesce(products, 0) AS product_count,
+       units AS product_units, revenue AS product_revenue
+FROM ({_profiles_sql(requests)}) p JOIN ({_stories_sql(requests)}) USING (lookup_id) LEFT JOIN (
+    SELECT customer_id, count(DISTINCT month_start) FILTER (last_day(month_start) <= effective_date) AS months,
+           (sum(amount) FILTER (last_day(month_start) <= effective_date))::DOUBLE AS trend_revenue,
+           count(DISTINCT [stock_code]) FILTER (sale_date <= effective_date) AS products
+    FROM ({_with_effective_date_sql(day)}) GROUP BY 1
+) USING (customer_id)
+"""
+
+
+_SELECTED_DATE = "DATE '2024-12-15'"
+_EVERYONE = f"(SELECT customer_id FROM ({PURCHASES}) UNION SELECT customer_id FROM score_history)"
+
+CUSTOMER_360 = f"SELECT * EXCLUDE (segment, risk_bucket) FROM ({_profiles_sql('customer_lookups')})"
+
+CUSTOMER_360_STORY = _stories_sql("customer_lookups")
+
+CUSTOMER_360_PUBLISH = f"""
+{_pages_sql("all", _EVERYONE, LATEST_SNAPSHOT)} UNION ALL {_pages_sql("chosen", "customer_lookups", _SELECTED_DATE)}
+"""
+
 CUSTOMER_REVENUE_TREND = f"""
 SELECT customer_id, month_start, effective_date, sum(amount)::DOUBLE AS revenue
-FROM ({_PURCHASES_WITH_EFFECTIVE_DATE}) WHERE last_day(month_start) <= effective_date GROUP BY ALL
+FROM ({_with_effective_date_sql(_SELECTED_DATE)}) WHERE last_day(month_start) <= effective_date GROUP BY ALL
 """
 
 CUSTOMER_PRODUCTS = f"""
 SELECT customer_id, stock_code, effective_date, max(invoice_date) AS last_purchase, sum(quantity)::BIGINT AS units,
        sum(amount)::DOUBLE AS revenue
-FROM ({_PURCHASES_WITH_EFFECTIVE_DATE}) WHERE sale_date <= effective_date GROUP BY ALL
+FROM ({_with_effective_date_sql(_SELECTED_DATE)}) WHERE sale_date <= effective_date GROUP BY ALL
 """

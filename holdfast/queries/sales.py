@@ -66,6 +66,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return decimals_as_doubles(loyalty.cohort_retention(sales(spark, data_dir)))
 
 
+def cohort_retention_by_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort matrix within each saved view's period, against the cohorts' full sizes."""
+    saved = source(spark, data_dir, "report_views")
+    return decimals_as_doubles(loyalty.cohort_retention_by_view(sales(spark, data_dir), saved))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers explain each month's change in revenue: the new, returning, growing, shrinking or silent."""
+    return decimals_as_doubles(loyalty.revenue_bridge(sales(spark, data_dir)))
+
+
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries with the most revenue in each saved view's period."""
     return decimals_as_doubles(views.top_countries(sales(spark, data_dir), source(spark, data_dir, "report_views")))

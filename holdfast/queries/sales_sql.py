@@ -113,6 +113,31 @@ FROM report_views JOIN ({PURCHASES})
 ON sale_date BETWEEN coalesce(period_start, DATE '-infinity') AND coalesce(period_end, DATE 'infinity')
 """
 
+COHORT_RETENTION_BY_VIEW = f"""
+WITH members AS (SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size FROM ({DIM_CUSTOMER}))
+SELECT view_id, cohort_month, month_start AS activity_month,
+       date_diff('month', cohort_month, month_start)::INTEGER AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS active_customers, sum(amount)::DOUBLE AS revenue,
+       active_customers / cohort_size AS retention_rate
+{VIEW_PURCHASES} JOIN members USING (customer_id) GROUP BY view_id, cohort_month, month_start, cohort_size
+"""
+
+REVENUE_BRIDGE = f"""
+WITH purchases AS ({PURCHASES}),
+months AS (SELECT date_trunc('month', snapshot_date)::DATE AS month FROM ({MONTH_ENDS})),
+compared AS (
+    SELECT month, min(month_start) AS first_month, coalesce(sum(amount) FILTER (month_start = month), 0) AS c,
+           coalesce(sum(amount) FILTER (month_start = month - INTERVAL 1 MONTH), 0) AS p
+    FROM months JOIN purchases ON month_start <= month GROUP BY month, customer_id
+)
+SELECT month AS month_start,
+       CASE WHEN first_month = month THEN 'new' WHEN p = 0 THEN 'returning' WHEN c = 0 THEN 'silent'
+            WHEN c > p THEN 'growing' WHEN c < p THEN 'shrinking' ELSE 'steady' END AS movement,
+       count(*) AS customer_count, sum(c)::DOUBLE AS revenue, sum(p)::DOUBLE AS previous_revenue,
+       sum(c - p)::DOUBLE AS revenue_change
+FROM compared WHERE c > 0 OR p > 0 GROUP BY 1, 2
+"""
+
 _REVENUE_RANK = "(dense_rank() OVER (PARTITION BY view_id ORDER BY sum(amount) DESC))::INTEGER AS revenue_rank"
 
 TOP_COUNTRIES = f"""

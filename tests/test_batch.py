@@ -75,6 +75,14 @@ def test_other_settings_start_over(spark, export, copied_run):
     assert run_batch(spark, export, str(copied_run), settings, resume=True, stop_after="transactions").reused == ()
 
 
+def test_an_export_that_was_replaced_is_not_resumed(spark, tmp_path):
+    export, folder = tmp_path / "export.csv", f"{tmp_path}/run"
+    for content in (SHOP_EXPORT, SHOP_EXPORT.replace("Lamp", "Vase")):
+        export.write_text(content)
+        result = run_batch(spark, str(export), folder, resume=True, stop_after="transactions")
+    assert result.reused == () and result.tables["transactions"].where("description = 'Vase'").count() == 2
+
+
 def test_the_first_failure_ends_the_run(spark, tmp_path):
     (tmp_path / "export.csv").write_text(SHOP_EXPORT.replace("Quantity", "Units"))
     with pytest.raises(MissingColumnsError, match="quantity"):
@@ -101,6 +109,8 @@ def test_single_commands_over_csv_tables_give_what_the_batch_gives(spark, export
         apply {out}/model {out}/labeled.csv {out}/scores.csv --segments {out}/segments.csv
         actions {out}/scores.csv {out}/actions.csv
         report-model {out}/transactions.csv {out}/scores.csv {out}/star
+        targets {out}/scores.csv {out}/targets.csv
+        customers {out}/transactions.csv {out}/scores.csv {out}/pages --customers {out}/targets.csv
     """
     for line in script.strip().splitlines():
         main([word.format(export=export, out=tmp_path) for word in line.split()])
@@ -108,6 +118,9 @@ def test_single_commands_over_csv_tables_give_what_the_batch_gives(spark, export
 
     columns = (*SNAPSHOT_KEY, "churn_label", "total_orders", "segment", "rfm_score", "value_tier", "dynamic_threshold")
     assert rows_of(read_table(spark, f"{tmp_path}/actions.csv"), *columns) == rows_of(batch.tables["actions"], *columns)
+    targets = rows_of(batch.tables["ops_targets"], "customer_id")
+    for page in ("profile", "story", "revenue_trend", "products"):
+        assert rows_of(read_table(spark, f"{tmp_path}/pages/{page}").select("customer_id").distinct()) == targets
 
     star = {name: read_table(spark, f"{tmp_path}/star/{name}") for name in (*DIMENSION_KEYS, *FACT_DATES)}
     with pytest.raises(ValueError, match="dim_product holds the key"):

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from holdfast.operators.campaigns import campaign_actions, value_tiers
 from holdfast.operators.decisions import churn_decisions, flag_top_share
 from holdfast.operators.snapshots import target_list
-from holdfast.queries.campaigns import approx_value_tiers
+from holdfast.queries.campaigns import approx_value_tiers, score_history_export
+from holdfast.queries.campaigns_sql import DECIDED_SCORES
 from holdfast.sources.schema import MissingColumnsError
 from tests.builders import day, frame
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 JANUARY = day("2024-01-31")
 
@@ -106,3 +107,38 @@ def test_the_filters_work_separately_and_change_no_tier(spark):
     assert rows_of(campaign_actions(scores, only_action_list=True), "customer_id", "value_tier") == [(1, "Mid Value")]
     with pytest.raises(MissingColumnsError, match="action_flag_top15"):
         campaign_actions(scores.drop("action_flag_top15"), only_action_list=True)
+
+
+def test_the_wording_of_every_play(spark):
+    # Keyed by churn flag, segment, probability, days since the last order and number of orders.
+    plays = {
+        (1, "Loyal", 0.9, 180, 1): "Win-back (1:1 outreach); Personalized discount (10–15%); "
+        "We miss you + tailored picks",
+        (1, "Loyal", 0.9, 179, 1): "Win-back (priority queue); Personalized voucher (10%); "
+        "Exclusive comeback: curated bestsellers",
+        (1, "Lost", 0.9, 180, 1): "Reactivation campaign; Free shipping / limited-time voucher; "
+        "Limited-time comeback offer",
+        (1, "Lost", 0.9, 179, 1): "Second-purchase nudge; Small voucher (5–10%); Complete your set / popular add-ons",
+        (1, "Lost", 0.9, 179, 2): "Re-engagement email; Small voucher (5–10%); New arrivals + reminder",
+        (0, "Loyal", 0.6, 0, 2): "Proactive retention; Perks / early access; VIP early access + tailored picks",
+        (0, "Loyal", 0.4, 0, 2): "Cross-sell / upsell; Bundle offer; Recommended bundles based on your history",
+        (0, "Loyal", 0.39, 0, 2): "Growth nurture; Content / recommendations; "
+        "New arrivals + personalized recommendations",
+    }
+    traits = frame(
+        spark, "churn_flag int, segment string, churn_probability double, recency_days int, total_orders int", *plays
+    )
+    actions = campaign_actions(traits.withColumns({"customer_id": F.lit(1), "snapshot_date": F.lit(JANUARY)}))
+    worded = actions.select(*traits.columns, F.concat_ws("; ", "action", "offer_type", "message_angle"))
+    assert {row[:-1]: row[-1] for row in worded.collect()} == plays
+
+
+def test_the_exported_history_is_whole_and_in_snapshot_order(spark, awkward_tables):
+    exported = score_history_export(spark, awkward_tables)
+    plain = "total_revenue::DOUBLE AS total_revenue, nullif(segment, '') AS segment"
+    values = exported.drop("record_no", "snapshot_first_record")
+    assert_matches_sql(values, f"SELECT * REPLACE ({plain}) FROM ({DECIDED_SCORES})", awkward_tables)
+    rows = exported.orderBy("record_no").collect()
+    days = sorted(row.snapshot_date for row in rows)
+    expected = [(number, snapshot, days.index(snapshot) + 1) for number, snapshot in enumerate(days, 1)]
+    assert [(row.record_no, row.snapshot_date, row.snapshot_first_record) for row in rows] == expected

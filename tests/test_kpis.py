@@ -107,11 +107,17 @@ def test_profiles_fall_back_to_the_nearest_score(spark, shop, scores):
         (5, None, None),
     )
     profiles = customers.with_story(customers.customer_360(shop, scores, requests)).orderBy("lookup_id").collect()
-    assert [(row.effective_date, row.revenue, row.churn_status, row.status) for row in profiles] == [
-        (JANUARY, 55, "Not Flagged", customers.COMPLETE),
-        (JANUARY, 50, "N/A", customers.EARLIER_SNAPSHOT),
-        (day("2011-03-31"), 120, "N/A", customers.NOT_SCORED),
-        (FEBRUARY, None, "N/A", customers.NOT_ACTIVE_YET),
+    assert [(row.effective_date, row.revenue, row.churn_status) for row in profiles] == [
+        (JANUARY, 55, "Not Flagged"),
+        (JANUARY, 50, "N/A"),
+        (day("2011-03-31"), 120, "N/A"),
+        (FEBRUARY, None, "N/A"),
+    ]
+    assert [row.status for row in profiles] == [
+        "✅ OK — Data available at snapshot",
+        "No record for selected date → showing nearest available snapshot.",
+        "No churn score available for this customer at the effective snapshot date.",
+        "Customer not active yet at this snapshot (no purchases on/before effective date).",
     ]
     assert profiles[3].first_purchase_date == day("2011-03-15")
     assert profiles[1].summary == (
@@ -164,3 +170,11 @@ def test_estimated_medians_are_near_the_middle(spark, medium_tables):
         values = groups[snapshot, segment]
         assert count == len(values)
         assert values[max(0, math.floor(0.49 * count) - 1)] <= median <= values[math.floor(0.51 * count)]
+
+
+@pytest.mark.parametrize("pruned_ranks", [1000, 0])
+def test_ties_at_the_last_rank_stay(spark, shop, configure, pruned_ranks):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": pruned_ranks})
+    tied = shop.unionByName(shop.where("stock_code = 'C'").replace("C", "D", "stock_code"))
+    ranked = views.top_products(tied, views.single_view(spark, top_n=2))
+    assert rows_of(ranked, "stock_code", "revenue", "revenue_rank") == [("B", 140, 1), ("C", 100, 2), ("D", 100, 2)]
