@@ -26,11 +26,16 @@ class PurchaseDays:
     @classmethod
     def of(cls, transactions: DataFrame) -> PurchaseDays:
         require_columns(transactions, LINE_KEY, "transactions")
-        days = transactions.dropna(subset=LINE_KEY).select("customer_id", F.col("invoice_date").cast("date").alias("day"))
-        listed = days.distinct().groupBy("customer_id")
-        listed = listed.agg(F.collect_list("day").alias("days"), F.min("day").alias("first"), F.max("day").alias("last"))
+        day = F.col("invoice_date").cast("date").alias("day")
+        listed = (
+            transactions.dropna(subset=LINE_KEY)
+            .select("customer_id", day)
+            .distinct()
+            .groupBy("customer_id")
+            .agg(F.collect_list("day").alias("_days"), F.min("day").alias("first"), F.max("day").alias("last"))
+        )
         stored = materialize(listed, "purchase_days")
-        return cls(stored.select("customer_id", F.col("days").alias("_days")), SalesSpan.between(stored, "first", "last"))
+        return cls(stored.select("customer_id", "_days"), SalesSpan.between(stored, "first", "last"))
 
     def is_observable(self, window_days: Column | int = DEFAULT_WINDOW_DAYS) -> Column:
         """Whether the data reaches the end of a row's label window."""

@@ -146,11 +146,11 @@ def estimated_rank_bands(
 def values_at(
     frame: DataFrame, value: Column, positions: Sequence[Position], by: Sequence[str], sizes: GroupSizes | None = None
 ) -> DataFrame:
-    """Per group with values: their number in ``group_rows``, and the exact ``values`` at some ascending positions."""
+    """Per group with values: their number in ``group_rows``, and the exact ``values`` at some positions."""
     number = value.cast("double")
     rows = frame.select(_group_key(by).alias("_group"), number.alias("level"), number.alias("key")).dropna()
-    found = _select(rows, positions, sizes or GroupSizes.of(frame, by))
-    return found.select(*(F.col("_group")[name].alias(name) for name in by), "group_rows", F.col("keys").alias("values"))
+    found = _select(rows, positions, sizes or GroupSizes.of(frame, by)).withColumnRenamed("keys", "values")
+    return found.select(*(F.col("_group")[name].alias(name) for name in by), "group_rows", "values")
 
 
 def quantiles(frame: DataFrame, value: Column, fractions: Mapping[str, Fraction], by: Sequence[str] = ()) -> DataFrame:
@@ -244,9 +244,10 @@ def _select(rows: DataFrame, positions: Sequence[Position], sizes: GroupSizes) -
     lows, highs = ([F.col("edges")[2 * index + side] for index in indexes] for side in (0, 1))
     opened, closed = sum((level >= low).cast("int") for low in lows), _count_exceeded(level, highs)
     # The rows between two brackets need only be counted, so they merge before the shuffle, under a null key.
+    key = F.when(opened > closed, F.col("key")).alias("key")
     candidates = (
         rows.join(broadcast_if_small(_brackets(rows, positions), sizes.groups), "_group")
-        .groupBy("_group", "group_rows", (opened + closed).alias("zone"), F.when(opened > closed, rows.key).alias("key"))
+        .groupBy("_group", "group_rows", (opened + closed).alias("zone"), key)
         .count()
     )
     counted = running_totals(candidates, ["_group"], [F.col("zone"), F.col("key")], ["count"], sizes.largest)

@@ -75,7 +75,7 @@ class FeatureStore:
         return changes.unionByName(features_from_activity(self._activity.read(), opening, newest, self._lookback_days))
 
     def _renew_activity(self, load: DataFrame, touched: DataFrame, customers: int) -> DataFrame:
-        """Add up the lines of the touched customers again. Those of all others are never needed, even for new months."""
+        """Add up the lines of the touched customers again. The others' are not needed, even for new months."""
         history = ledger(self._spark.read.schema(load.schema).parquet(self._lines_path).drop("load"))
         activity = customer_activity(narrow_to_customers(history, touched, customers))
         activity = materialize(activity.join(broadcast_if_small(touched, customers), "customer_id", "semi"), "activity")
@@ -108,7 +108,7 @@ class DeliveryTable:
         )
         winners = materialize(self._unless_outdated(newest), "winners")
         raw = lookup(landing.raw_lines, winners, ["source_file"], F.struct("*"), winners.count())
-        lines = clean_transactions(raw.where(F.col("file_id").isNotNull()), keep=["file_name", "file_id", "received_at"])
+        lines = clean_transactions(raw.dropna(subset="file_id"), keep=["file_name", "file_id", "received_at"])
         self._table.upsert(lines.unionByName(winners.drop("source_file"), allowMissingColumns=True))
         return landing.files.where(~F.col("accepted"))
 

@@ -64,9 +64,10 @@ def csv_records(lines: DataFrame) -> CsvRecords:
 
     whole = located.where(F.col("is_whole") & ~_is_empty(F.col("text")))
     whole = whole.select("file", "start", without_carriage_return(F.col("text")).alias("record"))
+    header = F.min("start").alias("start"), F.min_by("record", "start").alias("record")
     return CsvRecords(
         records=whole.unionByName(stitched.where(~F.col("is_whole")).drop("is_whole")),
-        headers=stitched.groupBy("file").agg(F.min("start").alias("start"), F.min_by("record", "start").alias("record")),
+        headers=stitched.groupBy("file").agg(*header),
         unclosed=irregular.where(F.col("never_closed").isNotNull()).select("file").distinct(),
     )
 

@@ -77,7 +77,8 @@ def with_record_numbers(table: DataFrame) -> DataFrame:
     placed = table.withColumns({"_file": F.col("_metadata.file_name"), "_place": F.monotonically_increasing_id()})
     placed = materialize(placed, "placed")
     per_file = placed.groupBy("_file").agg(F.max("_place").alias("_last"), F.count("*").alias("_records"))
-    shifts = per_file.select("_file", (F.sum("_records").over(Window.orderBy("_file")) - F.col("_last")).alias("_shift"))
+    last_number = F.sum("_records").over(Window.orderBy("_file"))
+    shifts = per_file.select("_file", (last_number - F.col("_last")).alias("_shift"))
     shifted = lookup(placed, shifts, ["_file"], "_place", files.input_files(table)[1])
     return shifted.select(*table.columns, (F.col("_place") + F.col("_shift")).alias("record_no"))
 
