@@ -55,7 +55,7 @@ class TokenStream:
         return np.append(0, np.flatnonzero(self.tokens == END) + 1)
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of the distinct n-grams, and which one ends at each token; -1 if it would span two texts."""
+        """The sorted hashes of the distinct n-grams, and which ends at each token; -1 if it would span two texts."""
         if order == 1:
             return self.vocabulary, self.tokens
         words = self.vocabulary[self.tokens]
@@ -135,7 +135,8 @@ def _levels(
         if order > 1:
             seen = counts[order - 2]
             share = smoothing.backoff_share(seen)
-            probabilities = ((1 - share) / np.maximum(seen, 1))[context] * count + share[context] * probabilities[suffix]
+            per_occurrence = (1 - share) / np.maximum(seen, 1)
+            probabilities = per_occurrence[context] * count + share[context] * probabilities[suffix]
         is_last = order == len(counts)
         target = shorter_base + suffix if is_last else np.arange(base, base + len(count), dtype=np.int32)
         target[token == END] = start

@@ -12,7 +12,7 @@ from holdfast.sources.workspace import Workspace
 def component_roots(work: Workspace, edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node reachable from it, for each node that is not a root itself.
 
-    ``edges`` has two columns of node ids. The number of rounds grows with the logarithm of the longest path, and a
+    ``edges`` has two columns of node ids. The number of passes grows with the logarithm of the longest path, and a
     node may have any number of neighbours.
     """
     first, second = edges.columns

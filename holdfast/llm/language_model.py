@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.arithmetic import or_zero
 from holdfast.llm.arrays import compress, decompress, offsets_of, run_offsets
 from holdfast.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
 from holdfast.llm.tasks import BYTES_PER_WORD, map_texts, words_in_memory
@@ -32,7 +33,9 @@ _BLOCKS = (
 )
 _REQUESTS = "shard long, block long, ngrams binary, counts binary"
 _REPLIES = "block long, shard long, counts binary, distinct_seen long"
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 def score_documents(
@@ -56,7 +59,7 @@ def score_documents(
         # A block has about as many distinct n-grams of all orders as a task may hold.
         blocks = map_texts(texts, _tokenize, _BLOCKS, max_bytes=2 * BYTES_PER_WORD * limit // (order + 1))
         blocks = work.store(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-        all_tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
+        all_tokens, train_tokens = blocks.agg(or_zero(F.sum("n_tokens")), or_zero(F.sum("train_tokens"))).first()
         shards = max(1, math.ceil(all_tokens / limit))
         counts = [work.store(_corpus_counts(blocks, n, shards), "counts") for n in range(1, order + 1)]
         distinct_tokens = counts[0].agg(F.sum("distinct_seen")).first()[0] or 0

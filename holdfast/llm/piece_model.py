@@ -46,11 +46,12 @@ class PieceModel:
         """Absent fields have the defaults of the format. Only unigram and BPE models with leading markers are read."""
         model = _fields(content)
         trainer, normalizer = (_last_values(b"".join(model[number])) for number in (_TRAINER, _NORMALIZER))
-        if trainer.get(_ALGORITHM, UNIGRAM) not in (UNIGRAM, BPE) or trainer.get(_MARKER_AS_SUFFIX) or not model[_PIECES]:
+        algorithm = trainer.get(_ALGORITHM, UNIGRAM)
+        if algorithm not in (UNIGRAM, BPE) or trainer.get(_MARKER_AS_SUFFIX) or not model[_PIECES]:
             raise ValueError("Not a unigram or BPE SentencePiece model whose pieces start with their space")
         return cls(
             pieces=tuple(map(_piece, model[_PIECES])),
-            algorithm=trainer.get(_ALGORITHM, UNIGRAM),
+            algorithm=algorithm,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK, False)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()),
             character_map=normalizer.get(_CHARACTER_MAP, b""),

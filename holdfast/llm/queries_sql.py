@@ -38,9 +38,9 @@ WITH worded AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS first,
-        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
-    FROM worded
+    SELECT doc_id, first, concat_ws(' ', {", ".join(f"lead(word, {ahead}) OVER in_text" for ahead in range(8))}) AS run
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM worded)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY first) QUALIFY lead(word, 7) OVER in_text IS NOT NULL
 ),
 repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (

@@ -45,7 +45,7 @@ class SearchIndex:
         return cls(spark.read.schema(_SHARDS).parquet(path))
 
     def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-        """``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` of the best ``k`` documents for each whole ``text``.
+        """``query_id``, ``rank`` (from 1), ``doc_id`` and ``score`` of the best ``k`` documents for each ``text``.
 
         Ties go to the smaller ``doc_id``. A hit must share a word with the query, so there may be fewer than ``k``,
         and none for a null or empty text. A query without an id is ignored; of several with one id, the greatest

@@ -98,7 +98,8 @@ class SetJoin:
 
     def _join(self, tiles: DataFrame, result: Callable[[_Tile], pa.Table], schema: str) -> DataFrame:
         similarity = self._similarity
-        filled = tiles.distinct().join(self._sets.select("set_id", "size", "shared", "keys", "rooms", "needed"), "set_id")
+        sets = self._sets.select("set_id", "size", "shared", "keys", "rooms", "needed")
+        filled = tiles.distinct().join(sets, "set_id")
         return filled.groupBy("tile").applyInArrow(lambda rows: result(_Tile(rows, similarity)), schema)
 
 

@@ -39,7 +39,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     spark = texts.sparkSession
     ship_package(spark)
     limit = words_in_memory(spark)
-    entries, frequent_keys = _survey(texts, keys_of, limit)
+    entries, frequent_keys = _census(texts, keys_of, limit)
     frequent, buckets = spark.sparkContext.broadcast(frequent_keys), max(1, math.ceil(entries / limit))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def _entries(batches: Iterator[pa.RecordBatch], keys_of: KeysOf, limit: int) ->
         yield tuple(map(np.concatenate, zip(*parts)))
 
 
-def _survey(texts: DataFrame, keys_of: KeysOf, limit: int) -> tuple[int, _FrequentKeys]:
+def _census(texts: DataFrame, keys_of: KeysOf, limit: int) -> tuple[int, _FrequentKeys]:
     """The number of entries, and the frequent keys: one that is frequent overall is frequent in some chunks."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

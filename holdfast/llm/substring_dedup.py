@@ -168,7 +168,8 @@ def _without_words(words: Words, is_removed: np.ndarray) -> pa.Array:
     removed = Ragged(np.arange(len(is_removed)), words.offsets).where(is_removed)
     row = removed.row_numbers()
     runs = run_offsets(removed.values + row - np.arange(len(row)))
-    starts, ends, row = words.starts[removed.values[runs[:-1]]], words.ends[removed.values[runs[1:] - 1]], row[runs[:-1]]
+    first, last = runs[:-1], runs[1:] - 1
+    starts, ends, row = words.starts[removed.values[first]], words.ends[removed.values[last]], row[first]
 
     texts = words.texts
     is_kept = np.ones(len(texts.values), bool)

@@ -117,9 +117,8 @@ class BlockMaxWand:
 
     def results(self) -> pa.RecordBatch:
         query, place = np.nonzero(self._scores)
-        return pa.record_batch(
-            {"query_id": self._queries.ids[query], "doc_id": self._ids[query, place], "score": self._scores[query, place]}
-        )
+        columns = [self._queries.ids[query], self._ids[query, place], self._scores[query, place]]
+        return pa.record_batch(columns, names=["query_id", "doc_id", "score"])
 
     def _thresholds(self) -> np.ndarray:
         """A tie with the k-th best may still win by its id. Until there are k, any positive score does."""

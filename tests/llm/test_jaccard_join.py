@@ -41,7 +41,9 @@ def texts():
     ]
 
 
-@pytest.mark.parametrize("similarity, is_crowded", [(Similarity(), False), (Similarity(), True), (Similarity(3, 85), True)])
+@pytest.mark.parametrize(
+    "similarity, is_crowded", [(Similarity(), False), (Similarity(), True), (Similarity(3, 85), True)]
+)
 def test_components_match_brute_force(spark, texts, request, similarity, is_crowded):
     if is_crowded:
         request.getfixturevalue("little_memory")

@@ -33,7 +33,8 @@ def test_large_items_take_as_few_bins_as_possible(lengths):
 
 def test_small_items_go_into_the_tightest_gap():
     lengths = [1, 2, 5, 9, 12, 13, 21, 28]
-    assert [[lengths[item] for item in items] for items in fill_bins(lengths, 30)] == [[28, 2], [21, 9], [13, 12, 5], [1]]
+    bins = [[lengths[item] for item in items] for items in fill_bins(lengths, 30)]
+    assert bins == [[28, 2], [21, 9], [13, 12, 5], [1]]
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])

@@ -44,7 +44,8 @@ def test_the_classifier_gets_unlabelled_documents_right(graded, classifier):
 
 
 def test_blocked_votes_match_sorting_all_cosines(spark, classifier):
-    rows = [*enumerate([*ODD_TEXTS, *(graded_text(n)[:60] + graded_text(n + 1)[:n] for n in range(400))]), (None, "one")]
+    mixed = [graded_text(n)[:60] + graded_text(n + 1)[:n] for n in range(400)]
+    rows = [*enumerate(ODD_TEXTS + mixed), (None, "one")]
     docs = documents(spark, rows * 2).coalesce(1).withColumn("score", F.lit("old"))
     for row in classifier.score(docs, neighbours=5, sharpness=2).collect():
         cosines = classifier.vectors @ classifier.embed(pa.array([row.text or ""]))[0]
@@ -85,16 +86,16 @@ def test_log_ratios_match_plain_counting_and_reject_the_junk(spark, graded):
     target, raw = (Counter(bucket[ngram] for doc in docs for ngram in ngrams[doc]) for docs in (trusted, ngrams))
     ratio = {key: math.log((target[key] + 5) / (raw[key] * target.total() / raw.total() + 5)) for key in raw}
 
-    judged = apply_quality_rules(graded, model)
-    for row in judged.collect():
+    filtered = apply_quality_rules(graded, model)
+    for row in filtered.collect():
         assert row.log_ratio == pytest.approx(np.mean([ratio[bucket[each]] for each in ngrams[row.doc_id]]), abs=5e-4)
         assert row.kept == is_good(row.doc_id)
-    assert not re.search("Python|Arrow|Exchange", judged._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Exchange", filtered._jdf.queryExecution().executedPlan().toString())
 
 
 def test_without_trusted_text_only_the_counts_decide(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, graded_text(0)), (2, None)]
     docs = documents(spark, rows).withColumns({"kept": F.lit("old"), "_fields": F.lit("mine")})
-    judged = apply_quality_rules(docs, LikelihoodRatio.fit(docs, docs.limit(0)))
+    filtered = apply_quality_rules(docs, LikelihoodRatio.fit(docs, docs.limit(0)))
     expected = [(doc, 0.0, text is not None, "mine") for doc, text in rows]
-    assert rows_of(judged, "doc_id", "log_ratio", "kept", "_fields") == in_order(expected)
+    assert rows_of(filtered, "doc_id", "log_ratio", "kept", "_fields") == in_order(expected)

@@ -6,7 +6,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,7 +44,8 @@ def fold(doc_id: int, folds: int) -> int:
 def test_quality_scores_predict_the_held_out_labels(row_per_document, quality):
     rows = row_per_document(queries.quality_scores)
     assert all(row.held_out == (fold(row.doc_id, 5) == 0) and 0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.97
+    tested = [row for row in rows if row.held_out and row.doc_id in quality]
+    assert np.mean([row.predicted == quality[row.doc_id] for row in tested]) > 0.97
 
 
 def test_quality_verdicts_keep_good_documents_and_drop_bad_ones(row_per_document, quality):

@@ -60,7 +60,9 @@ def test_short_queries_skip_most_blocks_and_still_get_the_exact_result():
     assert found == sorted((query, doc) for query, _, doc, _ in exhaustive_search(rows, queries, 3))
 
 
-@pytest.mark.parametrize("rows, queries", [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], []), ([(1, "a")], [(1, "")])])
+@pytest.mark.parametrize(
+    "rows, queries", [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], []), ([(1, "a")], [(1, "")])]
+)
 def test_nothing_to_find(spark, tmp_path, rows, queries):
     index = SearchIndex.build(documents(spark, rows), str(tmp_path / "index"))
     assert index.search(documents(spark, queries).withColumnRenamed("doc_id", "query_id")).collect() == []

@@ -26,9 +26,9 @@ def small_model(algorithm: int, byte_fallback: bool, normalizer: bytes = b"", sy
     pieces += [(symbol, 0, USER_DEFINED) for symbol in symbols]
     pieces += [(f"<0x{value:02X}>", 0, BYTE) for value in range(256 * byte_fallback)]
     pieces += [(text, -((2 + 5 * number % 13) ** 0.51), NORMAL) for number, text in enumerate(texts)]
-    encoded = (message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
+    fields = (message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     trainer = bytes([0x18, algorithm, 0x98, 0x02, byte_fallback])
-    return b"".join(message(1, piece) for piece in encoded) + message(2, trainer) + normalizer
+    return b"".join(message(1, piece) for piece in fields) + message(2, trainer) + normalizer
 
 
 def compatibility_normalizer() -> bytes:

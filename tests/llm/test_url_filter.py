@@ -58,24 +58,24 @@ def test_the_longest_fitting_rule_wins(pages):
 
 def test_lexical_features(spark):
     url = "https://a-1.example.test/x/%20y/?p=1&q=22#frag"
-    features = spark.range(1).select(*(value.alias(name) for name, value in lexical_features(F.lit(url)).items())).first()
+    features = spark.range(1).withColumns(lexical_features(F.lit(url))).first()
     entropy = -sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
     expected = {"length": 46, "host_depth": 3, "path_depth": 2, "parameters": 2, "escapes": 1, "host_hyphens": 1}
     expected |= {"query_length": 8, "digit_ratio": 6 / 46, "entropy": entropy}
     assert {name: features[name] for name in expected} == pytest.approx(expected)
 
 
-def test_the_trees_judge_unseen_urls(spark, classifier):
+def test_the_trees_classify_unseen_urls(spark, classifier):
     unseen = frame(spark, "url string, truth string", *map(labelled_url, range(1000, 1300)))
     assert filter_urls(unseen, [], classifier).where("verdict = truth").count() >= 294
 
 
 def test_rules_outrank_the_trees_and_every_row_gets_a_verdict(pages, classifier):
     clashing = pages.union(pages).withColumns({name: F.lit("mine") for name in ("_features", "probability", "verdict")})
-    judged = filter_urls(clashing, URL_RULES, classifier).collect()
+    filtered = filter_urls(clashing, URL_RULES, classifier).collect()
     ruled = {url: verdict for url, *_, verdict in RULED}
-    assert len(judged) == 2 * len(RULED)
-    for row in judged:
+    assert len(filtered) == 2 * len(RULED)
+    for row in filtered:
         assert row.verdict == (ruled[row.url] or (BLOCK if row.block_probability > 0.5 else ALLOW))
         assert row["_features"] == row.probability == "mine"
 
