@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.limits import broadcast_if_small
+from holdfast.limits import max_broadcast_rows
 from holdfast.llm.expressions import let, text_or_empty, unused_name
 from holdfast.operators.skew import lookup
 from holdfast.sources import files
@@ -90,7 +90,7 @@ class BlobLedger:
             pending = work.store(self._pending(contents), "pending")
             count = pending.count()
             if count:
-                unseen = _one_text_each(contents, pending, count)
+                unseen = self._one_text_each(contents, pending, count)
                 found = work.store(_locate(unseen, self._rules), "found")
                 entries = pending.join(found, "blob", "left").select("blob", "versions", "spans")
                 entries.write.mode("append").parquet(self._path)
@@ -113,6 +113,14 @@ class BlobLedger:
         pending = blobs.join(seen, "blob", "left").select("blob", "tag", missing.alias("versions"))
         return pending.where(F.size("versions") > 0)
 
+    def _one_text_each(self, contents: DataFrame, pending: DataFrame, count: int) -> DataFrame:
+        """The tag spreads the copies of a content over the join, and lets only one of them, or its repeats, through.
+
+        A full scan shuffles the texts once. A few additions to a known history are picked out where they lie.
+        """
+        are_few = count <= min(self.entries().count() / 2, max_broadcast_rows(self._spark))
+        return contents.join(pending.hint("broadcast" if are_few else "shuffle_hash"), ["blob", "tag"])
+
     def _findings(self) -> DataFrame:
         """The findings of the current rules, for the blobs that have any."""
         spans = self.entries().select("blob", F.inline("spans"))
@@ -151,11 +159,6 @@ def _row_tag(versions: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *(F.col("`" + name.replace("`", "``") + "`") for name in plain))
 
 
-def _one_text_each(contents: DataFrame, pending: DataFrame, count: int) -> DataFrame:
-    """The tag spreads the copies of one content over the join, and lets only one of them, or its repeats, through."""
-    return contents.join(broadcast_if_small(pending.hint("shuffle_hash"), count), ["blob", "tag"])
-
-
 def _locate(unseen: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     """The spans of each blob that has any. A match ends at the running total of the matches and the gaps before."""
     per_rule = (F.when(F.array_contains("versions", rule.version), _matches(F.col("text"), rule)) for rule in rules)
