@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java patterns, white space is exactly the six ASCII characters that part words.
+WORD = r"\S+"
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,9 @@ REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
 
 # The model takes runs of ASCII punctuation as tokens of their own, so that "***" is one feature whatever it follows.
-TOKEN = r"[^\x09-\x0D\x20-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+# Java looks listed characters up in a table, but would try ranges one after another.
+_PUNCTUATION = "".join(f"\\{character}" for character in string.punctuation)
+TOKEN = rf"[^ \t\n\x0B\f\r{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 # Log ratios are whole numbers of this part of a nat. Their sums, and so all verdicts, are free of rounding noise.
 UNITS_PER_NAT = 1000
 
