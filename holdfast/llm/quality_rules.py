@@ -80,7 +80,8 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, min_log_ratio:
     scored = with_fields(measured, F.struct(model.per_ngram(text).alias("log_ratio")))
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
-    return scored.withColumns({"base_failed": base_failed, "kept": ~base_failed & (F.col("log_ratio") >= min_log_ratio)})
+    kept = ~base_failed & (F.col("log_ratio") >= min_log_ratio)
+    return scored.withColumns({"base_failed": base_failed, "kept": kept})
 
 
 def _counts(text: Column, words: Column) -> Column:

@@ -60,7 +60,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and its likeness to those labelled good, and whether it is kept."""
     docs = _texts(spark, data_dir)
-    return apply_quality_rules(docs, LikelihoodRatio.fit(docs, trusted_ids(spark, data_dir))).drop("text")
+    verdicts = apply_quality_rules(docs, LikelihoodRatio.fit(docs, trusted_ids(spark, data_dir)))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
