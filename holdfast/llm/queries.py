@@ -67,10 +67,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, whether both libraries agree on them, and whether they decode to its text."""
-    pieces = SentencePieces(spark, _vocabulary_file("piece_bpe_32k.model"))
-    decoded = pieces.decode(pieces.encode(_texts(spark, data_dir)), "decoded")
-    n_tokens, round_trips = F.size("ids").cast("long"), F.col("decoded") == text_or_empty()
-    return decoded.select("doc_id", n_tokens.alias("n_tokens"), "ids", "has_parity", round_trips.alias("round_trips"))
+    encoded = SentencePieces(spark, _vocabulary_file("piece_bpe_32k.model")).encode(_texts(spark, data_dir))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "has_parity", "round_trips")
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

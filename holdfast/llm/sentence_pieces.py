@@ -7,37 +7,44 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from holdfast.llm.arrays import Ragged
+from holdfast.llm.arrays import Ragged, offsets_of
 from holdfast.llm.expressions import text_or_empty, with_fields
 from holdfast.llm.piece_model import MARKER, PieceModel
 from holdfast.llm.tasks import ship_package, text_function
 from holdfast.llm.word_cache import WordCache
 
+# Follows the ids of a word on which the two libraries disagree, for as long as they are cached.
+_DISAGREED = -1
+
 
 class SentencePieces:
     """A model, read from a local file and shared with all tasks. Each task encodes on ``threads`` threads.
 
+    With ``verify``, the ``sentencepiece`` library also encodes everything that the ``tokenizers`` library does: each
+    distinct word if no piece of the model can span two, and otherwise each text.
+
     Both directions work row by row and keep all other columns, so ids and repeated rows make no difference.
     """
 
-    def __init__(self, spark: SparkSession, model_file: str, threads: int = 2):
+    def __init__(self, spark: SparkSession, model_file: str, threads: int = 2, verify: bool = True):
         ship_package(spark)
-        self._codec = spark.sparkContext.broadcast(PieceCodec(Path(model_file).read_bytes(), threads))
+        self._codec = spark.sparkContext.broadcast(PieceCodec(Path(model_file).read_bytes(), threads, verify))
 
-    def encode(self, docs: DataFrame, verify: bool = True) -> DataFrame:
+    def encode(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``ids``, the pieces of the whole ``text``. A null or empty text has none.
 
-        With ``verify`` the ``sentencepiece`` library encodes each text too, which takes several times as long.
-        ``has_parity`` says whether the two agree, and its ids stand where they do not, as can happen with a model's
-        user-defined symbols. Without ``verify`` that column is null.
+        ``has_parity`` says whether the two libraries agree on all of the text. Where they do not, as can happen with
+        a model's user-defined symbols, the ids of ``sentencepiece`` stand. ``round_trips`` says whether the ids decode
+        to the text again, which a model that normalises need not do. Without verification both are null.
         """
         codec = self._codec
-        result = "struct<ids: array<int>, has_parity: boolean>"
-        encode = text_function(docs.sparkSession, lambda texts: codec.value.encode(texts, verify), result)
+        result = "struct<ids: array<int>, has_parity: boolean, round_trips: boolean>"
+        encode = text_function(docs.sparkSession, lambda texts: codec.value.encode(texts), result)
         return with_fields(docs, encode(text_or_empty()))
 
     def decode(self, encoded: DataFrame, output: str = "text") -> DataFrame:
@@ -54,32 +61,35 @@ class SentencePieces:
 class PieceCodec:
     """The work of ``SentencePieces`` on one batch."""
 
-    def __init__(self, content: bytes, threads: int):
+    def __init__(self, content: bytes, threads: int, verify: bool):
         model = PieceModel.parse(content)
         self._content, self._by_word, self._unknown_id = content, model.encodes_word_by_word(), model.unknown_id
-        self._cache = WordCache(model.tokenizer().to_str(), threads)
-        self._surfaces = Ragged.from_bytes(pa.array([model.surface(piece) for piece in model.pieces]))
+        self._cache, self._verifies = WordCache(model.tokenizer().to_str(), threads), verify
+        self._surfaces = pa.array([model.surface(piece) for piece in model.pieces])
+        self._is_visible = pc.binary_length(self._surfaces).to_numpy() > 0
         drops_prefix = model.adds_prefix or model.squeezes_spaces
         self._is_prefixed = np.array([drops_prefix and piece.text.startswith(MARKER) for piece in model.pieces])
 
-    def encode(self, texts: pa.Array, verify: bool) -> pa.Array:
-        ids = self._encode_by_word(texts) if self._by_word else self._cache.encode_texts(texts.to_pylist())
-        has_parity = pa.nulls(len(texts), pa.bool_())
-        if verify:
-            expected = Ragged.from_lists(_processor(self._content).encode(texts.to_pylist(), num_threads=1), np.int32)
-            has_parity = [np.array_equal(ids[row], expected[row]) for row in range(len(texts))]
-            ids = ids if all(has_parity) else expected
-        return pa.StructArray.from_arrays([ids.to_arrow(), has_parity], ["ids", "has_parity"])
+    def encode(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist())
+        has_parity = round_trips = pa.nulls(len(texts), pa.bool_())
+        if self._verifies:
+            marked, ids = ids, ids.where(ids.values != _DISAGREED)
+            has_parity, round_trips = marked.lengths() == ids.lengths(), pc.equal(self._spell(ids), texts)
+        fields = {"ids": ids.to_arrow(), "has_parity": has_parity, "round_trips": round_trips}
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        return pa.array((self._decode_one(ids.values) if ids.is_valid else "" for ids in lists), pa.string())
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        return self._spell(Ragged(known, offsets_of(lists.value_lengths().fill_null(0).to_numpy())))
 
-    def _decode_one(self, ids: pa.Array) -> str:
-        ids = ids.fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        surfaces = self._surfaces.take(ids)
-        first_visible = ids[np.flatnonzero(surfaces.lengths())[:1]]
-        return surfaces.values[self._is_prefixed[first_visible].sum() :].tobytes().decode(errors="replace")
+    def _spell(self, ids: Ragged) -> pa.Array:
+        """Join the pieces of each row, without the space that encoding put before the first."""
+        ids = ids.where(self._is_visible[ids.values])
+        spelt = Ragged.from_bytes(self._surfaces.take(ids.values)).merge_rows(ids.offsets)
+        texts = (spelt[row][self._is_prefixed[ids[row][:1]].sum() :] for row in range(len(ids)))
+        return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
     def _encode_by_word(self, column: pa.Array) -> Ragged:
         """Cut at each first space after a word. The model's own prefix then puts that space back."""
@@ -92,7 +102,20 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         starts = np.sort(np.append(texts.offsets[filled], cuts + 1), kind="stable")
         ends = np.sort(np.append(texts.offsets[filled + 1], cuts), kind="stable")
-        return self._cache.encode_words(data, starts, ends - starts).merge_rows(np.searchsorted(starts, texts.offsets))
+        words = self._cache.encode_words(data, starts, ends - starts, self._reviewed)
+        return words.merge_rows(np.searchsorted(starts, texts.offsets))
+
+    def _encode_whole(self, texts: list[str]) -> Ragged:
+        return self._reviewed(texts, self._cache.encode_texts(texts))
+
+    def _reviewed(self, texts: list[str], ids: Ragged) -> Ragged:
+        if not self._verifies:
+            return ids
+        expected = _processor(self._content).encode(texts, num_threads=1)
+        if Ragged.from_lists(expected, np.int32).to_arrow() == ids.to_arrow():
+            return ids
+        marked = [row if row == ids[at].tolist() else [*row, _DISAGREED] for at, row in enumerate(expected)]
+        return Ragged.from_lists(marked, np.int32)
 
 
 @lru_cache(maxsize=2)

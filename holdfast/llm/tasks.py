@@ -88,8 +88,11 @@ def text_function(spark: SparkSession, function: Callable[..., pa.Array], result
     """A column function of a text, and perhaps more columns, that ``function`` computes on Arrow arrays."""
     ship_package(spark)
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(columns), names=["text", *map(str, range(1, len(columns)))])
-        return pa.concat_arrays([function(*chunk.columns) for chunk in chunks([batch])])
+    def as_batch(columns: pa.Array | tuple[pa.Array, ...]) -> pa.RecordBatch:
+        text, *others = columns if isinstance(columns, tuple) else [columns]
+        return pa.record_batch([text, *others], names=["text", *map(str, range(len(others)))])
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        return (function(*chunk.columns) for batch in batches for chunk in chunks([as_batch(batch)]))
 
     return F.arrow_udf(apply, result_type)

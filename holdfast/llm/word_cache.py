@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import AddedToken, Tokenizer
 
 from holdfast.llm.arrays import Ragged, slices
@@ -41,16 +41,26 @@ class WordCache:
         """The ids of whole texts, straight from the tokenizer."""
         return self._encode(self._tokenizer, texts)
 
-    def encode_words(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
-        """The ids of each span of UTF-8 bytes, tokenized as a text of its own."""
+    def encode_words(
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        review: Callable[[list[str], Ragged], Ragged] | None = None,
+    ) -> Ragged:
+        """The ids of each span of UTF-8 bytes, tokenized as a text of its own.
+
+        ``review`` gets the new words with their ids, and returns the ids to remember for them.
+        """
         if self._used > _STORED_IDS:
             self._forget()
         hashes = hash_spans(data, starts, lengths)
         entries = self._entries.take(hashes & (_SLOTS - 1))
         missing = np.flatnonzero(entries["hash"] != hashes)
         new_hashes, first, repeats = np.unique(hashes[missing], return_index=True, return_inverse=True)
-        new_words = slices(data, starts[missing[first]], lengths[missing[first]]).to_bytes().cast(pa.string())
-        entries[missing] = self._remember(new_hashes, self._encode_together(new_words.to_pylist()))[repeats]
+        new_words = slices(data, starts[missing[first]], lengths[missing[first]]).to_bytes().cast("string").to_pylist()
+        new_ids = self._encode_together(new_words)
+        entries[missing] = self._remember(new_hashes, review(new_words, new_ids) if review else new_ids)[repeats]
         return slices(self._ids, entries["start"], entries["length"])
 
     def _forget(self) -> None:

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -68,8 +69,10 @@ def test_packed_pieces_leave_next_to_no_room(spark, medium_tables, texts):
         assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + 4096])
 
 
-def test_sentence_pieces_have_parity_and_round_trip(row_per_document):
-    assert all(row.has_parity and row.round_trips for row in row_per_document(queries.sentence_piece_ids))
+def test_sentence_pieces_have_parity_and_round_trip(row_per_document, texts):
+    processor = SentencePieceProcessor(model_file=vocabulary_file("piece_bpe_32k.model"))
+    for row in row_per_document(queries.sentence_piece_ids):
+        assert row.ids == processor.encode(texts[row.doc_id]) and row.has_parity and row.round_trips
 
 
 def test_secret_findings_list_and_digest_their_spans(row_per_document):

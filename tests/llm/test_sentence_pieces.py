@@ -48,25 +48,30 @@ MODELS = {
 @pytest.fixture(scope="module", params=MODELS)
 def both_libraries(request):
     content = MODELS[request.param]()
-    return PieceCodec(content, threads=2), SentencePieceProcessor(model_proto=content)
+    return PieceCodec(content, threads=2, verify=False), SentencePieceProcessor(model_proto=content)
 
 
 @settings(deadline=None, max_examples=150)
 @given(st.lists(st.lists(st.sampled_from([*"abc  \n\téﬁＡ語\U0001f9ea", "<s>", "<0x41>", " " * 7])).map("".join)))
 def test_the_rebuilt_tokenizer_agrees_with_sentencepiece_unaided(both_libraries, texts):
     codec, processor = both_libraries
-    ids = codec.encode(pa.array(texts, pa.string()), verify=False).field("ids")
+    ids = codec.encode(pa.array(texts, pa.string())).field("ids")
     assert ids.to_pylist() == [processor.encode(text) for text in texts]
     assert codec.decode(ids).to_pylist() == [processor.decode(row) or "" for row in ids.to_pylist()]
 
 
 def test_verification_reports_and_mends_a_disagreement():
     content, texts = small_model(BPE, True, symbols=("[ab]",)), ["abc", "c[ab]c"]
-    encoded = PieceCodec(content, threads=1).encode(pa.array(texts), verify=True)
+    encoded = PieceCodec(content, threads=1, verify=True).encode(pa.array(texts))
     assert encoded.field("has_parity").to_pylist() == [True, False]
     assert encoded.field("ids").to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+def test_verification_reports_a_text_that_does_not_come_back():
+    encoded = PieceCodec(small_model(UNIGRAM, False), threads=1, verify=True).encode(pa.array(["a b", "a  b", "z"]))
+    assert encoded.field("round_trips").to_pylist() == [True, False, False]
+
+
 @pytest.mark.parametrize("content", [b"", b"not a model", small_model(UNIGRAM, True)[:-2], small_model(3, False)])
 def test_other_files_are_refused(content):
     with pytest.raises(ValueError):
