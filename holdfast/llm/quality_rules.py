@@ -33,18 +33,18 @@ class LikelihoodRatio:
     log_ratios: tuple[int, ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, trusted: DataFrame, buckets: int = 16_384, smoothing: float = 5.0) -> LikelihoodRatio:
+    def fit(cls, docs: DataFrame, trusted: DataFrame, hash_bits: int = 14, smoothing: float = 5.0) -> LikelihoodRatio:
         """Count n-grams in one pass over all ``docs``; those whose ``doc_id`` is in ``trusted`` are also the target.
 
         The corpus counts are scaled to the target's total before ``smoothing`` is added to both, so a bucket with
         little evidence has a log ratio near 0. Without any trusted text all ratios are 0. Repeated documents count
-        each time; repeated and null ids in ``trusted`` have no effect. One row per bucket is collected.
+        each time; repeated and null ids in ``trusted`` have no effect. Only ``2 ** hash_bits`` rows are collected.
         """
         ids = trusted.select("doc_id").distinct().withColumn("is_trusted", F.lit(True))
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         flagged = texts.join(broadcast_if_small(ids, trusted.count()), "doc_id", "left")
-        ngrams = flagged.select("is_trusted", F.explode(_ngram_hashes(F.col("text"))).alias("ngram"))
-        by_bucket = ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        buckets = 1 << hash_bits
+        by_bucket = _ngram_rows(flagged).groupBy(F.col("ngram").bitwiseAND(buckets - 1).alias("bucket"))
         counts = by_bucket.agg(F.count("is_trusted").alias("target"), F.count("*").alias("raw")).collect()
         scale = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
         nats = {row.bucket: math.log((row.target + smoothing) / (row.raw * scale + smoothing)) for row in counts}
@@ -55,13 +55,13 @@ class LikelihoodRatio:
         table = F.from_json(F.lit(json.dumps(self.log_ratios, separators=(",", ":"))), "array<long>")
 
         def add(total: Column, ngram: Column) -> Column:
-            return total + table[F.pmod(ngram, F.lit(len(self.log_ratios)))]
+            return total + table[ngram.bitwiseAND(len(self.log_ratios) - 1)]
 
-        def mean(ngrams: Column) -> Column:
-            total = F.aggregate(ngrams, F.lit(0).cast("long"), add)
-            return total / F.greatest(F.size(ngrams), F.lit(1)) / UNITS_PER_NAT
+        def mean(tokens: Column) -> Column:
+            total = F.aggregate(_paired(tokens, 1), F.aggregate(tokens, F.lit(0).cast("long"), add), add)
+            return total / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / UNITS_PER_NAT
 
-        return let(_ngram_hashes(text), mean)
+        return let(F.transform(_tokens(text), lambda token: F.xxhash64(token)), mean)
 
 
 def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, min_log_ratio: float = -0.25) -> DataFrame:
@@ -100,9 +100,17 @@ def _repeats(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _ngram_hashes(text: Column) -> Column:
-    tokens = F.transform(F.regexp_extract_all(text, F.lit(TOKEN), 0), lambda token: F.xxhash64(token))
-    return let(tokens, lambda hashes: F.concat(hashes, _paired(hashes, 1)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+
+
+def _ngram_rows(texts: DataFrame) -> DataFrame:
+    """A row for each ``ngram`` that ``per_ngram`` looks up. Rows run in generated code, which array lambdas do not."""
+    # The outer form keeps Spark from tokenizing each text once more, just to drop the empty ones early.
+    tokens = texts.withColumn("tokens", _tokens(F.col("text"))).select("*", F.posexplode_outer("tokens"))
+    own, following = F.xxhash64("col"), F.get("tokens", F.col("pos") + 1)
+    pair = F.when(following.isNotNull(), F.xxhash64(own, F.xxhash64(following)))
+    return tokens.dropna(subset="col").withColumn("ngram", F.explode(F.array(own, pair))).dropna(subset="ngram")
 
 
 def _window_hashes(words: Column) -> Column:

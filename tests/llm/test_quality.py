@@ -76,7 +76,7 @@ def test_counts_match_sql_on_awkward_texts(spark, tmp_path):
 
 def test_log_ratios_match_plain_counting_and_reject_the_junk(spark, graded):
     trusted = [doc for doc in range(200) if is_good(doc)]
-    model = LikelihoodRatio.fit(graded, frame(spark, "doc_id long", *zip([*trusted, 2, None])), buckets=512)
+    model = LikelihoodRatio.fit(graded, frame(spark, "doc_id long", *zip([*trusted, 2, None])), hash_bits=9)
 
     tokens = {doc: re.findall(TOKEN, graded_text(doc)) for doc in range(300)}
     ngrams = {doc: [*((token, None) for token in each), *zip(each, each[1:])] for doc, each in tokens.items()}
