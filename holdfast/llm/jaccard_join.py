@@ -120,7 +120,7 @@ def _prepare(work: Workspace, docs: DataFrame, similarity: Similarity) -> tuple[
     described = "doc_id long, text_hash long, set_id long, n_shingles long"
     members = map_texts(texts.withColumn("text_hash", F.xxhash64("text")), partial(_describe, similarity), described)
     members = work.store(members, "members")
-    sizes = members.select("set_id", F.col("n_shingles").alias("size")).distinct()
+    sizes = members.select("doc_id", "set_id", F.col("n_shingles").alias("size"))
     sets = with_adaptive_prefixes(comparable_sets(texts, sizes, similarity), similarity)
     return members, SetJoin(work, work.store(sets, "sets"), similarity)
 

@@ -6,13 +6,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import Ragged, mix
+from holdfast.llm.arrays import Ragged, find, mix
 from holdfast.llm.shared_keys import shared_keys
+from holdfast.llm.tasks import words_in_memory
 from holdfast.llm.words import Words, shingles
 
+# The copies of a set outside the heaviest this many hold less than one part in this many of all shingles.
+_MOST_COPIED_SETS = 100_000
+# Copies that fill less than this share of a bucket are not worth telling the tasks about.
+_HARMLESS_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -39,20 +45,51 @@ def set_ids(sets: Ragged) -> np.ndarray:
     return mix(sets.sums())
 
 
-def comparable_sets(texts: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rows of ``sizes`` whose sets have enough shingles in common with others to be similar to any.
+def comparable_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct set among the ``texts`` that has enough shingles in common with others to be similar to any.
 
-    ``sizes`` has one row for each distinct set among the ``texts``, with its ``set_id`` and ``size``. Added are
-    ``shared``, the shingles that other sets have too, rarest first in one global order, and ``holders``, how many
-    sets have each. The set's own shingles can be in no intersection, so the size stands for them.
+    ``members`` has a row for each text: its ``doc_id``, and the ``set_id``, ``size`` and any other columns of its set.
+    Those columns are returned with ``shared``, the shingles that other sets have too, rarest first in one global
+    order, and ``holders``, how many sets have each. A set's own shingles are in no intersection, so its size stands
+    for them.
     """
-
-    def keys_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        sets = similarity.sets_of(Words.of(chunk["text"]).hashes())
-        return sets.values, np.repeat(set_ids(sets), sets.lengths())
-
-    by_set = shared_keys(texts.select("text"), keys_of).groupBy(F.col("owner").alias("set_id"))
+    sizes = members.drop("doc_id").distinct()
+    by_set = shared_shingles(texts, members, similarity).groupBy(F.col("owner").alias("set_id"))
     gathered = by_set.agg(F.collect_list(F.struct("holders", "key")).alias("common")).join(sizes, "set_id")
     enough = gathered.where(100 * F.size("common").cast("long") >= similarity.percent * F.col("size"))
     ordered = enough.withColumn("common", F.sort_array("common"))
     return ordered.select(*sizes.columns, F.col("common.key").alias("shared"), F.col("common.holders").alias("holders"))
+
+
+def shared_shingles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shared_keys`` of the distinct sets.
+
+    All copies of a text would send the same entries to the same buckets. So a much copied set is listed by just one
+    of its documents, and any other once per chunk.
+    """
+    most_copied = texts.sparkSession.sparkContext.broadcast(_most_copied(members))
+
+    def keys_of(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        sets = similarity.sets_of(Words.of(chunk["text"]).hashes())
+        ids, (copied_ids, listing_tags) = set_ids(sets), most_copied.value
+        copies, places = find(copied_ids, ids)
+        rows = np.delete(np.arange(len(ids)), copies[chunk["tag"].to_numpy()[copies] != listing_tags[places]])
+        distinct_ids, firsts = np.unique(ids[rows], return_index=True)
+        listed = sets.take(rows[firsts])
+        return listed.values, np.repeat(distinct_ids, listed.lengths())
+
+    return shared_keys(texts.select(_tag().alias("tag"), "text"), keys_of)
+
+
+def _most_copied(members: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of the sets whose copies weigh most, and the tag of the document that lists each."""
+    surplus = (F.sum("size") - F.max("size")).alias("surplus")
+    sets = members.groupBy("set_id").agg(surplus, F.min(_tag()).alias("tag"))
+    heavy = sets.where(F.col("surplus") > _HARMLESS_SHARE * words_in_memory(members.sparkSession))
+    top = heavy.orderBy(F.desc("surplus"), "set_id").limit(_MOST_COPIED_SETS).toArrow().sort_by("set_id")
+    return top["set_id"].to_numpy(), top["tag"].to_numpy()
+
+
+def _tag() -> Column:
+    """Stands for ``doc_id``, and is never null."""
+    return F.xxhash64("doc_id")

@@ -67,8 +67,7 @@ def _suspects(work: Workspace, texts: DataFrame, finder: _RepeatFinder) -> DataF
 def _later_paragraphs(work: Workspace, suspects: DataFrame, finder: _RepeatFinder) -> DataFrame:
     """The document and the set id of each paragraph whose component starts in an earlier document."""
     paragraphs = work.store(map_texts(suspects, finder.colliding_paragraphs, _PARAGRAPHS), "paragraphs")
-    distinct = paragraphs.select("set_id", "size", "keys").distinct()
-    sets = comparable_sets(paragraphs, distinct, finder.similarity).drop("holders")
+    sets = comparable_sets(paragraphs, paragraphs.drop("text"), finder.similarity).drop("holders")
     rooms = F.array_repeat(F.size("shared").cast("long"), F.size("keys"))
     sets = work.store(sets.withColumns({"rooms": rooms, "needed": F.lit(1)}), "sets")
     roots = SetJoin(work, sets, finder.similarity).roots()

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.llm.jaccard_join import (
@@ -65,6 +66,26 @@ def test_pairs_and_link_counts_match_brute_force(spark, texts, little_memory):
     assert_same_rows(result.pairs.collect(), pairs)
 
 
+@pytest.mark.parametrize("copy_ids", [range(1000, 1300), [1000] * 300, [None] * 300], ids=["own", "repeated", "null"])
+def test_copies_that_are_a_third_of_all_rows_overload_no_bucket(spark, little_memory, monkeypatch, copy_ids):
+    bucket_loads, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def measuring(groups: GroupedData, function, schema: str):
+        if schema.startswith("owner"):
+            bucket_loads.extend(load for _, load in groups.agg(F.sum(F.length("keys"))).collect())
+        return apply_in_arrow(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measuring)
+    original = prose("much copied", 100)
+    near_copies = [(doc, f"{original} {doc}") for doc in range(30)]
+    unrelated = [(doc, prose(doc, 100)) for doc in range(30, 600)]
+    copies = [(doc, original + " " * number) for number, doc in enumerate(copy_ids)]
+    components = similarity_components(documents(spark, near_copies + unrelated + copies))
+    expected = [(doc, 0) for doc, _ in near_copies + copies] + [(doc, doc) for doc, _ in unrelated]
+    assert rows_of(components, "doc_id", "component_id") == in_order(expected)
+    assert len(bucket_loads) > 5 and max(bucket_loads) < 1.5 * min(bucket_loads)
+
+
 def test_a_prefix_grows_while_that_is_cheap_and_stops_before_a_frequent_shingle(spark):
     shingles = list(range(100))
     rows = [(1, 100, shingles, [50] * 100), (2, 100, shingles, [2] * 28 + [9999] * 72), (3, 1, [0], [50])]
