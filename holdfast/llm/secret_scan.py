@@ -55,6 +55,7 @@ FORMAT_RULES = (
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+_BLOCK_CHARS = 256
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 _ENTRY = "blob binary, versions array<string>, spans array<struct<version: string, start: long, end: long>>"
 
@@ -132,23 +133,35 @@ class BlobLedger:
 
 
 def redact(text: Column, findings: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with each finding, or each run of findings that overlap or touch, replaced by ``mask``."""
+    """The text with each finding, or each run of findings that overlap or touch, replaced by ``mask``.
 
-    def clear_stretches(borders: Column) -> Column:
+    The work grows with the length of the text plus the number of findings, not with their product.
+    """
+
+    def clear_stretches(blocks: Column, borders: Column) -> Column:
         # With starts and ends sorted apart, text is clear exactly from the n-th end to the start after the n-th.
         def stretch(border: Column, at: Column) -> Column:
-            length = border["until"] - border["since"]
+            length = F.greatest(border["until"] - border["since"], F.lit(0))
             is_outer = (at == 0) | (at == F.size(borders) - 1)
-            return F.when((length > 0) | is_outer, F.substring(text, border["since"] + 1, length))
+            return F.when((length > 0) | is_outer, _substring(blocks, border["since"], length))
 
         return F.array_join(F.transform(borders, stretch), mask)
 
     since = F.array_prepend(F.sort_array(findings["end"].cast("array<int>")), 0)
     until = F.array_append(F.sort_array(findings["start"].cast("array<int>")), F.length(text))
-    masked = let(F.arrays_zip(since.alias("since"), until.alias("until")), clear_stretches)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    parts = F.struct(blocks.alias("blocks"), F.arrays_zip(since.alias("since"), until.alias("until")).alias("borders"))
+    masked = let(parts, lambda known: clear_stretches(known["blocks"], known["borders"]))
     return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 
+def _substring(blocks: Column, start: Column, length: Column) -> Column:
+    """Spark finds a position by walking a text from its start, so it is given only the blocks that the span touches."""
+    first, skipped = (start / _BLOCK_CHARS).cast("int"), start % _BLOCK_CHARS
+    touched = F.slice(blocks, first + 1, ((skipped + length) / _BLOCK_CHARS).cast("int") + 1)
+    return F.substring(F.array_join(touched, ""), skipped + 1, length)
+
+
 def _address(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
