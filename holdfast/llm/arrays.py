@@ -11,6 +11,8 @@ import zstandard
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several sequences laid end to end starts, followed by their total length."""
@@ -79,6 +81,28 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_varints(cls, column: ArrowColumn) -> Ragged:
+        """The inverse of ``to_varints``."""
+        coded = cls.from_bytes(column)
+        lasts = np.flatnonzero(coded.values < 0x80)
+        sizes = np.diff(lasts, prepend=-1).astype(np.uint8)
+        digits, at, numbers = coded.values & 0x7F, lasts + 1 - sizes, np.zeros(len(lasts), np.int64)
+        for place in range(sizes.max(initial=0)):
+            numbers |= (digits[place:].take(at, mode="clip") * (place < sizes)).astype(np.int64) << 7 * place
+        return cls(numbers, np.searchsorted(lasts, coded.offsets))
+
+    def to_varints(self) -> pa.Array:
+        """Each row of 64-bit integers as a binary value, seven bits to a byte, so that small numbers cost little."""
+        numbers = self.values.view(np.uint64)
+        sizes = 1 + np.searchsorted(_VARINT_LIMITS, numbers, side="right")
+        digits = np.empty((len(numbers), sizes.max(initial=0)), np.uint8)
+        for place in range(digits.shape[1]):
+            digits[:, place] = (numbers >> 7 * place).astype(np.uint8) | 0x80
+        coded = Ragged(digits[np.arange(digits.shape[1]) < sizes[:, None]], offsets_of(sizes))
+        coded.values[coded.offsets[1:] - 1] &= 0x7F
+        return coded.merge_rows(self.offsets).to_bytes()
+
     def to_arrow(self) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
@@ -103,6 +127,17 @@ class Ragged:
         """The sum of each row's integers, wrapping around at 64 bits."""
         return np.diff(offsets_of(self.values)[self.offsets])
 
+    def steps(self) -> Ragged:
+        """Each integer less the one before it in its row."""
+        steps, firsts = np.diff(self.values, prepend=0), self.offsets[:-1][self.lengths() > 0]
+        steps[firsts] = self.values[firsts]
+        return Ragged(steps, self.offsets)
+
+    def running_sums(self) -> Ragged:
+        """The inverse of ``steps``."""
+        sums = offsets_of(self.values)
+        return Ragged(sums[1:] - np.repeat(sums[self.offsets[:-1]], self.lengths()), self.offsets)
+
     def take(self, rows: np.ndarray) -> Ragged:
         starts = self.offsets[rows]
         return slices(self.values, starts, self.offsets[rows + 1] - starts)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.llm.arrays import compress, decompress, offsets_of, run_offsets
+from holdfast.llm.arrays import Ragged, compress, decompress, run_offsets
 from holdfast.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
 from holdfast.llm.tasks import BYTES_PER_WORD, map_texts, words_in_memory
 from holdfast.llm.words import Words
@@ -90,7 +90,10 @@ def _stream(blocks: pa.Table | pa.RecordBatch, row: int) -> TokenStream:
 
 
 def _corpus_counts(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Each shard owns a range of hashes, so its replies in shard order line up with a block's sorted n-grams."""
+    """Each shard owns a range of hashes, so its replies in shard order line up with a block's sorted n-grams.
+
+    There is a request for each block and shard, so all those of a block, or of a shard, are coded in one array step.
+    """
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_requests(batch, row, order, shards) for batch in batches for row in range(len(batch)))
@@ -105,30 +108,28 @@ def _requests(blocks: pa.RecordBatch, row: int, order: int, shards: int) -> pa.R
     is_training = np.repeat(blocks["is_training"][row].as_py(), np.diff(stream.text_offsets()))
     counts = np.bincount(numbers[is_training & (numbers >= 0)], minlength=len(ngrams))
     shard = (ngrams >> 32) * shards >> 32
-    starts = run_offsets(shard)[:-1]
+    offsets = run_offsets(shard)
     return pa.record_batch(
         {
-            "shard": shard[starts],
-            "block": pa.repeat(blocks["block"][row], len(starts)),
-            "ngrams": [compress(part, ascending=True) for part in np.split(ngrams, starts[1:])],
-            "counts": [compress(part) for part in np.split(counts, starts[1:])],
+            "shard": shard[offsets[:-1]],
+            "block": pa.repeat(blocks["block"][row], len(offsets) - 1),
+            "ngrams": Ragged(ngrams, offsets).steps().to_varints(),
+            "counts": Ragged(counts, offsets).to_varints(),
         }
     )
 
 
 def _replies(requests: pa.Table) -> pa.Table:
     """The first reply also says how many of the shard's n-grams training has seen."""
-    asked = [decompress(blob, ascending=True) for blob in requests["ngrams"].to_pylist()]
-    numbers = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    counts = np.concatenate([decompress(blob) for blob in requests["counts"].to_pylist()])
-    totals = np.bincount(numbers, counts).astype(np.int64)
-    answers = np.split(totals[numbers], offsets_of([len(ngrams) for ngrams in asked])[1:-1])
+    numbers = np.unique(Ragged.from_varints(requests["ngrams"]).running_sums().values, return_inverse=True)[1]
+    counts = Ragged.from_varints(requests["counts"])
+    totals = np.bincount(numbers, counts.values).astype(np.int64)
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "counts": [compress(answer) for answer in answers],
-            "distinct_seen": [np.count_nonzero(totals)] + [0] * (len(answers) - 1),
+            "counts": Ragged(totals[numbers], counts.offsets).to_varints(),
+            "distinct_seen": np.count_nonzero(totals) * (np.arange(len(requests)) == 0),
         }
     )
 
@@ -137,8 +138,8 @@ def _score_block(
     block: pa.Table, replies: pa.Table, order: int, smoothing: Smoothing, train_tokens: int, distinct_tokens: int
 ) -> pa.Table:
     stream, replies = _stream(block, 0), replies.sort_by("shard")
-    parts = (replies.filter(pc.equal(replies["order"], n))["counts"].to_pylist() for n in range(1, order + 1))
-    counts = [np.concatenate([decompress(blob) for blob in blobs]) for blobs in parts]
+    by_order = (replies["counts"].filter(pc.equal(replies["order"], n)) for n in range(1, order + 1))
+    counts = [Ragged.from_varints(parcels).values for parcels in by_order]
     automaton = BackoffAutomaton.compile(stream, counts, smoothing, train_tokens, distinct_tokens)
     unigram_weights = np.log10(smoothing.token_probability(counts[0], train_tokens, distinct_tokens))
     offsets = stream.text_offsets()

@@ -68,6 +68,19 @@ def test_compression_round_trips(numbers, ascending):
     assert decompress(compress(np.array(numbers, np.int64), ascending), ascending).tolist() == numbers
 
 
+@without_deadline
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.sampled_from([127, 128, 2**56 - 1, 2**56]))))
+def test_rows_round_trip_as_varints_of_their_steps_even_when_regrouped(rows):
+    coded = Ragged.from_lists(rows, np.int64).steps().to_varints()
+    regrouped = pa.chunked_array([coded[1:], coded[:1]])
+    assert Ragged.from_varints(regrouped).running_sums().to_arrow().to_pylist() == rows[1:] + rows[:1]
+
+
+def test_a_varint_takes_a_byte_for_every_seven_bits():
+    coded = Ragged.from_lists([[0, 127], [], [300]], np.int64).to_varints()
+    assert coded.to_pylist() == [b"\x00\x7f", b"", b"\xac\x02"]
+
+
 @without_deadline
 @given(st.lists(TEXTS, max_size=4))
 def test_chunks_keep_all_rows_in_order_and_stay_within_their_limits(batches):
