@@ -43,6 +43,28 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return held, places[held]
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` that is several times faster for 64-bit hashes.
+
+    NumPy sorts values much faster than positions, so each position rides in the low bits of its hash. That misplaces
+    only hashes that differ in nothing but those bits, and a stable sort of nearly sorted values is cheap.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the position among them of each given one."""
+    order, numbers = hash_order(hashes), np.empty(len(hashes), np.int64)
+    runs = Ragged(ordered := hashes[order], run_offsets(ordered))
+    numbers[order] = runs.row_numbers()
+    return ordered[runs.offsets[:-1]], numbers
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that each input bit affects all output bits (SplitMix64)."""
     bits = values.view(np.uint64)

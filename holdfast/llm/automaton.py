@@ -11,8 +11,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from holdfast.llm.arrays import find, mix
+from holdfast.llm.arrays import mix, numbered
 
 # The token that ends each text. It is also the context in which the next one starts.
 END = 0
@@ -65,7 +66,7 @@ class TokenStream:
         for back in range(1, order - 1):
             is_whole &= np.roll(self.tokens, back) != END
         numbers = np.full(len(words), -1, np.int32)
-        distinct, numbers[is_whole] = np.unique(hashes[is_whole], return_inverse=True)
+        distinct, numbers[is_whole] = numbered(hashes[is_whole])
         return distinct, numbers
 
 
@@ -75,7 +76,7 @@ class BackoffAutomaton:
 
     order: int
     n_tokens: int
-    arcs: np.ndarray
+    arcs: pd.Index
     arc_targets: np.ndarray
     arc_weights: np.ndarray
     failure_targets: np.ndarray
@@ -90,7 +91,9 @@ class BackoffAutomaton:
         arcs, failures = zip(*_levels(stream, counts, unigrams, smoothing))
         # Failing at the root consumes the token as unknown.
         unknown = np.array([ROOT]), np.log10([smoothing.token_probability(0, tokens, distinct_tokens)])
-        return cls(len(counts), len(stream.vocabulary), *_stacked(arcs), *_stacked([unknown, *failures[:-1]]))
+        keys, targets, weights = _stacked(arcs)
+        failure_arcs = _stacked([unknown, *failures[:-1]])
+        return cls(len(counts), len(stream.vocabulary), pd.Index(keys), targets, weights, *failure_arcs)
 
     def walk(self, tokens: np.ndarray) -> np.ndarray:
         """The log10 probability of each token, from one left-to-right pass that carries the state along.
@@ -111,8 +114,9 @@ class BackoffAutomaton:
         """Move each of ``states`` over its token, and return the weights collected on the way."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            found, arcs = find(self.arcs, states[waiting] * self.n_tokens + tokens[waiting])
-            moved, failed = waiting[found], np.delete(waiting, found)
+            places = self.arcs.get_indexer(states[waiting] * self.n_tokens + tokens[waiting])
+            has_arc = places >= 0
+            moved, failed, arcs = waiting[has_arc], waiting[~has_arc], places[has_arc]
             weights[moved] += self.arc_weights[arcs]
             weights[failed] += self.failure_weights[states[failed]]
             waiting = failed[states[failed] != ROOT]
@@ -123,7 +127,7 @@ class BackoffAutomaton:
 def _levels(
     stream: TokenStream, counts: list[np.ndarray], unigrams: np.ndarray, smoothing: Smoothing
 ) -> Iterator[tuple[tuple, tuple]]:
-    """For each n, the sorted arcs of the seen n-grams, and the failure arcs of the n-grams as states."""
+    """For each n, the arcs of the seen n-grams, and the failure arcs of the n-grams as states."""
     probabilities, shorter, shorter_base, base = unigrams, np.zeros(len(stream.tokens), np.int32), ROOT, ROOT + 1
     start = base + END if len(counts) > 1 else ROOT
     for order, count in enumerate(counts, 1):
@@ -142,9 +146,8 @@ def _levels(
         target[token == END] = start
         known = np.flatnonzero(count)
         arcs = (shorter_base + context[known].astype(np.int64)) * len(stream.vocabulary) + token[known]
-        known = known[np.argsort(arcs)]
         failures = () if is_last else (shorter_base + suffix, np.log10(smoothing.backoff_share(count)))
-        yield (np.sort(arcs), target[known], np.log10(probabilities[known])), failures
+        yield (arcs, target[known], np.log10(probabilities[known])), failures
         shorter, shorter_base, base = numbers, base, base + len(count)
 
 

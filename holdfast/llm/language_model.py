@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.llm.arrays import Ragged, compress, decompress, run_offsets
+from holdfast.llm.arrays import Ragged, compress, decompress, numbered, run_offsets
 from holdfast.llm.automaton import BackoffAutomaton, Smoothing, TokenStream
 from holdfast.llm.tasks import BYTES_PER_WORD, map_texts, words_in_memory
 from holdfast.llm.words import Words
@@ -73,7 +73,7 @@ def score_documents(
 
 def _tokenize(docs: pa.RecordBatch) -> dict:
     words = Words.of(docs["text"]).hashes()
-    vocabulary, tokens = np.unique(np.insert(words.values, words.offsets[1:], _END_HASH), return_inverse=True)
+    vocabulary, tokens = numbered(np.insert(words.values, words.offsets[1:], _END_HASH))
     return {
         "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
         "is_training": pa.ListArray.from_arrays([0, len(docs)], docs["is_training"]),
@@ -121,7 +121,7 @@ def _requests(blocks: pa.RecordBatch, row: int, order: int, shards: int) -> pa.R
 
 def _replies(requests: pa.Table) -> pa.Table:
     """The first reply also says how many of the shard's n-grams training has seen."""
-    numbers = np.unique(Ragged.from_varints(requests["ngrams"]).running_sums().values, return_inverse=True)[1]
+    numbers = numbered(Ragged.from_varints(requests["ngrams"]).running_sums().values)[1]
     counts = Ragged.from_varints(requests["counts"])
     totals = np.bincount(numbers, counts.values).astype(np.int64)
     return pa.table(

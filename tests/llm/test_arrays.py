@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm.arrays import Ragged, compress, decompress, mix
+from holdfast.llm.arrays import Ragged, compress, decompress, hash_order, mix, numbered
 from holdfast.llm.minhash import Banding, window_minhashes
 from holdfast.llm.tasks import chunks
 from holdfast.llm.words import Words, shingles
@@ -76,6 +76,15 @@ def test_rows_round_trip_as_varints_of_their_steps_even_when_regrouped(rows):
     assert Ragged.from_varints(regrouped).running_sums().to_arrow().to_pylist() == rows[1:] + rows[:1]
 
 
+@without_deadline
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-4, 4)))
+def test_hashes_are_ordered_and_numbered_even_if_they_differ_in_low_bits_only(values):
+    hashes = np.array(values, np.int64)
+    assert hash_order(hashes).tolist() == sorted(range(len(values)), key=values.__getitem__)
+    distinct, numbers = numbered(hashes)
+    assert (distinct.tolist(), distinct[numbers].tolist()) == (sorted(set(values)), values)
+
+
 def test_a_varint_takes_a_byte_for_every_seven_bits():
     coded = Ragged.from_lists([[0, 127], [], [300]], np.int64).to_varints()
     assert coded.to_pylist() == [b"\x00\x7f", b"", b"\xac\x02"]
