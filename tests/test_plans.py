@@ -13,6 +13,7 @@ from holdfast.operators.joins import heavy_customers, narrow_to_customers, salte
 from holdfast.operators.snapshots import at_snapshot
 from holdfast.queries import features, inputs, models, segments
 from holdfast.sources.tables import in_order, write_table
+from holdfast.sources.upserts import KeyedTable
 
 
 @pytest.fixture
@@ -115,3 +116,13 @@ def test_one_sort_key_may_span_tasks(wholesale):
 
 def test_many_wanted_customers_are_not_broadcast(wholesale, as_if_huge):
     assert narrow_to_customers(wholesale, wholesale, wanted_rows=30_000) is wholesale
+
+
+def test_a_history_with_few_keys_is_not_shuffled_however_many_rows_changed(spark, tmp_path, configure, plan_of):
+    configure({"spark.holdfast.maxBroadcastRows": 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    history = KeyedTable(spark, str(tmp_path), ("month",), "month")
+    history.create(spark.range(300).selectExpr("id % 3 AS month", "0 AS version"))
+    history.upsert(spark.range(100).selectExpr("id % 2 + 2 AS month", "1 AS version"))
+    assert "SortMergeJoin" not in plan_of(history.read())
+    counts = history.read().groupBy("month", "version").count()
+    assert sorted(counts.collect()) == [(0, 0, 100), (1, 0, 100), (2, 1, 50), (3, 1, 50)]
