@@ -7,43 +7,95 @@ last occurred. That keeps distinct counts exact: an occurrence counts in a windo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.arithmetic import summing
+from holdfast.functions.arithmetic import or_zero, summing
 from holdfast.functions.dates import tick
+from holdfast.operators.joins import CustomerSizes
 
 
 def customer_activity(lines: DataFrame) -> DataFrame:
-    """The activity of ``ledger`` lines. Every shuffle is combined on the map side and keyed finer than the customer."""
-    ticked = lines.withColumn("tick", tick(F.col("invoice_date")))
-    return (
-        _orders(ticked)
-        .unionByName(_products(ticked), allowMissingColumns=True)
-        .groupBy("customer_id", "tick", "earlier_tick")
-        .agg(
-            F.min("first_line").alias("first_order"),
-            F.max("first_line").alias("last_order"),
-            F.max("last_line").alias("last_line"),
-            F.count("first_line").alias("orders"),
-            summing(lines, "total_price")("revenue").alias("revenue"),
-            F.sum("items").alias("items"),
-            F.count("products").alias("products"),
-            F.count("new_products").alias("new_products"),
-        )
+    """The activity of ``ledger`` lines.
+
+    An ordinary customer's lines are shuffled once. Those of a customer too heavy for one task take several shuffles,
+    each combined on the map side and keyed finer than the customer.
+    """
+    sizes = CustomerSizes.of(lines)
+    activity = _add_up(_orders_and_products(_ticked(sizes.gather_light(lines))))
+    if not sizes.heavy:
+        return activity
+    heavy = _ticked(lines.where(sizes.is_heavy))
+    return activity.unionByName(_add_up(_orders(heavy).unionByName(_products(heavy), allowMissingColumns=True)))
+
+
+def _ticked(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("tick", tick(F.col("invoice_date")))
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id", "tick", "earlier_tick").agg(
+        F.min("first_line").alias("first_order"),
+        F.max("first_line").alias("last_order"),
+        F.max("last_line").alias("last_line"),
+        F.count("first_line").alias("orders"),
+        summing(parts, "revenue")("revenue").alias("revenue"),
+        F.sum("items").alias("items"),
+        or_zero(F.sum("products")).alias("products"),
+        or_zero(F.sum("new_products")).alias("new_products"),
     )
 
 
+def _line_totals(ticked: DataFrame) -> list[Column]:
+    return [
+        F.min("invoice_date").alias("first_line"),
+        F.max("invoice_date").alias("last_line"),
+        summing(ticked, "total_price")("total_price").alias("revenue"),
+        F.sum("quantity").alias("items"),
+    ]
+
+
+def _orders_and_products(ticked: DataFrame) -> DataFrame:
+    """What ``_orders`` and ``_products`` add up to, in one pass over lines that are partitioned by customer."""
+    counts = (F.count_if("listed").alias("products"), F.count_if("new").alias("new_products"))
+    groups = _mark_products(ticked).groupBy("customer_id", "invoice_no", "tick", "listed_before")
+    invoice = Window.partitionBy("customer_id", "invoice_no").orderBy("tick")
+    opens = ~F.lag("tick").over(invoice).eqNullSafe(F.col("tick"))
+    parts = groups.agg(*_line_totals(ticked), *counts).withColumns(
+        {
+            "ordered_before": F.max("tick").over(invoice.rangeBetween(Window.unboundedPreceding, -1)),
+            "first_line": F.when(opens, F.min("first_line").over(invoice.rangeBetween(0, 0))),
+        }
+    )
+    # Each figure belongs under its own earlier tick. For an invoice of one tick, all three are null.
+    ordered, listed, never = F.col("ordered_before"), F.col("listed_before"), F.lit(None)
+    homes = dict.fromkeys(("first_line", "last_line", "revenue", "items"), ordered)
+    homes |= {"products": listed, "new_products": never}
+    wanted = [F.when(F.col(name) > 0, homes[name]).otherwise(ordered) for name in ("products", "new_products")]
+    placed = parts.withColumn("earlier_tick", F.explode(F.array_distinct(F.array(ordered, *wanted))))
+    earlier = F.col("earlier_tick")
+    return placed.withColumns({name: F.when(earlier.eqNullSafe(home), F.col(name)) for name, home in homes.items()})
+
+
+def _mark_products(ticked: DataFrame) -> DataFrame:
+    """Mark one line as ``listed`` per invoice, product and tick, and one as ``new`` at each product's first tick."""
+    if "stock_code" not in ticked.columns:
+        return ticked.withColumns({"listed": F.lit(True), "new": F.lit(True), "listed_before": F.lit(None).cast("int")})
+    now, named = F.col("tick"), F.col("stock_code").isNotNull()
+    product = Window.partitionBy("customer_id", "stock_code").orderBy("invoice_no", "tick")
+    before = F.when(F.lag("invoice_no").over(product) == F.col("invoice_no"), F.lag("tick").over(product))
+    first = F.min("tick").over(product.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    first_so_far = F.min("tick").over(product.rowsBetween(Window.unboundedPreceding, -1))
+    seen = ticked.withColumns({"before": before, "new": named & (now == first) & ~now.eqNullSafe(first_so_far)})
+    listed = named & ~now.eqNullSafe(F.col("before"))
+    return seen.withColumns({"listed": listed, "listed_before": F.when(listed, F.col("before"))})
+
+
 def _orders(ticked: DataFrame) -> DataFrame:
     """One row for each tick at which an invoice has lines."""
     return (
         ticked.groupBy("customer_id", "invoice_no", "tick")
-        .agg(
-            F.min("invoice_date").alias("first_line"),
-            F.max("invoice_date").alias("last_line"),
-            summing(ticked, "total_price")("total_price").alias("revenue"),
-            F.sum("quantity").alias("items"),
-        )
+        .agg(*_line_totals(ticked))
         .withColumn("earlier_tick", F.lag("tick").over(Window.partitionBy("customer_id", "invoice_no").orderBy("tick")))
         .drop("invoice_no")
     )

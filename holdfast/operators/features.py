@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import decimal_part, is_exact, or_zero, ratio, remainder
 from holdfast.functions.dates import DateLike, midnight_tick, next_midnight
-from holdfast.limits import shuffle_partitions
+from holdfast.limits import partition_count
 from holdfast.operators.activity import customer_activity
 from holdfast.operators.cadence import CADENCE_COLUMNS, with_cadence
 from holdfast.operators.calendars import SalesSpan
@@ -34,7 +34,8 @@ FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *BASKET_MEANS, *CADENCE_COLUMNS, *ROLLING_
 
 _DISTINCT_FIGURES = ("orders", "products")
 _ALL_HISTORY_DAYS = 366 * 10_000
-_MIN_ACTIVITY_PER_TASK = 5_000
+# A row of activity enters once and leaves three windows.
+_CHANGES_PER_ACTIVITY = 4
 
 
 def customer_features(
@@ -58,7 +59,7 @@ def features_from_activity(
     """``customer_features`` from a stored ``customer_activity``, which is far smaller than its lines."""
     span, lookback = SalesSpan.between(activity, "first_order", "last_line"), _lookback_ticks(lookback_days)
     # Activity is about to grow into a row per month, so its bytes understate the work ahead.
-    tasks = min(shuffle_partitions(activity.sparkSession), span.line_count // _MIN_ACTIVITY_PER_TASK + 1)
+    tasks = partition_count(activity.sparkSession, span.line_count * _CHANGES_PER_ACTIVITY)
     activity = activity.repartition(tasks, "customer_id")
     return _finish(monthly_totals(_changes(activity, lookback), span.months(start, end)), activity, lookback)
 
@@ -73,9 +74,12 @@ def features_at(
     require_columns(requests, ["customer_id", date_column], "requests")
     lookback, request_count = _lookback_ticks(lookback_days), requests.count()
     lines = narrow_to_customers(ledger(transactions), requests, request_count)
-    activity = materialize(customer_activity(lines), "activity").repartition("customer_id")
+    activity = materialize(customer_activity(lines), "activity")
+    tasks = partition_count(activity.sparkSession, activity.count() * _CHANGES_PER_ACTIVITY + request_count)
+    activity = activity.repartition(tasks, "customer_id")
 
     asked = requests.select("customer_id", F.col(date_column).alias("snapshot_date")).dropna().distinct()
+    asked = asked.repartition(tasks, "customer_id")
     totals = daily_totals(_changes(activity, lookback))
     found = as_of_join(asked, totals, "snapshot_date", "day", "totals").where(F.col("totals").isNotNull())
     features = _finish(found.select("snapshot_date", "totals.*"), activity, lookback)

@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.limits import max_broadcast_rows, max_rows_per_task, shuffle_partitions
+from holdfast.functions.arithmetic import or_zero
+from holdfast.limits import max_broadcast_rows, max_rows_per_task, partition_count, shuffle_partitions
 
 # Beyond this many heaviest customers, none can hold more than a thousandth of the rows.
 _HEAVY_CUSTOMERS = 1000
 
 
+class CustomerSizes(NamedTuple):
+    """The rows of a table, and its ``heavy`` customers, who have more rows than one task should take."""
+
+    rows: int
+    heavy: list
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> CustomerSizes:
+        large = F.when(F.col("count") > max_rows_per_task(frame.sparkSession), F.struct("count", "customer_id"))
+        heaviest = F.slice(F.sort_array(F.collect_list(large), asc=False), 1, _HEAVY_CUSTOMERS)
+        counts = frame.groupBy("customer_id").count()
+        return cls(*counts.agg(or_zero(F.sum("count")), heaviest["customer_id"]).first())
+
+    @property
+    def is_heavy(self) -> Column:
+        return F.col("customer_id").isin(self.heavy)
+
+    def gather_light(self, lines: DataFrame) -> DataFrame:
+        """The other customers' lines, in partitions of bounded size in which work per customer needs no shuffle."""
+        return lines.where(~self.is_heavy).repartition(partition_count(lines.sparkSession, self.rows), "customer_id")
+
+
 def narrow_to_customers(frame: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
     """Drop other customers' rows early if the wanted ones are few enough to broadcast, and otherwise drop nothing.
 
@@ -23,8 +48,7 @@ def narrow_to_customers(frame: DataFrame, wanted: DataFrame, wanted_rows: int) -
 
 def heavy_customers(frame: DataFrame) -> list:
     """The customers with more rows than one task should take."""
-    counts = frame.groupBy("customer_id").count().where(F.col("count") > max_rows_per_task(frame.sparkSession))
-    return [row.customer_id for row in counts.orderBy(F.desc("count")).take(_HEAVY_CUSTOMERS)]
+    return CustomerSizes.of(frame).heavy
 
 
 def salted_left_join(rows: DataFrame, per_customer: DataFrame, heavy: list, spread_by: Column) -> DataFrame:

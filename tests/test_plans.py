@@ -1,5 +1,7 @@
 """Properties of the physical plans that matter only at scale, and so would not show in any result."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +128,25 @@ def test_a_history_with_few_keys_is_not_shuffled_however_many_rows_changed(spark
     assert "SortMergeJoin" not in plan_of(history.read())
     counts = history.read().groupBy("month", "version").count()
     assert sorted(counts.collect()) == [(0, 0, 100), (1, 0, 100), (2, 1, 50), (3, 1, 50)]
+
+
+def _fixed_partition_counts(plan: str) -> list[int]:
+    return [int(count) for count in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_looked_up_features_take_more_tasks_as_their_rows_outgrow_one(spark, small_tables, configure, plan_of):
+    configure({"spark.holdfast.rowsPerPartition": 50})
+    assert min(_fixed_partition_counts(plan_of(features.features_at_lookup(spark, small_tables)))) > 8
+
+
+def test_activity_is_the_same_for_light_and_heavy_customers(spark, configure):
+    lines = spark.range(2_000).selectExpr(
+        "id % 3 AS customer_id",
+        "pmod(hash(id, 1), 90) AS invoice_no",
+        "nullif(pmod(hash(id, 2), 6), 0) AS stock_code",
+        "make_timestamp_ntz(2024, 1, pmod(hash(id, 3), 4) + 1, pmod(hash(id, 4), 3), 0, 0) AS invoice_date",
+        "id / 8 AS total_price",
+    )
+    light = customer_activity(ledger(lines)).collect()
+    configure({"spark.holdfast.maxRowsPerTask": 5})
+    assert sorted(light, key=str) == sorted(customer_activity(ledger(lines)).collect(), key=str)
