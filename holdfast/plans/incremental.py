@@ -31,8 +31,10 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str, lookback_days: int | None = DEFAULT_LOOKBACK_DAYS):
         self._spark = spark
         self._lines_path = f"{folder}/lines"
-        self._activity = KeyedTable(spark, f"{folder}/activity", ("customer_id",))
-        self._features = KeyedTable(spark, f"{folder}/features", tuple(SNAPSHOT_KEY), by_month("snapshot_date"))
+        self._activity = KeyedTable(spark, f"{folder}/activity", ("customer_id",), light_keys=True)
+        self._features = KeyedTable(
+            spark, f"{folder}/features", tuple(SNAPSHOT_KEY), by_month("snapshot_date"), light_keys=True, gather=False
+        )
         self._lookback_days = lookback_days
 
     @releasing_tables()
@@ -55,10 +57,11 @@ class FeatureStore:
         return self._features.read().withColumn("row_state", state.otherwise("kept")).drop("created_by", "updated_by")
 
     def _changed_features(self, load: DataFrame) -> DataFrame | None:
-        touched = (
+        touched = materialize(
             ledger(load)
             .groupBy("customer_id")
-            .agg(first_seen_on(F.min("invoice_date")).alias("stale_from"), F.max("invoice_date").alias("newest"))
+            .agg(first_seen_on(F.min("invoice_date")).alias("stale_from"), F.max("invoice_date").alias("newest")),
+            "touched",
         )
         customers, oldest, newest = touched.agg(F.count("*"), F.min("stale_from"), F.max("newest").cast("date")).first()
         if not customers and self._features.exists():
@@ -68,7 +71,9 @@ class FeatureStore:
         if stored_until is None:
             return features_from_activity(self._activity.read(), None, None, self._lookback_days)
 
-        changes = _stale(features_from_activity(activity, oldest, stored_until, self._lookback_days), touched)
+        late = broadcast_if_small(touched.where(F.col("stale_from") <= stored_until), customers)
+        restating = materialize(activity.join(late, "customer_id", "semi"), "restating")
+        changes = _stale(features_from_activity(restating, oldest, stored_until, self._lookback_days), late)
         if newest <= stored_until:
             return changes
         opening = stored_until + timedelta(days=1)

@@ -13,9 +13,11 @@ from holdfast.operators.cleaning import ledger
 from holdfast.operators.decisions import churn_decisions
 from holdfast.operators.joins import heavy_customers, narrow_to_customers, salted_left_join
 from holdfast.operators.snapshots import at_snapshot
+from holdfast.plans.incremental import FeatureStore
 from holdfast.queries import features, inputs, models, segments
 from holdfast.sources.tables import in_order, write_table
 from holdfast.sources.upserts import KeyedTable
+from tests.builders import sales
 
 
 @pytest.fixture
@@ -150,3 +152,12 @@ def test_activity_is_the_same_for_light_and_heavy_customers(spark, configure):
     light = customer_activity(ledger(lines)).collect()
     configure({"spark.holdfast.maxRowsPerTask": 5})
     assert sorted(light, key=str) == sorted(customer_activity(ledger(lines)).collect(), key=str)
+
+
+def test_restated_features_are_read_without_a_salted_join(spark, tmp_path, as_if_huge, plan_of):
+    store = FeatureStore(spark, str(tmp_path))
+    store.apply(sales(spark, (1, "a", "2024-01-10", "X", 5), (2, "b", "2024-02-20", "X", 7)), "first")
+    store.apply(sales(spark, (1, "c", "2024-02-11", "Y", 2)), "late")
+    assert "_skew_salt" not in plan_of(store.read("late"))
+    stored = store.read("late").select("customer_id", "total_revenue", "row_state")
+    assert sorted(stored.collect()) == [(1, 5, "kept"), (1, 7, "restated"), (2, 7, "kept")]
