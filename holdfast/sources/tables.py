@@ -73,7 +73,7 @@ def write_gathered(frame: DataFrame, path: str, partition: str) -> DataFrame:
 
 def write_history(frame: DataFrame, path: str) -> DataFrame:
     """``write_table`` by snapshot: as the partitions of a Parquet table, or in order through the files of a CSV one."""
-    return write_ordered(frame, path, "snapshot_date") if is_csv(path) else write_table(frame, path, ["snapshot_date"])
+    return (write_ordered if is_csv(path) else write_gathered)(frame, path, "snapshot_date")
 
 
 def without_empty_text(frame: DataFrame) -> DataFrame:

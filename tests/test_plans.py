@@ -15,7 +15,7 @@ from holdfast.operators.joins import heavy_customers, narrow_to_customers, salte
 from holdfast.operators.snapshots import at_snapshot
 from holdfast.plans.incremental import FeatureStore
 from holdfast.queries import features, inputs, models, segments
-from holdfast.sources.tables import in_order, write_table
+from holdfast.sources.tables import in_order, write_history, write_table
 from holdfast.sources.upserts import KeyedTable
 from tests.builders import sales
 
@@ -161,3 +161,8 @@ def test_restated_features_are_read_without_a_salted_join(spark, tmp_path, as_if
     assert "_skew_salt" not in plan_of(store.read("late"))
     stored = store.read("late").select("customer_id", "total_revenue", "row_state")
     assert sorted(stored.collect()) == [(1, 5, "kept"), (1, 7, "restated"), (2, 7, "kept")]
+
+
+def test_a_history_is_gathered_by_snapshot_before_it_is_sorted_into_files(wholesale, tmp_path):
+    history = write_history(wholesale.withColumn("snapshot_date", F.to_date("invoice_date")), str(tmp_path))
+    assert (len(history.inputFiles()), history.count()) == (10, 30_000)
