@@ -166,3 +166,9 @@ def test_restated_features_are_read_without_a_salted_join(spark, tmp_path, as_if
 def test_a_history_is_gathered_by_snapshot_before_it_is_sorted_into_files(wholesale, tmp_path):
     history = write_history(wholesale.withColumn("snapshot_date", F.to_date("invoice_date")), str(tmp_path))
     assert (len(history.inputFiles()), history.count()) == (10, 30_000)
+
+
+def test_one_large_input_split_is_written_by_several_tasks(wholesale, tmp_path):
+    split = wholesale.withColumn("snapshot_date", F.to_date("invoice_date")).coalesce(1)
+    written = write_history(split, str(tmp_path)).inputFiles()
+    assert len({re.search(r"/part-(\d+)", path)[1] for path in written}) > 1
