@@ -134,7 +134,9 @@ class ScoreHistory:
     """Churn probabilities by customer and date, which uploads from other teams correct and extend."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._scores = KeyedTable(spark, f"{folder}/scores", tuple(SNAPSHOT_KEY), by_month("snapshot_date"))
+        self._scores = KeyedTable(
+            spark, f"{folder}/scores", tuple(SNAPSHOT_KEY), by_month("snapshot_date"), light_keys=True
+        )
         self._quarantine = KeyedTable(spark, f"{folder}/quarantine", ("upload_id",))
 
     def create(self, scores: DataFrame) -> None:

@@ -14,7 +14,7 @@ from holdfast.operators.decisions import churn_decisions
 from holdfast.operators.joins import heavy_customers, narrow_to_customers, salted_left_join
 from holdfast.operators.snapshots import at_snapshot
 from holdfast.plans.incremental import FeatureStore
-from holdfast.queries import features, inputs, models, segments
+from holdfast.queries import features, inputs, intake, models, segments
 from holdfast.sources.tables import in_order, write_history, write_table
 from holdfast.sources.upserts import KeyedTable
 from tests.builders import sales
@@ -172,3 +172,12 @@ def test_one_large_input_split_is_written_by_several_tasks(wholesale, tmp_path):
     split = wholesale.withColumn("snapshot_date", F.to_date("invoice_date")).coalesce(1)
     written = write_history(split, str(tmp_path)).inputFiles()
     assert len({re.search(r"/part-(\d+)", path)[1] for path in written}) > 1
+
+
+def test_many_merged_scores_are_joined_in_tasks_of_bounded_size(spark, small_tables, configure, plan_of):
+    expected = intake.score_history_merge(spark, small_tables).collect()
+    configure({"spark.holdfast.maxBroadcastRows": 0, "spark.holdfast.rowsPerPartition": 100})
+    merged = intake.score_history_merge(spark, small_tables)
+    plan = plan_of(merged)
+    assert "_skew_salt" not in plan and min(_fixed_partition_counts(plan)) > 8
+    assert sorted(merged.collect()) == sorted(expected)
