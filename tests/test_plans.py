@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.kpis import views
 from holdfast.kpis.sales import sales_kpis
 from holdfast.kpis.selection import Period
+from holdfast.model.logistic import fit_weights
 from holdfast.operators.activity import customer_activity
 from holdfast.operators.cleaning import ledger
 from holdfast.operators.decisions import churn_decisions
@@ -181,3 +182,15 @@ def test_many_merged_scores_are_joined_in_tasks_of_bounded_size(spark, small_tab
     plan = plan_of(merged)
     assert "_skew_salt" not in plan and min(_fixed_partition_counts(plan)) > 8
     assert sorted(merged.collect()) == sorted(expected)
+
+
+def test_the_logistic_fit_reads_its_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(number):
+        reads.add(1)
+        return float(number % 7)
+
+    fit_weights(spark.range(100, numPartitions=2).select((F.col("id") % 2).cast("double").alias("y"), counted("id")))
+    assert reads.value == 100
