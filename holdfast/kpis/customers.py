@@ -13,7 +13,7 @@ from holdfast.functions.arithmetic import or_zero, ratio
 from holdfast.functions.dates import DateLike, as_date, month_start
 from holdfast.functions.formats import long_date, percent, sentence, short_date, whole_money
 from holdfast.operators.cleaning import ledger, revenue_sum
-from holdfast.operators.joins import as_of_join, heavy_customers, narrow_to_customers, salted_left_join
+from holdfast.operators.joins import CustomerSizes, as_of_join, narrow_to_customers, salted_left_join
 from holdfast.operators.lifetime import lifetime_changes
 from holdfast.operators.skew import lookup
 from holdfast.operators.snapshots import latest_snapshot
@@ -134,19 +134,30 @@ def customer_products(
     chosen = _chosen_date(scores, selected)
     lines = _lines_until(transactions, chosen, customers)
     lines = lines.withColumn("stock_code", first_present(lines, "stock_code"))
-    spread_by = F.struct("invoice_no", "stock_code", "invoice_date")
-    products = (
-        salted_left_join(lines, _last_scored(scores, chosen), heavy_customers(lines), spread_by)
-        .withColumn("effective_date", F.coalesce("last_scored", chosen))
-        .where(F.col("invoice_date").cast("date") <= F.col("effective_date"))
-        .groupBy("customer_id", "stock_code", "effective_date")
-        .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.sum("quantity").alias("units"),
-            revenue_sum(transactions).alias("revenue"),
+    sizes = CustomerSizes.of(lines)
+
+    def add_up(dated: DataFrame) -> DataFrame:
+        return (
+            dated.withColumn("effective_date", F.coalesce("last_scored", chosen))
+            .where(F.col("invoice_date").cast("date") <= F.col("effective_date"))
+            .groupBy("customer_id", "stock_code", "effective_date")
+            .agg(
+                F.max("invoice_date").alias("last_purchase"),
+                F.sum("quantity").alias("units"),
+                revenue_sum(transactions).alias("revenue"),
+            )
         )
-    )
-    return _only(products, customers)
+
+    # With all three tables partitioned alike, the join, the sums and the choice of customers share one shuffle.
+    last_scored = _last_scored(sizes.gather_light(scores), chosen).hint("shuffle_hash")
+    light = add_up(sizes.gather_light(lines).join(last_scored, "customer_id", "left"))
+    light = _only(light, None if customers is None else sizes.gather_light(customers))
+    if not sizes.heavy:
+        return light
+    spread_by = F.struct("invoice_no", "stock_code", "invoice_date")
+    last_scored = _last_scored(scores.where(sizes.is_heavy), chosen)
+    heavy = add_up(salted_left_join(lines.where(sizes.is_heavy), last_scored, sizes.heavy, spread_by))
+    return light.unionByName(_only(heavy, customers))
 
 
 def _chosen_date(scores: DataFrame, selected: DateLike | None) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.kpis import views
+from holdfast.kpis.customers import customer_products
 from holdfast.kpis.sales import sales_kpis
 from holdfast.kpis.selection import Period
 from holdfast.model.logistic import fit_weights
@@ -194,3 +195,13 @@ def test_the_logistic_fit_reads_its_rows_once(spark):
 
     fit_weights(spark.range(100, numPartitions=2).select((F.col("id") % 2).cast("double").alias("y"), counted("id")))
     assert reads.value == 100
+
+
+def test_a_heavy_customer_does_not_scatter_the_products_of_the_others(spark, wholesale, configure):
+    configure({"spark.holdfast.maxRowsPerTask": 1_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    lines = wholesale.withColumn("customer_id", F.when(F.col("invoice_no") < 400, 2).otherwise(1))
+    scores = spark.range(1, 3).selectExpr("int(id) AS customer_id", "DATE'2024-01-31' AS snapshot_date")
+    placed = customer_products(lines, scores).select("customer_id", F.spark_partition_id()).collect()
+    assert len(placed) == 900
+    assert len({task for customer, task in placed if customer == 2}) == 1
+    assert len({task for customer, task in placed if customer == 1}) > 1
