@@ -205,3 +205,7 @@ def test_a_heavy_customer_does_not_scatter_the_products_of_the_others(spark, who
     assert len(placed) == 900
     assert len({task for customer, task in placed if customer == 2}) == 1
     assert len({task for customer, task in placed if customer == 1}) > 1
+
+
+def test_a_backtest_reads_the_features_once_per_fit_and_evaluation(spark, small_tables, scans_of):
+    assert scans_of("labeled", lambda: models.model_backtest(spark, small_tables)) <= 1 + 3 * 2
