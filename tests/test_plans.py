@@ -209,3 +209,8 @@ def test_a_heavy_customer_does_not_scatter_the_products_of_the_others(spark, who
 
 def test_a_backtest_reads_the_features_once_per_fit_and_evaluation(spark, small_tables, scans_of):
     assert scans_of("labeled", lambda: models.model_backtest(spark, small_tables)) <= 1 + 3 * 2
+
+
+def test_first_purchases_of_products_take_more_tasks_as_lines_grow(spark, small_tables, configure, plan_of):
+    configure({"spark.holdfast.rowsPerPartition": 200})
+    assert min(_fixed_partition_counts(plan_of(features.lifetime_features(spark, small_tables)))) > 8
