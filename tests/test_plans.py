@@ -15,6 +15,7 @@ from holdfast.operators.cleaning import ledger
 from holdfast.operators.decisions import churn_decisions
 from holdfast.operators.joins import heavy_customers, narrow_to_customers, salted_left_join
 from holdfast.operators.snapshots import at_snapshot
+from holdfast.plans import stages
 from holdfast.plans.incremental import FeatureStore
 from holdfast.queries import features, inputs, intake, models, segments
 from holdfast.sources.tables import in_order, write_history, write_table
@@ -214,3 +215,14 @@ def test_a_backtest_reads_the_features_once_per_fit_and_evaluation(spark, small_
 def test_first_purchases_of_products_take_more_tasks_as_lines_grow(spark, small_tables, configure, plan_of):
     configure({"spark.holdfast.rowsPerPartition": 200})
     assert min(_fixed_partition_counts(plan_of(features.lifetime_features(spark, small_tables)))) > 8
+
+
+def test_the_training_stage_reads_the_stored_labels_three_times(spark, tmp_path, scans_of):
+    rows = spark.range(400).selectExpr(
+        "id AS customer_id",
+        "last_day(make_date(2024, int(id div 200) + 1, 1)) AS snapshot_date",
+        "int(id % 2) AS churn_label",
+        "id % 7 + id % 2 * 3 AS recency_days",
+    )
+    labeled, report = write_table(rows, f"{tmp_path}/labeled"), f"{tmp_path}/report.txt"
+    assert scans_of("labeled", lambda: stages.train_model(spark, labeled, report).report(spark)) <= 3
