@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -48,20 +48,26 @@ ACTION_COLUMNS = (
 
 
 def campaign_actions(
-    scores: DataFrame, only_flagged: bool = False, only_action_list: bool = False, keep: Sequence[str] = ()
+    scores: DataFrame,
+    only_flagged: bool = False,
+    only_action_list: bool = False,
+    keep: Sequence[str] = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The playbook row of each score. Only customer, snapshot date and probability are required.
 
     Whatever else the scores bring is used, and what they lack is derived or counts as 0. The two filters apply
-    last, so they change no tier. ``keep`` names further columns to pass through.
+    last, so they change no tier. ``keep`` names further columns to pass through. ``arrange`` may shuffle or sort
+    the rows while they are still without the playbook's texts, which double their size.
     """
     scores = canonical_columns(scores)
     require_columns(scores, SCORE_COLUMNS + [TOP_LIST_FLAG] * only_action_list, "scores")
-    actions = _with_plays(_with_tier(_complete(scores)))
+    tiered = _with_tier(_complete(scores))
     if only_action_list:
-        actions = actions.where(F.col(TOP_LIST_FLAG) == 1)
+        tiered = tiered.where(F.col(TOP_LIST_FLAG) == 1)
     if only_flagged:
-        actions = actions.where(F.col("churn_flag") == 1)
+        tiered = tiered.where(F.col("churn_flag") == 1)
+    actions = _with_plays(arrange(tiered) if arrange else tiered)
     return actions.select(*keep, *present(actions, ACTION_COLUMNS))
 
 

@@ -23,7 +23,17 @@ from holdfast.operators.segments import rfm_segments, segments_from_features
 from holdfast.operators.snapshots import at_snapshot, target_list
 from holdfast.sources import files
 from holdfast.sources.schema import SNAPSHOT_KEY, decimals_as_doubles, present, require_columns
-from holdfast.sources.tables import Table, load, without_empty_text, write_history, write_ordered, write_table
+from holdfast.sources.tables import (
+    Table,
+    gather,
+    is_csv,
+    load,
+    without_empty_text,
+    write_arranged,
+    write_history,
+    write_ordered,
+    write_table,
+)
 from holdfast.sources.workspace import releasing_tables
 
 log = logging.getLogger(__name__)
@@ -135,8 +145,8 @@ def build_actions(
     spark: SparkSession, scores: Table, output: str, only_flagged: bool = False, only_action_list: bool = False
 ) -> DataFrame:
     """Write the campaign action history."""
-    actions = campaign_actions(load(spark, scores), only_flagged, only_action_list)
-    return write_history(actions, output)
+    arrange, write = (None, write_history) if is_csv(output) else (gather, write_arranged)
+    return write(campaign_actions(load(spark, scores), only_flagged, only_action_list, arrange=arrange), output)
 
 
 def export_history(spark: SparkSession, history: Table, output: str) -> DataFrame:

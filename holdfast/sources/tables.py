@@ -27,7 +27,11 @@ _CSV_RELOADING = {"mode": "FAILFAST", "enforceSchema": False, "lineSep": "\n", "
 _TABLE_ENTRY = re.compile(r"part-\d+.*|\w+=.*|\..*\.crc|\.spark-staging-.*|_SUCCESS|_temporary|_summary\.json")
 
 # The writer sorts a task's rows by partition, for which they take many times their shuffled bytes.
-_WHILE_GATHERING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_WHILE_GATHERING = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 # Types of the stage columns that are not text, for tables that come without a schema.
 _STAGE_COLUMNS = {
@@ -65,10 +69,22 @@ def write_ordered(frame: DataFrame, path: str, *keys: str) -> DataFrame:
         return write_table(in_order(work.store(frame, "unordered"), *keys), path)
 
 
+def gather(frame: DataFrame, partition: str = "snapshot_date") -> DataFrame:
+    """The rows in tasks that each hold a few values of ``partition`` or a part of one, in order."""
+    # Without adaptive execution Spark would drop the hint at once.
+    with session_settings(frame.sparkSession, _WHILE_GATHERING, override=True):
+        return frame.hint("rebalance", partition).sortWithinPartitions(partition)
+
+
+def write_arranged(frame: DataFrame, path: str, partition: str = "snapshot_date") -> DataFrame:
+    """Write rows from ``gather`` by tasks of bounded size, whatever the input's or the session's are."""
+    with session_settings(frame.sparkSession, _WHILE_GATHERING, override=True):
+        return write_table(frame, path, [partition])
+
+
 def write_gathered(frame: DataFrame, path: str, partition: str) -> DataFrame:
     """``write_table`` with few files per value of ``partition``, by tasks of bounded size whatever the input's were."""
-    with session_settings(frame.sparkSession, _WHILE_GATHERING):
-        return write_table(frame.hint("rebalance", partition), path, [partition])
+    return write_arranged(gather(frame, partition), path, partition)
 
 
 def write_history(frame: DataFrame, path: str) -> DataFrame:

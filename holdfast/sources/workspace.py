@@ -94,16 +94,20 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block, except those that the session has chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+def session_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block; those that the session has chosen itself only with ``override``."""
+    chosen = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in chosen.items() if override or value is None}
+    for key in before:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
