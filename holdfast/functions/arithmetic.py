@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ MONEY = DecimalType(38, 8)
 _LARGEST_EXACT = 1e18
 # Less than this share of an amount is the noise of a floating multiplication.
 _NOISE = 1e-13
+# A long holds this many digits, with room to add every amount several times.
+_LONG_DIGITS = 18
 
 
 def is_exact(frame: DataFrame, name: str) -> bool:
@@ -54,6 +57,29 @@ def summing(frame: DataFrame, name: str) -> Callable[..., Column]:
     return add
 
 
+def countable_amounts(frame: DataFrame, names: Sequence[str]) -> dict[str, DecimalType]:
+    """The columns whose amounts, counted in units of their last decimal, cannot overflow a long in any sum.
+
+    Each comes with its decimal type, which for a floating column is that of its ``decimal_part``. Takes one pass.
+    """
+    kinds = {name: frame.schema[name].dataType if is_exact(frame, name) else MONEY for name in names}
+    kinds = {name: kind for name, kind in kinds.items() if isinstance(kind, DecimalType) and kind.scale <= _LONG_DIGITS}
+    if not kinds:
+        return {}
+    sizes = frame.agg(*(or_zero(F.sum(F.abs(finite(F.col(name))))).alias(name) for name in kinds)).first()
+    return {name: kind for name, kind in kinds.items() if sizes[name] < 10 ** (_LONG_DIGITS - kind.scale)}
+
+
+def to_units(amount: Column, kind: DecimalType) -> Column:
+    """One of the ``countable_amounts`` as a long, which Spark adds and copies far faster than a wide decimal."""
+    return (amount * F.lit(Decimal(10**kind.scale))).cast("long")
+
+
+def from_units(units: Column, kind: DecimalType) -> Column:
+    """The exact amount of a sum of ``to_units``."""
+    return (units.cast(DecimalType(_LONG_DIGITS + 1)) * F.lit(Decimal(1).scaleb(-kind.scale))).cast(kind)
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -52,6 +52,11 @@ def whole_days(earlier: Column, later: Column) -> Column:
     return F.date_part(F.lit("DAY"), later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")).cast("long")
 
 
+def since_epoch(moment: Column) -> Column:
+    """A moment as the interval since 1970. Intervals subtract as plain numbers, without a calendar."""
+    return moment.cast("timestamp_ntz") - F.lit(_EPOCH).cast("timestamp_ntz")
+
+
 def tick(moment: Column) -> Column:
     """A moment reduced to all that matters when it is compared with midnights.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.arithmetic import or_zero
-from holdfast.functions.dates import midnight_tick, whole_days
+from holdfast.functions.dates import midnight_tick, since_epoch
 
 CADENCE_COLUMNS = ("avg_days_between_orders", "median_days_between_orders")
 
@@ -21,7 +21,7 @@ def with_cadence(snapshots: DataFrame, activity: DataFrame, window_ticks: int, o
     now, gap_count = midnight_tick(F.col("snapshot_date")), order_count - 1
     times, gaps = F.col("order_times"), F.col("positive_gaps")
     in_window = F.filter("order_days", lambda orders: (orders["enters"] <= now) & (now < orders["leaves"]))
-    steps = F.transform(times, lambda time, index: whole_days(F.get(times, index - 1), time))
+    steps = F.transform(times, lambda time, index: F.date_part(F.lit("DAY"), time - F.get(times, index - 1)))
 
     def largest(rank: Column) -> Column:
         return or_zero(F.get(gaps, F.least(rank, F.size(gaps)).cast("int")))
@@ -51,8 +51,8 @@ def _order_days(activity: DataFrame, window_ticks: int) -> DataFrame:
     orders = F.struct(
         F.greatest("tick", F.col("earlier_tick") + window_ticks).alias("enters"),
         (F.col("tick") + window_ticks).alias("leaves"),
-        first,
-        F.nullif(last, first).alias("last_order"),
+        since_epoch(first).alias("first_order"),
+        since_epoch(F.nullif(last, first)).alias("last_order"),
     )
     return (
         activity.where(F.col("orders") > 0)

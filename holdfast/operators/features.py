@@ -7,10 +7,22 @@ number of snapshots that see a line.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from holdfast.functions.arithmetic import decimal_part, is_exact, or_zero, ratio, remainder
+from pyspark.sql.types import DecimalType
+
+from holdfast.functions.arithmetic import (
+    countable_amounts,
+    decimal_part,
+    from_units,
+    is_exact,
+    or_zero,
+    ratio,
+    remainder,
+    to_units,
+)
 from holdfast.functions.dates import DateLike, midnight_tick, next_midnight
 from holdfast.limits import partition_count
 from holdfast.operators.activity import customer_activity
@@ -32,10 +44,13 @@ BASKET_MEANS = {"avg_basket_value": "revenue", "avg_items_per_order": "items", "
 ROLLING_COLUMNS = tuple(f"{figure}_last_{days}d" for days in ROLLING_DAYS for figure in ("revenue", "orders"))
 FEATURE_COLUMNS = (*LIFETIME_COLUMNS, *BASKET_MEANS, *CADENCE_COLUMNS, *ROLLING_COLUMNS)
 
+_AMOUNTS = ("revenue", "items")
 _DISTINCT_FIGURES = ("orders", "products")
 _ALL_HISTORY_DAYS = 366 * 10_000
 # A row of activity enters once and leaves three windows.
 _CHANGES_PER_ACTIVITY = 4
+# Totals are sums of sums, and each sum widens a decimal by ten digits.
+_TOTAL_DIGITS = 20
 
 
 def customer_features(
@@ -60,8 +75,9 @@ def features_from_activity(
     span, lookback = SalesSpan.between(activity, "first_order", "last_line"), _lookback_ticks(lookback_days)
     # Activity is about to grow into a row per month, so its bytes understate the work ahead.
     tasks = partition_count(activity.sparkSession, span.line_count * _CHANGES_PER_ACTIVITY)
-    activity = activity.repartition(tasks, "customer_id")
-    return _finish(monthly_totals(_changes(activity, lookback), span.months(start, end)), activity, lookback)
+    counted, activity = countable_amounts(activity, _AMOUNTS), activity.repartition(tasks, "customer_id")
+    totals = monthly_totals(_changes(activity, lookback, counted), span.months(start, end))
+    return _finish(totals, activity, lookback, counted)
 
 
 def features_at(
@@ -76,13 +92,13 @@ def features_at(
     lines = narrow_to_customers(ledger(transactions), requests, request_count)
     activity = materialize(customer_activity(lines), "activity")
     tasks = partition_count(activity.sparkSession, activity.count() * _CHANGES_PER_ACTIVITY + request_count)
-    activity = activity.repartition(tasks, "customer_id")
+    counted, activity = countable_amounts(activity, _AMOUNTS), activity.repartition(tasks, "customer_id")
 
     asked = requests.select("customer_id", F.col(date_column).alias("snapshot_date")).dropna().distinct()
     asked = asked.repartition(tasks, "customer_id")
-    totals = daily_totals(_changes(activity, lookback))
+    totals = daily_totals(_changes(activity, lookback, counted))
     found = as_of_join(asked, totals, "snapshot_date", "day", "totals").where(F.col("totals").isNotNull())
-    features = _finish(found.select("snapshot_date", "totals.*"), activity, lookback)
+    features = _finish(found.select("snapshot_date", "totals.*"), activity, lookback, counted)
     features = features.withColumnRenamed("snapshot_date", date_column)
     answered = lookup(requests, features, ["customer_id", date_column], F.struct("*"), request_count)
     return answered.where(F.col("first_purchase").isNotNull()).select(*requests.columns, *FEATURE_COLUMNS)
@@ -99,13 +115,23 @@ def _windows(lookback_ticks: int) -> list[tuple[str, int, tuple[str, ...]]]:
     return [("lookback", lookback_ticks, ("orders", *BASKET_MEANS.values())), *rolling]
 
 
+def _sums_of(figure: str, lookback_ticks: int) -> dict[str, int]:
+    """The totals of an activity figure by name, each with the number of ticks that it covers."""
+    trailing = {f"{figure}_{name}": length for name, length, figures in _windows(lookback_ticks) if figure in figures}
+    return {f"total_{figure}": _lookback_ticks(None), **trailing}
+
+
 def _floating_figures(activity: DataFrame) -> list[str]:
-    return [figure for figure in ("revenue", "items") if not is_exact(activity, figure)]
+    return [figure for figure in _AMOUNTS if not is_exact(activity, figure)]
+
 
+def _changes(activity: DataFrame, lookback_ticks: int, counted: Mapping[str, DecimalType]) -> DataFrame:
+    """What activity adds to the lifetime totals and to each window, and what it takes out of the windows again.
 
-def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
-    """What activity adds to the lifetime totals and to each window, and what it takes out of the windows again."""
+    The ``counted`` amounts are in whole units from here until ``_finish``.
+    """
     activity = activity.withColumns({figure: decimal_part(F.col(figure)) for figure in _floating_figures(activity)})
+    activity = activity.withColumns({figure: to_units(F.col(figure), kind) for figure, kind in counted.items()})
     tick, earlier = F.col("tick"), F.col("earlier_tick")
     entering = {
         "first_purchase": F.col("first_order"),
@@ -127,11 +153,13 @@ def _changes(activity: DataFrame, lookback_ticks: int) -> DataFrame:
                 entering[name], taking_over[name] = F.when(handover.isNull(), value), value
         steps += [(handover, taking_over), (tick + length, leaving)]
 
-    def as_row(at: Column, values: dict[str, Column]) -> Column:
-        return F.struct(at.alias("at"), *(values.get(name, F.lit(None)).alias(name) for name in entering))
+    def change(name: str) -> Column:
+        cases = (F.when(F.col("step") == at, values[name]) for at, (_, values) in enumerate(steps) if name in values)
+        return F.coalesce(*cases).alias(name)
 
-    rows = activity.select("customer_id", F.inline(F.array(*(as_row(*step) for step in steps))))
-    return rows.where(F.col("at").isNotNull()).withColumn("day", next_midnight(F.col("at"))).drop("at")
+    rows = activity.select("*", F.posexplode(F.array(*(at for at, _ in steps))).alias("step", "at"))
+    day = next_midnight(F.col("at")).alias("day")
+    return rows.where(F.col("at").isNotNull()).select("customer_id", *map(change, entering), day)
 
 
 def _with_remainders(totals: DataFrame, activity: DataFrame, lookback_ticks: int) -> DataFrame:
@@ -150,15 +178,24 @@ def _with_remainders(totals: DataFrame, activity: DataFrame, lookback_ticks: int
         rest = F.aggregate(within[figure], F.lit(0.0), lambda so_far, amount: so_far + or_zero(amount))
         return or_zero(F.col(name).cast("double")) + or_zero(rest)
 
-    sums = [(f"total_{figure}", figure, _lookback_ticks(None)) for figure in floating]
-    for window, length, figures in _windows(lookback_ticks):
-        sums += [(f"{figure}_{window}", figure, length) for figure in figures if figure in floating]
-    return totals.join(listed, "customer_id", "left").withColumns({each[0]: completed(*each) for each in sums})
+    sums = {
+        name: completed(name, figure, length)
+        for figure in floating
+        for name, length in _sums_of(figure, lookback_ticks).items()
+    }
+    return totals.join(listed, "customer_id", "left").withColumns(sums)
 
 
-def _finish(totals: DataFrame, activity: DataFrame, lookback_ticks: int) -> DataFrame:
-    totals = _with_remainders(totals, activity, lookback_ticks)
+def _finish(
+    totals: DataFrame, activity: DataFrame, lookback_ticks: int, counted: Mapping[str, DecimalType]
+) -> DataFrame:
     orders = F.col("orders_lookback")
+    amounts = {
+        name: from_units(F.col(name), DecimalType(min(kind.precision + _TOTAL_DIGITS, 38), kind.scale))
+        for figure, kind in counted.items()
+        for name in _sums_of(figure, lookback_ticks)
+    }
+    totals = with_cadence(totals, activity, lookback_ticks, orders).withColumns(amounts)
     means = {name: ratio(f"{figure}_lookback", orders) for name, figure in BASKET_MEANS.items()}
-    features = with_ages(with_cadence(totals, activity, lookback_ticks, orders)).withColumns(means)
+    features = with_ages(_with_remainders(totals, activity, lookback_ticks)).withColumns(means)
     return features.select(*SNAPSHOT_KEY, *FEATURE_COLUMNS)
