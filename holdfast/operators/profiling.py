@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
 from holdfast.sources.schema import first_present
 
 
-def table_summary(table: DataFrame) -> DataFrame:
+def table_summary(table: DataFrame, stored: bool = False) -> DataFrame:
     """One row: rows, customers, months and last date of a stage table, and its label coverage if it has labels."""
     day = first_present(table, "snapshot_date", "invoice_date").cast("date")
     labeled = F.count("churn_label") if "churn_label" in table.columns else F.lit(None).cast("long")
-    return table.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    figures = [
         F.count_distinct(month_start(day)).alias("month_count"),
         F.max(day).alias("last_date"),
         labeled.alias("labeled_rows"),
         (F.count("*") - labeled).alias("unobservable_rows"),
-    )
+    ]
+    return table_counts(table, figures, stored)
+
+
+def table_counts(table: DataFrame, figures: Sequence[Column], stored: bool) -> DataFrame:
+    """One row of ``row_count``, ``customer_count`` and further aggregates.
+
+    For two distinct counts in one aggregation Spark makes three copies of every row. A table ``stored`` by columns
+    is cheaper to read twice, so its customers are counted apart.
+    """
+    rows, customers = F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count")
+    together = table.agg(rows, customers, *figures)
+    if not stored:
+        return together
+    apart = stack([table.agg(rows, *figures), table.agg(customers)])
+    return apart.agg(*(F.max(name).alias(name) for name in together.columns))
 
 
 def stage_summary(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators.features import DEFAULT_LOOKBACK_DAYS
 from holdfast.operators.labels import DEFAULT_WINDOW_DAYS
-from holdfast.operators.profiling import stack
+from holdfast.operators.profiling import stack, table_counts
 from holdfast.plans import ingestion, stages
 from holdfast.sources import files
 from holdfast.sources.exports import export_signature
@@ -124,8 +124,8 @@ def _finished_stages(spark: SparkSession, folder: str, run: dict) -> list[str]:
 
 
 def _count(name: str, table: DataFrame) -> DataFrame:
-    figures = [F.count("*").alias("row_count"), F.count_distinct("customer_id").alias("customer_count")]
+    figures = []
     if "snapshot_date" in table.columns:
         figures.append(F.count_distinct("snapshot_date").alias("snapshot_count"))
         figures.append(F.max("snapshot_date").alias("latest_snapshot"))
-    return table.agg(F.lit(name).alias("output_name"), *figures)
+    return table_counts(table, figures, stored=name in HISTORIES).select(F.lit(name).alias("output_name"), "*")

@@ -166,7 +166,8 @@ def extract_targets(spark: SparkSession, scores: Table, output: str, snapshot: D
 
 def report_counts(table: DataFrame, path: str) -> DataFrame:
     """Count a stored table, and put the counts in the log and in ``_summary.json`` inside the table's folder."""
-    counts = {name: value for name, value in table_summary(table).first().asDict().items() if value is not None}
+    summary = table_summary(table, stored=not is_csv(path)).first()
+    counts = {name: value for name, value in summary.asDict().items() if value is not None}
     files.write_text(table.sparkSession, f"{path}/_summary.json", json.dumps(counts, default=str, indent=2))
     log.info("Wrote %s: %s", path, ", ".join(f"{name}={value}" for name, value in counts.items()))
     return table
